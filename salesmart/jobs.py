@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.plans import cohort_reports, gold
+from salesmart.operators import quality
+from salesmart.plans import cohort_reports, customer_reports, gold, quality_reports, reports
 from salesmart.plans.warehouse import warehouse
+from salesmart.schemas import BRONZE_SCHEMAS
 
 
 def _wh(spark: SparkSession, source_dir: str):
@@ -113,3 +115,198 @@ def retention_matrix_daily(spark: SparkSession, source_dir: str) -> DataFrame:
 def cohort_cumulative_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cumulative revenue per acquired customer as each monthly cohort ages."""
     return cohort_reports.cohort_cumulative_revenue(monthly_cohorts(spark, source_dir))
+
+
+# Sales, product and segment reports --------------------------------------------
+
+def key_measures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Headline figures: date range, sales, average price, quantity, orders, products, customers."""
+    wh = _wh(spark, source_dir)
+    return reports.key_measures(wh.fact_sales, wh.dim_products, wh.dim_customers)
+
+
+def category_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each category's share of the catalogue and of revenue."""
+    wh = _wh(spark, source_dir)
+    return reports.category_share(wh.fact_sales, wh.dim_products)
+
+
+def monthly_arpu(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per active customer by month, with large drops flagged."""
+    return reports.monthly_arpu(_wh(spark, source_dir).fact_sales, drop=0.5)
+
+
+def segment_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly revenue of country and marital-status segments, ranked."""
+    wh = _wh(spark, source_dir)
+    return reports.segment_revenue(wh.fact_sales, wh.dim_customers)
+
+
+def price_volume_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Average price and quantity per product and year with year-on-year change."""
+    return reports.price_volume_growth(_wh(spark, source_dir).fact_sales)
+
+
+def customer_demographics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer counts by country, gender, marital status and age band."""
+    return reports.customer_demographics(_wh(spark, source_dir).dim_customers)
+
+
+def product_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, quantity, orders and margin per product sold."""
+    wh = _wh(spark, source_dir)
+    return reports.product_performance(wh.fact_sales, wh.dim_products)
+
+
+def top_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten products with the highest revenue."""
+    return reports.top_products(product_performance(spark, source_dir), k=10)
+
+
+def sales_trend_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales, quantity, orders, customers and lines per month."""
+    return reports.sales_trend(_wh(spark, source_dir).fact_sales, "month")
+
+
+def sales_trend_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales, quantity, orders, customers and lines per order date."""
+    return reports.sales_trend(_wh(spark, source_dir).fact_sales, "day")
+
+
+def category_sales_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly revenue and quantity per category with its share of the month."""
+    wh = _wh(spark, source_dir)
+    return reports.category_sales_trend(wh.fact_sales, wh.dim_products)
+
+
+def running_total_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly sales with all-time and year-to-date running totals."""
+    return reports.running_total_sales(sales_trend_monthly(spark, source_dir))
+
+
+def moving_average_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly sales with a three-month moving average."""
+    return reports.moving_average_sales(sales_trend_monthly(spark, source_dir), months=3)
+
+
+def year_over_year_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly sales against the same month a year earlier."""
+    return reports.year_over_year_sales(sales_trend_monthly(spark, source_dir))
+
+
+def shipping_delay_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shipping delays per order month."""
+    return reports.shipping_delay_stats(_wh(spark, source_dir).fact_sales)
+
+
+def product_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of products bought in the same order."""
+    return reports.product_pairs(_wh(spark, source_dir).fact_sales)
+
+
+def product_cost_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cost of each product version next to the previous version's."""
+    return reports.product_cost_history(_wh(spark, source_dir).silver("crm_prd_info"))
+
+
+def country_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, customers and orders per country and year with yearly shares."""
+    wh = _wh(spark, source_dir)
+    return reports.country_revenue(wh.fact_sales, wh.dim_customers)
+
+
+def revenue_by_age_band(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, customers and orders per ten-year age band."""
+    wh = _wh(spark, source_dir)
+    return reports.revenue_by_age_band(wh.fact_sales, wh.dim_customers)
+
+
+# Customer reports --------------------------------------------------------------
+
+def customer_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One summary row per customer."""
+    wh = _wh(spark, source_dir)
+    return customer_reports.customer_report(wh.fact_sales, wh.dim_customers)
+
+
+def rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recency, frequency and monetary scores per customer."""
+    return customer_reports.rfm_scores(_wh(spark, source_dir).fact_sales)
+
+
+def repeat_purchase_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each monthly cohort with more than one order."""
+    return customer_reports.repeat_purchase_rate(_wh(spark, source_dir).fact_sales)
+
+
+def days_between_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gaps between a customer's purchase days."""
+    return customer_reports.days_between_orders(_wh(spark, source_dir).fact_sales)
+
+
+def lapsed_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers without a purchase in the year before the reporting date."""
+    return customer_reports.lapsed_customers(_wh(spark, source_dir).fact_sales, days=365)
+
+
+def new_vs_returning_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly revenue of new versus returning customers."""
+    return customer_reports.new_vs_returning_revenue(_wh(spark, source_dir).fact_sales)
+
+
+# Data quality ------------------------------------------------------------------
+
+def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw sales lines without an order number."""
+    return quality.check_not_null(_wh(spark, source_dir).bronze("crm_sales_details"), "sls_ord_num")
+
+
+def check_accepted_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Category values outside the accepted list, with their row counts."""
+    return quality.check_accepted_values(_wh(spark, source_dir).bronze("erp_category"), "cat",
+                                         ["Clothing", "Bikes", "Components", "Accessories"])
+
+
+def check_positive(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw sales lines whose unit price is zero or negative."""
+    return quality.check_positive(_wh(spark, source_dir).bronze("crm_sales_details"), "sls_price")
+
+
+def check_relationship(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw sales lines whose customer id matches no CRM customer id."""
+    wh = _wh(spark, source_dir)
+    return quality.check_relationship(wh.bronze("crm_sales_details"), "sls_cust_id",
+                                      wh.bronze("crm_cust_info"), "cst_id")
+
+
+def silver_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The eighteen declared silver checks."""
+    wh = _wh(spark, source_dir)
+    return quality_reports.silver_quality_report({t: wh.silver(t) for t in BRONZE_SCHEMAS})
+
+
+def gold_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The declared gold checks plus fact, NULL-key and duplicate-key checks."""
+    wh = _wh(spark, source_dir)
+    return quality_reports.gold_quality_report({"dim_customers": wh.dim_customers,
+                                                "dim_products": wh.dim_products,
+                                                "fact_sales": wh.fact_sales})
+
+
+def orphan_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleansed sales lines without a customer or product in the dimensions."""
+    wh = _wh(spark, source_dir)
+    return quality_reports.orphan_sales(wh.silver("crm_sales_details"), wh.dim_customers,
+                                        wh.dim_products)
+
+
+def duplicate_keys_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Natural keys held by several dimension rows."""
+    wh = _wh(spark, source_dir)
+    return quality_reports.duplicate_keys_report(wh.dim_customers, wh.dim_products)
+
+
+def column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Profile of every column of the six raw extracts."""
+    wh = _wh(spark, source_dir)
+    return quality_reports.column_profile({t: wh.bronze(t) for t in BRONZE_SCHEMAS})

@@ -59,3 +59,30 @@ def dense_keys(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     position = F.col("_mid") - F.shiftleft(F.col("_part").cast("long"), 33)
     return (tagged.join(F.broadcast(offsets), "_part")
                   .select((F.col("_offset") + position + 1).cast("long").alias(name), *cols))
+
+
+def global_rank(df: DataFrame, value: str, descending: bool, name: str) -> DataFrame:
+    """Add ``name`` = 1 + the number of rows ordered strictly before this row's ``value``
+    (ties share a rank), as ``rank()`` over the whole table would give.
+
+    Rows are first counted per distinct value, the distinct values are
+    range-partitioned and checkpointed, prefix sums run within each range
+    partition, and per-partition totals (one row per partition) are broadcast
+    back as offsets.  No step gathers the table into one task.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    order = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
+    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
+    tagged = (counts.orderBy(order)
+                    .select(F.spark_partition_id().alias("_part"),
+                            F.monotonically_increasing_id().alias("_mid"), value, "_n")
+                    .checkpoint(eager=True))
+    before = Window.partitionBy("_part").orderBy("_mid").rowsBetween(Window.unboundedPreceding, -1)
+    within = tagged.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    running = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (tagged.groupBy("_part").agg(F.sum("_n").alias("_total"))
+                     .select("_part", F.coalesce(F.sum("_total").over(running), F.lit(0)).alias("_offset")))
+    ranks = within.join(F.broadcast(offsets), "_part") \
+                  .select(F.col(value).alias("_rank_value"),
+                          (F.col("_offset") + F.col("_before") + 1).cast("long").alias(name))
+    return df.join(ranks, df[value].eqNullSafe(ranks["_rank_value"]), "left").drop("_rank_value")

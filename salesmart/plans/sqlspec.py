@@ -39,9 +39,32 @@ def _own() -> dict[str, str]:
     }
     own.update(reports.OWN_SQL)
     own.update(customer_reports.OWN_SQL)
+    own.update(_quality_sql())
     return own
 
 
+def _quality_sql() -> dict[str, str]:
+    from salesmart.plans import quality_reports as q
+    from salesmart.schemas import BRONZE_SCHEMAS
+    raw = {t: [(f.name, f.dataType.simpleString() == "string") for f in s.fields]
+           for t, s in BRONZE_SCHEMAS.items()}
+    return {
+        "check_not_null": "SELECT * FROM crm_sales_details WHERE sls_ord_num IS NULL",
+        "check_positive": "SELECT * FROM crm_sales_details WHERE sls_price <= 0",
+        "check_relationship": (
+            "SELECT * FROM crm_sales_details s WHERE s.sls_cust_id IS NOT NULL AND NOT EXISTS "
+            "(SELECT 1 FROM crm_cust_info c WHERE c.cst_id = s.sls_cust_id)"),
+        "check_accepted_values": (
+            "SELECT cat AS value, count(*) AS row_count FROM erp_category WHERE cat IS NOT NULL "
+            "AND cat NOT IN ('Clothing', 'Bikes', 'Components', 'Accessories') GROUP BY cat"),
+        "silver_quality_report": q.SILVER_QUALITY_REPORT_SQL,
+        "gold_quality_report": q.GOLD_QUALITY_REPORT_SQL,
+        "orphan_sales": q.ORPHAN_SALES_SQL,
+        "duplicate_keys_report": q.DUPLICATE_KEYS_REPORT_SQL,
+        "column_profile": q.column_profile_sql(raw),
+    }
+
+
 def statement(name: str) -> str | None:
     """The DuckDB statement for job ``name``, or None when it has none."""
     shared = _shared()
