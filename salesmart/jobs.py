@@ -10,9 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.operators import quality
-from salesmart.plans import cohort_reports, customer_reports, gold, quality_reports, reports
-from salesmart.plans.warehouse import warehouse
+from salesmart.plans import (cohort_reports, customer_reports, gold, loads, quality_reports, refresh,
+                             reports)
+from salesmart.plans.warehouse import REPORT_DATE, read_bronze, warehouse
 from salesmart.schemas import BRONZE_SCHEMAS
+from salesmart.session import new_scratch_dir
+
+REPORT_TIME = REPORT_DATE
 
 
 def _wh(spark: SparkSession, source_dir: str):
@@ -310,3 +314,78 @@ def column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Profile of every column of the six raw extracts."""
     wh = _wh(spark, source_dir)
     return quality_reports.column_profile({t: wh.bronze(t) for t in BRONZE_SCHEMAS})
+
+
+# Layer refreshes and stored tables ---------------------------------------------
+
+def _bronze_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    return {t: read_bronze(spark, source_dir, t) for t in BRONZE_SCHEMAS}
+
+
+def silver_refresh(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Write all six silver tables under ``root`` (a fresh scratch folder by default)."""
+    root = root or new_scratch_dir(spark, "warehouse")
+    return refresh.silver_refresh(_bronze_tables(spark, source_dir), root, REPORT_TIME)
+
+
+def gold_refresh(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Write silver, then rebuild and write both dimensions and the fact from it."""
+    root = root or new_scratch_dir(spark, "warehouse")
+    stored = refresh.write_silver(_bronze_tables(spark, source_dir), root, REPORT_TIME)
+    return refresh.gold_refresh(stored, root)
+
+
+def gated_refresh(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Write and check silver; build, write and check gold only if silver passes."""
+    root = root or new_scratch_dir(spark, "warehouse")
+    return refresh.gated_refresh(_bronze_tables(spark, source_dir), root, REPORT_TIME)
+
+
+def replace_partitioned_table(spark: SparkSession, source_dir: str, path: str | None = None) -> DataFrame:
+    """Store the fact partitioned by order month and read it back."""
+    path = path or new_scratch_dir(spark, "fact_by_month")
+    return refresh.replace_partitioned_fact(_wh(spark, source_dir).fact_sales, path)
+
+
+# Landing-area loads ------------------------------------------------------------
+
+def _landed(spark: SparkSession, source_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{source_dir.rstrip('/')}/landed_lines.parquet")
+
+
+def load_skip_errors(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Append accepted lines of every CSV sales drop to bronze sales and read them back."""
+    target = target or new_scratch_dir(spark, "bronze_sales")
+    return loads.load_skip_errors(_landed(spark, source_dir), target)
+
+
+def validate_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines the sales load would reject; writes nothing."""
+    return loads.validate_load(_landed(spark, source_dir))
+
+
+def load_matching_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines of sales files whose whole path matches ``.*.csv``."""
+    return loads.load_matching_files(_landed(spark, source_dir), ".*.csv")
+
+
+def load_named_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines of the re-sent sales drops, named explicitly."""
+    lines = _landed(spark, source_dir)
+    return loads.load_named_files(lines, loads.resent_sales_files(lines))
+
+
+def load_json_extract(spark: SparkSession, source_dir: str) -> DataFrame:
+    """JSON-lines sales drops in their declared schema."""
+    return loads.load_json_extract(_landed(spark, source_dir))
+
+
+def load_rejects_by_file(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accepted and rejected line counts per CSV sales drop."""
+    return loads.load_rejects_by_file(_landed(spark, source_dir))
+
+
+def strict_load_by_file(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """All-or-nothing load of each CSV sales drop, with the outcome per file."""
+    target = target or new_scratch_dir(spark, "bronze_sales_strict")
+    return loads.strict_load_by_file(_landed(spark, source_dir), target)

@@ -40,9 +40,64 @@ def _own() -> dict[str, str]:
     own.update(reports.OWN_SQL)
     own.update(customer_reports.OWN_SQL)
     own.update(_quality_sql())
+    own.update(_load_sql())
     return own
 
 
+def _load_sql() -> dict[str, str]:
+    from salesmart.plans import loads
+    return {
+        "load_skip_errors": loads.LOAD_SKIP_ERRORS_SQL,
+        "validate_load": loads.VALIDATE_LOAD_SQL,
+        "load_rejects_by_file": loads.LOAD_REJECTS_BY_FILE_SQL,
+        "strict_load_by_file": loads.STRICT_LOAD_BY_FILE_SQL,
+        "load_matching_files": loads.LOAD_MATCHING_FILES_SQL,
+        "load_named_files": loads.LOAD_NAMED_FILES_SQL,
+        "load_json_extract": JSON_EXTRACT_SQL,
+        "silver_refresh": SILVER_REFRESH_SQL,
+        "gold_refresh": GOLD_REFRESH_SQL,
+        "gated_refresh": _gated_sql(),
+        "replace_partitioned_table": (
+            "SELECT *, CAST(date_trunc('month', order_date) AS DATE) AS order_month FROM fact_sales"),
+    }
+
+
+def _gated_sql() -> str:
+    from salesmart.plans import quality_reports as q
+    return (f"WITH sr AS ({q.SILVER_QUALITY_REPORT_SQL}), gr AS ({q.GOLD_QUALITY_REPORT_SQL})\n"
+            "SELECT 'silver' AS layer, * FROM sr\nUNION ALL\n"
+            "SELECT 'gold' AS layer, * FROM gr WHERE NOT EXISTS (SELECT 1 FROM sr WHERE status = 'fail')")
+
+
+JSON_EXTRACT_SQL = """
+SELECT json_extract_string(line, '$.sls_ord_num') AS sls_ord_num,
+       json_extract_string(line, '$.sls_prd_key') AS sls_prd_key,
+       json_extract_string(line, '$.sls_cust_id') AS sls_cust_id,
+       CAST(json_extract(line, '$.sls_order_dt') AS BIGINT) AS sls_order_dt,
+       CAST(json_extract(line, '$.sls_quantity') AS BIGINT) AS sls_quantity,
+       CAST(json_extract(line, '$.sls_price') AS BIGINT) AS sls_price,
+       file_path AS source_file, line_number
+FROM landed_lines
+WHERE file_path LIKE 'landing/crm/sales_json/%' AND file_path LIKE '%.json'
+  AND json_valid(line) AND json_type(line) = 'OBJECT'
+"""
+
+SILVER_REFRESH_SQL = """
+SELECT 'crm_cust_info' AS table_name, count(*) AS rows_written FROM silver_customers
+UNION ALL SELECT 'crm_prd_info', count(*) FROM silver_products
+UNION ALL SELECT 'crm_sales_details', count(*) FROM silver_sales
+UNION ALL SELECT 'erp_cust_info', count(*) FROM silver_demographics
+UNION ALL SELECT 'erp_loc', count(*) FROM silver_locations
+UNION ALL SELECT 'erp_category', count(*) FROM silver_categories
+"""
+
+GOLD_REFRESH_SQL = """
+SELECT 'dim_customers' AS table_name, count(*) AS rows_written FROM dim_customers
+UNION ALL SELECT 'dim_products', count(*) FROM dim_products
+UNION ALL SELECT 'fact_sales', count(*) FROM fact_sales
+"""
+
+
 def _quality_sql() -> dict[str, str]:
     from salesmart.plans import quality_reports as q
     from salesmart.schemas import BRONZE_SCHEMAS
