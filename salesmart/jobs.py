@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.operators import quality
-from salesmart.plans import (cohort_reports, customer_reports, gold, loads, quality_reports, refresh,
-                             reports)
+from salesmart.plans import (approx_reports, cohort_reports, customer_reports, gold, history, loads,
+                             models, quality_reports, refresh, reports)
 from salesmart.plans.warehouse import REPORT_DATE, read_bronze, warehouse
 from salesmart.schemas import BRONZE_SCHEMAS
 from salesmart.session import new_scratch_dir
@@ -389,3 +389,43 @@ def strict_load_by_file(spark: SparkSession, source_dir: str, target: str | None
     """All-or-nothing load of each CSV sales drop, with the outcome per file."""
     target = target or new_scratch_dir(spark, "bronze_sales_strict")
     return loads.strict_load_by_file(_landed(spark, source_dir), target)
+
+
+# History and keys --------------------------------------------------------------
+
+def customer_history_scd2(spark: SparkSession, source_dir: str, path: str | None = None) -> DataFrame:
+    """Merge CRM customer records into a stored type 2 history and return it."""
+    path = path or new_scratch_dir(spark, "customer_history")
+    return history.merge_history(spark, path, _wh(spark, source_dir).bronze("crm_cust_info"))
+
+
+# Approximate statistics and models ---------------------------------------------
+
+def approx_distinct_customers_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct buying customers per month."""
+    return approx_reports.approx_distinct_customers_monthly(_wh(spark, source_dir).fact_sales)
+
+
+def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate order-value percentiles per year."""
+    return approx_reports.approx_order_value_quantiles(_wh(spark, source_dir).fact_sales)
+
+
+def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products with at least one per cent of sales lines."""
+    return approx_reports.approx_top_products(_wh(spark, source_dir).fact_sales)
+
+
+def churn_propensity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Churn score per customer, learned from purchase history."""
+    return models.churn_propensity(_wh(spark, source_dir).fact_sales)
+
+
+def customer_segments_kmeans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer segments by recency, frequency and spend."""
+    return models.customer_segments(customer_reports.rfm_base(_wh(spark, source_dir).fact_sales))
+
+
+def revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Six-month revenue forecast per product category."""
+    return models.revenue_forecast(category_sales_trend(spark, source_dir), horizon=6)

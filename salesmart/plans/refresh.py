@@ -128,3 +128,18 @@ def replace_partitioned_fact(fact: DataFrame, path: str) -> DataFrame:
     with_month = fact.withColumn("order_month", F.trunc("order_date", "month"))
     replace_table(with_month, path, partition_by=["order_month"])
     return read_table(fact.sparkSession, path, with_month.schema)
+
+
+def warehouse_refresh(spark: SparkSession, manifest: Mapping[str, str], root: str,
+                      as_of: dt.datetime, retries: int = 1) -> DataFrame:
+    """The whole warehouse in one run: load the six extracts into bronze, skipping
+    malformed rows, then run the gated silver and gold refresh on the loaded
+    tables.  Every step is retried once after a failure."""
+    from salesmart.schemas import BRONZE_SCHEMAS
+    from salesmart.sources.extracts import load_sources
+
+    bronze_root = f"{root.rstrip('/')}/bronze"
+    with_retry(lambda: load_sources(spark, manifest, BRONZE_SCHEMAS, bronze_root).collect(),
+               "bronze load", retries)
+    bronze = {t: read_table(spark, f"{bronze_root}/{t}") for t in manifest}
+    return gated_refresh(bronze, root, as_of, retries)

@@ -57,11 +57,17 @@ def _load_sql() -> dict[str, str]:
         "silver_refresh": SILVER_REFRESH_SQL,
         "gold_refresh": GOLD_REFRESH_SQL,
         "gated_refresh": _gated_sql(),
+        "customer_history_scd2": _history_sql(),
         "replace_partitioned_table": (
             "SELECT *, CAST(date_trunc('month', order_date) AS DATE) AS order_month FROM fact_sales"),
     }
 
 
+def _history_sql() -> str:
+    from salesmart.plans import history
+    return history.CUSTOMER_HISTORY_SQL
+
+
 def _gated_sql() -> str:
     from salesmart.plans import quality_reports as q
     return (f"WITH sr AS ({q.SILVER_QUALITY_REPORT_SQL}), gr AS ({q.GOLD_QUALITY_REPORT_SQL})\n"
@@ -79,7 +85,7 @@ SELECT json_extract_string(line, '$.sls_ord_num') AS sls_ord_num,
        file_path AS source_file, line_number
 FROM landed_lines
 WHERE file_path LIKE 'landing/crm/sales_json/%' AND file_path LIKE '%.json'
-  AND json_valid(line) AND json_type(line) = 'OBJECT'
+  AND CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END
 """
 
 SILVER_REFRESH_SQL = """
@@ -122,15 +128,18 @@ def _quality_sql() -> dict[str, str]:
 
 def statement(name: str) -> str | None:
     """The DuckDB statement for job ``name``, or None when it has none."""
-    shared = _shared()
-    names = [n for n, _ in shared]
+    names = [n for n, _ in _shared()]
     own = _own()
     if name in own:
-        body = own[name]
-    elif name in names:
-        body = f"SELECT * FROM {name}"
-    else:
-        return None
+        return with_models(own[name])
+    if name in names:
+        return with_models(f"SELECT * FROM {name}")
+    return None
+
+
+def with_models(body: str) -> str:
+    """Prefix ``body`` with the shared models as common table expressions."""
+    shared = _shared()
     ctes = ",\n".join(f"{n} AS ({sql.strip()})" for n, sql in shared)
     body = body.strip()
     if body[:4].upper() == "WITH":

@@ -123,12 +123,16 @@ def data_lines(lines: DataFrame, header: bool = True) -> DataFrame:
     return lines.where(F.col("line_number") > 1) if header else lines
 
 
+def typed_fields(line: Column, schema: T.StructType) -> list[Column]:
+    """The fields of an accepted CSV line, typed and named by ``schema``."""
+    fields = F.split(line, ",", -1)
+    return [_typed(_field(fields, i), f.dataType).alias(f.name) for i, f in enumerate(schema.fields)]
+
+
 def parse_csv_lines(lines: DataFrame, schema: T.StructType, header: bool = True) -> DataFrame:
     """Accepted data lines typed by ``schema``, with source_file and line_number."""
     data = data_lines(lines, header).where(line_accepted(F.col("line"), schema))
-    fields = F.split(F.col("line"), ",", -1)
-    return data.select(*[_typed(_field(fields, i), f.dataType).alias(f.name)
-                         for i, f in enumerate(schema.fields)],
+    return data.select(*typed_fields(F.col("line"), schema),
                        F.col("file_path").alias("source_file"), "line_number")
 
 
