@@ -32,8 +32,8 @@ def read_landing(spark: SparkSession, root: str, glob: str = "**") -> DataFrame:
     relative to ``root`` and ``landed_at`` is the file's modification time.
     """
     root = root.rstrip("/")
-    files = (spark.read.option("wholetext", True).option("recursiveFileLookup", True)
-                  .option("pathGlobFilter", glob if glob != "**" else "*").text(root)
+    files = (spark.read.format("text").option("wholetext", True).option("recursiveFileLookup", True)
+                  .option("pathGlobFilter", glob if glob != "**" else "*").load(root)
                   .select("value", F.col("_metadata.file_path").alias("_uri"),
                           F.col("_metadata.file_modification_time").alias("landed_at")))
     return file_lines(files, root)

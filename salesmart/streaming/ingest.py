@@ -48,11 +48,18 @@ def watch_files(spark: SparkSession, root: str, subdir: str, name_glob: str,
                    .option("maxFileAge", LATE_FILE_HORIZON))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(f"{root.rstrip('/')}/{subdir}").select(
+    return reader.load(f"{root.rstrip('/')}/{_as_glob(subdir)}").select(
         "value", F.col("_metadata.file_path").alias("_uri"),
         F.col("_metadata.file_modification_time").alias("landed_at"))
 
 
+def _as_glob(subdir: str) -> str:
+    """The folder as a glob matching only itself, so watching may start before it exists."""
+    head, _, last = subdir.rstrip("/").rpartition("/")
+    last = f"[{last[0]}]{last[1:]}"
+    return f"{head}/{last}" if head else last
+
+
 def _csv_rows(spark: SparkSession, root: str, max_files: int | None) -> DataFrame:
     """Accepted CSV sales lines of newly landed files."""
     lines = landing.file_lines(watch_files(spark, root, SALES_CSV_DIR, "*.csv", max_files), root)
