@@ -1,10 +1,10 @@
 """The warehouse of one source folder: bronze, silver and gold, built once per session.
 
 Bronze tables are read from Parquet extracts (or given as DataFrames, for
-example after a CSV load).  Silver models are lazy plans.  The dimensions are
-checkpointed while their dense keys are assigned, and the fact is
-checkpointed once, so every report re-reads stored gold instead of
-re-running the joins.
+example after a CSV load).  Silver models are lazy plans.  The dimensions and
+the fact are written once as Parquet tables under a gold folder (by default a
+fresh folder on the shared scratch root), so every report re-reads stored gold
+with column pruning and filter pushdown instead of re-running the joins.
 """
 
 from __future__ import annotations
@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from salesmart.plans import gold, silver
 from salesmart.schemas import BRONZE_SCHEMAS
-from salesmart.session import ensure_checkpoint_dir
+from salesmart.session import new_scratch_dir
+from salesmart.sources.sinks import read_table, replace_table
 
 # Reporting date of the warehouse: the day after the last sale in the extracts.
 REPORT_DATE = dt.datetime(2026, 1, 1)
@@ -36,11 +37,22 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, source_dir: str | None = None,
                  as_of: dt.datetime = REPORT_DATE,
-                 bronze: Mapping[str, DataFrame] | None = None) -> None:
+                 bronze: Mapping[str, DataFrame] | None = None,
+                 gold_root: str | None = None) -> None:
         self.spark = spark
         self.source_dir = source_dir
         self.as_of = as_of
         self._bronze = dict(bronze or {})
+        self._gold_root = gold_root
+
+    @cached_property
+    def gold_root(self) -> str:
+        return self._gold_root or new_scratch_dir(self.spark, "gold")
+
+    def _stored(self, name: str, df: DataFrame) -> DataFrame:
+        path = f"{self.gold_root.rstrip('/')}/{name}"
+        replace_table(df, path)
+        return read_table(self.spark, path)
 
     def bronze(self, name: str) -> DataFrame:
         if name not in self._bronze:
@@ -54,19 +66,18 @@ class Warehouse:
 
     @cached_property
     def dim_customers(self) -> DataFrame:
-        return gold.dim_customers(self.silver("crm_cust_info"), self.silver("erp_cust_info"),
-                                  self.silver("erp_loc"))
+        return self._stored("dim_customers", gold.dim_customers(
+            self.silver("crm_cust_info"), self.silver("erp_cust_info"), self.silver("erp_loc")))
 
     @cached_property
     def dim_products(self) -> DataFrame:
-        return gold.dim_products(self.silver("crm_prd_info"), self.silver("erp_category"))
+        return self._stored("dim_products", gold.dim_products(
+            self.silver("crm_prd_info"), self.silver("erp_category")))
 
     @cached_property
     def fact_sales(self) -> DataFrame:
-        ensure_checkpoint_dir(self.spark)
-        fact = gold.fact_sales(self.silver("crm_sales_details"), self.dim_customers,
-                               self.dim_products)
-        return fact.checkpoint(eager=True)
+        return self._stored("fact_sales", gold.fact_sales(
+            self.silver("crm_sales_details"), self.dim_customers, self.dim_products))
 
     @cached_property
     def sales_star(self) -> DataFrame:
