@@ -8,6 +8,7 @@ source folder, dated by the warehouse reporting date.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesmart.operators import quality
 from salesmart.plans import (approx_reports, cohort_reports, customer_reports, gold, history, loads,
@@ -198,6 +199,21 @@ def year_over_year_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.year_over_year_sales(sales_trend_monthly(spark, source_dir))
 
 
+def basket_size_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders per month with their mean lines, products and value."""
+    return reports.basket_size_stats(_wh(spark, source_dir).fact_sales)
+
+
+def margin_by_category_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly category margin at the product cost valid on each order date."""
+    wh = _wh(spark, source_dir)
+    products = wh.silver("crm_prd_info")
+    lines = gold.lines_at_version_cost(wh.silver("crm_sales_details"), products).select(
+        F.col("sls_order_dt").alias("order_date"), F.col("sls_sales").alias("sales_amount"),
+        F.col("sls_quantity").alias("quantity"), "product_id", "unit_cost", "margin")
+    return reports.margin_by_category_monthly(lines, products, wh.silver("erp_category"))
+
+
 def shipping_delay_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Shipping delays per order month."""
     return reports.shipping_delay_stats(_wh(spark, source_dir).fact_sales)

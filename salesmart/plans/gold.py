@@ -89,24 +89,29 @@ def sales_star(fact: DataFrame, customers: DataFrame, products: DataFrame) -> Da
                          "cost")
 
 
-def fact_sales_point_in_time(sales: DataFrame, products: DataFrame,
-                             customers: DataFrame) -> DataFrame:
-    """Sales lines matched to the product version valid on the order date, with its cost.
+def lines_at_version_cost(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Sales lines with the product version valid on the order date and its cost.
 
     margin = sales_amount - quantity * unit_cost, NULL if any part is NULL.
     """
-    keyed = lookup_key(sales, "sls_cust_id", customers, "customer_id", "customer_key", "customer_key")
     versions = products.select("sls_prd_key", "prd_start_dt", "prd_end_dt",
                                F.col("prd_id").alias("product_id"),
                                F.col("prd_cost").alias("unit_cost"))
-    matched = valid_version(keyed, "sls_prd_key", F.col("sls_order_dt"), versions, "sls_prd_key",
+    matched = valid_version(sales, "sls_prd_key", F.col("sls_order_dt"), versions, "sls_prd_key",
                             "prd_start_dt", "prd_end_dt", ["product_id", "unit_cost"])
     margin = F.col("sls_sales") - F.col("sls_quantity") * F.col("unit_cost")
-    return matched.select(
+    return matched.withColumn("margin", margin)
+
+
+def fact_sales_point_in_time(sales: DataFrame, products: DataFrame,
+                             customers: DataFrame) -> DataFrame:
+    """Sales lines matched to the product version valid on the order date, with
+    its cost and margin, and the customer key as in the fact."""
+    keyed = lookup_key(sales, "sls_cust_id", customers, "customer_id", "customer_key", "customer_key")
+    return lines_at_version_cost(keyed, products).select(
         F.col("sls_ord_num").alias("order_number"), F.col("sls_order_dt").alias("order_date"),
         "customer_key", F.col("sls_sales").alias("sales_amount"),
-        F.col("sls_quantity").alias("quantity"), "product_id", "unit_cost",
-        margin.alias("margin"))
+        F.col("sls_quantity").alias("quantity"), "product_id", "unit_cost", "margin")
 
 
 # The gold models as DuckDB SQL over the silver models, used to test the plans.

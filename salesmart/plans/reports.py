@@ -382,3 +382,57 @@ SELECT CASE WHEN lo IS NOT NULL THEN CAST(lo AS VARCHAR) || '-' || CAST(lo + 9 A
 FROM a GROUP BY 1
 """,
 }
+
+
+def basket_size_stats(fact: DataFrame) -> DataFrame:
+    """Per month of an order's first dated line: orders, and their mean lines,
+    distinct products and value (NULL amounts count as 0)."""
+    orders = (fact.where(F.col("order_number").isNotNull()).groupBy("order_number")
+                  .agg(F.min("order_date").alias("_first"), _count().alias("_lines"),
+                       F.count_distinct("product_key").alias("_products"),
+                       F.coalesce(F.sum("sales_amount"), F.lit(0)).alias("_value")))
+    return (orders.where(F.col("_first").isNotNull())
+                  .groupBy(month_start("_first").alias("month"))
+                  .agg(_count().alias("orders"), F.avg("_lines").alias("avg_lines"),
+                       F.avg("_products").alias("avg_products"), F.avg("_value").alias("avg_order_value")))
+
+
+def margin_by_category_monthly(lines_at_cost: DataFrame, products: DataFrame,
+                               categories: DataFrame) -> DataFrame:
+    """Monthly revenue, cost and margin per category, each line priced with the
+    product version valid on its order date (NULL category when none was)."""
+    per_version = (lines_at_cost.where(F.col("order_date").isNotNull())
+                   .groupBy(month_start("order_date").alias("month"), "product_id")
+                   .agg(F.sum("sales_amount").alias("_rev"),
+                        F.sum(F.col("quantity") * F.col("unit_cost")).alias("_cost"),
+                        F.sum("margin").alias("_margin")))
+    version_cat = products.select(F.col("prd_id").alias("product_id"), "cat_id") \
+                          .join(categories.select(F.col("id").alias("cat_id"), F.col("cat").alias("category")),
+                                "cat_id", "left").drop("cat_id")
+    joined = per_version.join(version_cat, "product_id", "left")
+    return joined.groupBy("month", "category").agg(F.sum("_rev").alias("revenue"),
+                                                   F.sum("_cost").alias("cost"),
+                                                   F.sum("_margin").alias("margin"))
+
+
+OWN_SQL["basket_size_stats"] = """
+WITH o AS (SELECT order_number, min(order_date) AS first, count(*) AS lines, count(DISTINCT product_key) AS products,
+                  coalesce(sum(sales_amount), 0) AS value
+           FROM fact_sales WHERE order_number IS NOT NULL GROUP BY 1)
+SELECT CAST(date_trunc('month', first) AS DATE) AS month, count(*) AS orders, avg(lines) AS avg_lines,
+       avg(products) AS avg_products, avg(value) AS avg_order_value
+FROM o WHERE first IS NOT NULL GROUP BY 1
+"""
+
+OWN_SQL["margin_by_category_monthly"] = """
+WITH l AS (SELECT s.sls_order_dt AS order_date, s.sls_sales AS sales_amount, s.sls_quantity AS quantity,
+                  v.prd_id, v.prd_cost AS unit_cost, s.sls_sales - s.sls_quantity * v.prd_cost AS margin, c.cat AS category
+           FROM silver_sales s
+           LEFT JOIN silver_products v ON s.sls_prd_key = v.sls_prd_key
+                AND v.prd_start_dt IS NOT NULL AND s.sls_order_dt IS NOT NULL AND v.prd_start_dt <= s.sls_order_dt
+                AND (v.prd_end_dt IS NULL OR v.prd_end_dt >= CAST(s.sls_order_dt AS TIMESTAMP))
+           LEFT JOIN silver_categories c ON v.cat_id = c.id)
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, category, CAST(sum(sales_amount) AS BIGINT) AS revenue,
+       CAST(sum(quantity * unit_cost) AS BIGINT) AS cost, CAST(sum(margin) AS BIGINT) AS margin
+FROM l WHERE order_date IS NOT NULL GROUP BY 1, 2
+"""
