@@ -86,3 +86,36 @@ def global_rank(df: DataFrame, value: str, descending: bool, name: str) -> DataF
                   .select(F.col(value).alias("_rank_value"),
                           (F.col("_offset") + F.col("_before") + 1).cast("long").alias(name))
     return df.join(ranks, df[value].eqNullSafe(ranks["_rank_value"]), "left").drop("_rank_value")
+
+
+def global_ranks(df: DataFrame, specs: Sequence[tuple[str, bool, str]]) -> DataFrame:
+    """Several ``global_rank`` columns over integral columns in one pass.
+
+    ``specs`` holds (column, descending, name).  The columns are stacked into
+    (metric, value) pairs and counted, so one range partitioning and one
+    checkpoint serve every metric; offsets restart for each metric.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    cells = [F.struct(F.lit(i).alias("_m"),
+                      (-F.col(c) if desc else F.col(c)).cast("long").alias("_v"))
+             for i, (c, desc, _) in enumerate(specs)]
+    counts = df.select(F.inline(F.array(*cells))).groupBy("_m", "_v").agg(F.count(F.lit(1)).alias("_n"))
+    tagged = (counts.orderBy(F.col("_m"), F.col("_v").asc_nulls_last())
+                    .select(F.spark_partition_id().alias("_part"),
+                            F.monotonically_increasing_id().alias("_mid"), "_m", "_v", "_n")
+                    .checkpoint(eager=True))
+    before = Window.partitionBy("_part", "_m").orderBy("_mid") \
+                   .rowsBetween(Window.unboundedPreceding, -1)
+    within = tagged.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    running = Window.partitionBy("_m").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (tagged.groupBy("_part", "_m").agg(F.sum("_n").alias("_total"))
+                     .select("_part", "_m", F.coalesce(F.sum("_total").over(running), F.lit(0)).alias("_offset")))
+    ranks = within.join(F.broadcast(offsets), ["_part", "_m"]) \
+                  .select("_m", "_v", (F.col("_offset") + F.col("_before") + 1).cast("long").alias("_rank"))
+    out = df
+    for i, (c, desc, name) in enumerate(specs):
+        key = (-F.col(c) if desc else F.col(c)).cast("long")
+        r = ranks.where(F.col("_m") == i).select(F.col("_v").alias(f"_v{i}"), F.col("_rank").alias(name))
+        out = out.withColumn(f"_k{i}", key)
+        out = out.join(r, out[f"_k{i}"].eqNullSafe(r[f"_v{i}"]), "left").drop(f"_k{i}", f"_v{i}")
+    return out

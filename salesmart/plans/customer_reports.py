@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions import month_start, months_between_starts, safe_ratio
-from salesmart.operators.windows import global_rank
+from salesmart.operators.windows import global_ranks
 
 REPORT_DATE = dt.date(2026, 1, 1)
 
@@ -56,9 +56,8 @@ def rfm_scores(fact: DataFrame, as_of: dt.date = REPORT_DATE, buckets: int = 5)
     and its score is 1 + floor(buckets * (r - 1) / n)."""
     base = rfm_base(fact, as_of)
     n = base.agg(_count()).scalar()
-    ranked = global_rank(base, "recency_days", True, "_r")
-    ranked = global_rank(ranked, "frequency", False, "_f")
-    ranked = global_rank(ranked, "monetary", False, "_m")
+    ranked = global_ranks(base, [("recency_days", True, "_r"), ("frequency", False, "_f"),
+                                 ("monetary", False, "_m")])
 
     def score(r: str) -> F.Column:
         return (F.floor(F.lit(buckets) * (F.col(r) - 1) / n) + 1).cast("int")

@@ -126,7 +126,12 @@ def gated_refresh(bronze: Mapping[str, DataFrame], root: str, as_of: dt.datetime
 def replace_partitioned_fact(fact: DataFrame, path: str) -> DataFrame:
     """Store the fact partitioned by order month, replacing earlier contents, and read it back."""
     with_month = fact.withColumn("order_month", F.trunc("order_date", "month"))
-    replace_table(with_month, path, partition_by=["order_month"])
+    # Range-partition by month, date and a row hash: each task covers a narrow
+    # span of months (few files per task) and no month is funnelled into one task.
+    spread = F.xxhash64(*fact.columns)
+    ranged = with_month.repartitionByRange(F.col("order_month").asc_nulls_last(),
+                                           F.col("order_date").asc_nulls_last(), spread)
+    replace_table(ranged, path, partition_by=["order_month"])
     return read_table(fact.sparkSession, path, with_month.schema)
 
 

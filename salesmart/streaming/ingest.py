@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 from salesmart.functions import imputed_price, parse_compact_date, repaired_amount
 from salesmart.schemas import CRM_SALES_DETAILS, SALES_JSON
 from salesmart.sources import landing
+from salesmart.session import ensure_checkpoint_dir
 from salesmart.sources.sinks import read_table
 
 SALES_CSV_DIR = "landing/crm/sales"
@@ -149,6 +150,13 @@ def _csv_with_arrival(lines: DataFrame) -> DataFrame:
 
 
 def _merge_new_records(target: str):
+    """foreachBatch body: keep each record's earliest arrival, drop records
+    already stored, append the rest.
+
+    The record table is partitioned by the raw order month, and equal records
+    share it, so only the months present in the batch (a short list) are read
+    back for the anti-join.
+    """
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         arrival = F.struct("landed_at", "source_file", "line_number")
@@ -157,18 +165,24 @@ def _merge_new_records(target: str):
                        .select(*RECORD_FIELDS, F.col("_first.source_file").alias("source_file"),
                                F.col("_first.landed_at").alias("landed_at"),
                                F.col("_first.line_number").alias("line_number"))
-                       .withColumn("_h", F.xxhash64(*RECORD_FIELDS)))
+                       .withColumn("_h", F.xxhash64(*RECORD_FIELDS))
+                       .withColumn("order_month", (F.col("sls_order_dt") / 100).cast("long"))
+                       .checkpoint(eager=True))
+        months = [r[0] for r in firsts.select("order_month").distinct().collect()]
         try:
-            stored = read_table(spark, target).select(*RECORD_FIELDS, "_h")
+            stored = read_table(spark, target)
         except Exception:
             stored = None
-        if stored is not None:
-            s = stored.alias("s")
-            cond = (F.col("n._h") == F.col("s._h"))
+        if stored is not None and months:
+            wanted = F.col("order_month").isin([m for m in months if m is not None])
+            if None in months:
+                wanted = wanted | F.col("order_month").isNull()
+            s = stored.where(wanted).select(*RECORD_FIELDS, "_h", "order_month").alias("s")
+            cond = (F.col("n._h") == F.col("s._h")) & F.col("n.order_month").eqNullSafe(F.col("s.order_month"))
             for c in RECORD_FIELDS:
                 cond = cond & F.col(f"n.{c}").eqNullSafe(F.col(f"s.{c}"))
             firsts = firsts.alias("n").join(s, cond, "left_anti")
-        firsts.write.mode("append").parquet(target)
+        firsts.write.mode("append").partitionBy("order_month").parquet(target)
     return merge
 
 
@@ -176,6 +190,7 @@ def streaming_sales_ingest(spark: SparkSession, root: str, target: str, checkpoi
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Ingest CSV and JSON drops into a de-duplicated record table; return it cleansed."""
     rows = _arrival_rows(spark, root, max_files_per_trigger)
+    ensure_checkpoint_dir(spark)
     _run(rows.writeStream.foreachBatch(_merge_new_records(target)), checkpoint)
     return cleansed_records(read_table(spark, target))
 
@@ -200,7 +215,7 @@ def streaming_daily_revenue(spark: SparkSession, records: str, result: str,
                             checkpoint: str) -> DataFrame:
     """Running revenue and line count per order date over the ingested records."""
     schema = read_table(spark, records).schema
-    stream = spark.readStream.schema(schema).parquet(records)
+    stream = spark.readStream.schema(schema).option("maxFileAge", LATE_FILE_HORIZON).parquet(records)
     daily = (cleansed_records(stream).where(F.col("sls_order_dt").isNotNull())
              .groupBy(F.col("sls_order_dt").alias("order_date"))
              .agg(F.sum("sls_sales").alias("revenue"), F.count(F.lit(1)).alias("lines")))
