@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions import prefer
 from salesmart.operators.joins import enrich, lookup_key, valid_version
+from salesmart.operators.projection import current_rows
 from salesmart.operators.windows import dense_keys
 
 DIM_CUSTOMER_COLUMNS = ["customer_id", "customer_number", "first_name", "last_name", "country",
@@ -47,7 +48,7 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     whose newest version moved category, or has an undated version, keeps
     several current rows.
     """
-    current = products.where(F.col("prd_end_dt").isNull())
+    current = current_rows(products, "prd_end_dt")
     cats = categories.select(F.col("id").alias("_cat_id"), "cat", "subcat", "maintenance")
     joined = enrich(current, [(cats, "cat_id", "_cat_id")])
     shaped = joined.select(

@@ -44,3 +44,27 @@ def test_monthly_cohorts_are_ordered(spark, sf001):
     rows = jobs.monthly_cohorts(spark, sf001).collect()
     keys = [(r.cohort_month is None, r.cohort_month, r.month_index is None, r.month_index or 0) for r in rows]
     assert keys == sorted(keys, key=lambda k: (k[0], k[1] or 0, k[2], k[3]))
+
+
+def test_silver_refresh_is_repeatable(spark, sf0001):
+    import tempfile
+    root_a, root_b = tempfile.mkdtemp(prefix="salesmart-a-"), tempfile.mkdtemp(prefix="salesmart-b-")
+    jobs.silver_refresh(spark, sf0001, root=root_a).collect()
+    jobs.silver_refresh(spark, sf0001, root=root_b).collect()
+    for table in ("crm_cust_info", "crm_prd_info", "crm_sales_details"):
+        a = spark.read.parquet(f"{root_a}/silver/{table}")
+        b = spark.read.parquet(f"{root_b}/silver/{table}")
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_gated_refresh_leaves_gold_untouched_when_silver_fails(spark, sf0001):
+    import tempfile
+    root = tempfile.mkdtemp(prefix="salesmart-gate-")
+    report = jobs.gated_refresh(spark, sf0001, root=root)
+    layers = {r.layer for r in report.collect()}
+    failed = report.where("status = 'fail'").count() > 0
+    if failed:
+        assert layers == {"silver"}
+        assert not os.path.exists(os.path.join(root, "gold"))
+    else:
+        assert layers == {"silver", "gold"}

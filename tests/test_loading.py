@@ -76,3 +76,40 @@ def test_json_lines(spark):
     got = sorted((r.line_number, r.sls_ord_num, r.sls_quantity)
                  for r in landing.parse_json_lines(lines, SALES_JSON).collect())
     assert got == [(1, "SO1", 2), (4, None, None)]
+
+
+def test_strict_csv_load_fails_on_a_bad_row(spark):
+    import pytest
+    folder = tempfile.mkdtemp(prefix="salesmart-strict-")
+    good = _write(folder, "good.csv", "a,b,c\n1,x,5\n")
+    bad = _write(folder, "bad.csv", "a,b,c\n1,x,5\n4,w,bad\n")
+    assert extracts.load_csv(spark, good, ABC).count() == 1
+    with pytest.raises(Exception):
+        extracts.load_csv(spark, bad, ABC).collect()
+
+
+def test_file_selection_and_dry_run(spark):
+    folder = tempfile.mkdtemp(prefix="salesmart-select-")
+    _write(folder, "in/2025/a.csv", "a,b,c\n1,x,5\n2,y\n")
+    _write(folder, "in/2025/b_resend.csv", "a,b,c\n3,z,6\n")
+    _write(folder, "in/2025/c.csv.tmp", "a,b,c\n9,q,9\n")
+    matched = extracts.load_matching(spark, folder + "/in", ABC, pattern=".*[.]csv")
+    assert sorted(r.a for r in matched.collect()) == [1, 3]
+    named = extracts.load_files(spark, folder + "/in/2025", ["b_resend.csv"], ABC)
+    assert [r.a for r in named.collect()] == [3]
+    rejected = extracts.validate_load(spark, folder + "/in/2025/a.csv", ABC).collect()
+    assert [r.line for r in rejected] == ["2,y"]
+
+
+def test_json_extract_file(spark):
+    folder = tempfile.mkdtemp(prefix="salesmart-json-")
+    path = _write(folder, "a.json", '{"sls_ord_num":"SO1","sls_quantity":2}\n{"sls_ord_num":"SO2"\n')
+    got = extracts.load_json(spark, path, SALES_JSON).collect()
+    assert [(r.sls_ord_num, r.sls_quantity) for r in got] == [("SO1", 2)]
+
+
+def test_accepted_and_rejected_lines_partition_every_data_line(spark, sf001):
+    lines = spark.read.parquet(os.path.join(sf001, "landed_lines.parquet"))
+    csv = loads.sales_csv_lines(lines)
+    data = csv.where("line_number > 1").count()
+    assert loads.load_skip_errors(lines).count() + loads.validate_load(lines).count() == data
