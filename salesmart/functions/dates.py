@@ -10,18 +10,36 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def checked_date(year: Column, month: Column, day: Column) -> Column:
+    """The date of (year, month, day), or NULL when the month or day does not exist.
+
+    The checks are nested so that ``make_date`` only sees valid parts.
+    """
+    last_day = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
+    return F.when(year >= 1, F.when(month.between(1, 12),
+                                    F.when(day.between(1, last_day), F.make_date(year, month, day))))
+
+
 def parse_compact_date(c: str | Column) -> Column:
     """``YYYYMMDD`` number to date; 0, NULL, a text length other than 8 or an
-    impossible day give NULL."""
-    text = _col(c).cast("string")
-    return F.when(_col(c).isNull() | (_col(c) == 0) | (F.length(text) != 8), F.lit(None).cast("date")) \
-        .otherwise(F.try_to_date(text, "yyyyMMdd"))
+    impossible day give NULL.
+
+    Only positive eight-digit numbers can be dates (a negative number of
+    eight characters has seven digits), so the parts are taken arithmetically
+    rather than by formatting and re-parsing text.
+    """
+    n = _col(c)
+    year = F.floor(n / 10000).cast("int")
+    month = (F.floor(n / 100) % 100).cast("int")
+    day = (n % 100).cast("int")
+    return F.when(n.between(10000000, 99999999), checked_date(year, month, day))
 
 
 def parse_iso_date(c: str | Column) -> Column:
     """Strict ``YYYY-MM-DD`` text to date; anything else, blank or impossible gives NULL."""
     c = _col(c)
-    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(c, "yyyy-MM-dd"))
+    parts = [F.substring(c, start, length).cast("int") for start, length in ((1, 4), (6, 2), (9, 2))]
+    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), checked_date(*parts))
 
 
 def month_start(d: str | Column) -> Column:
