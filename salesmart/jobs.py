@@ -300,9 +300,8 @@ def check_relationship(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def silver_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The eighteen declared silver checks."""
-    wh = _wh(spark, source_dir)
-    return quality_reports.silver_quality_report({t: wh.silver(t) for t in BRONZE_SCHEMAS})
+    """The eighteen declared silver checks, run on the stored silver tables."""
+    return quality_reports.silver_quality_report(_wh(spark, source_dir).stored_silver)
 
 
 def gold_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -64,6 +64,11 @@ class Warehouse:
     def silver(self, name: str) -> DataFrame:
         return silver.SILVER_MODELS[name](self.bronze(name), self.as_of)
 
+    @cached_property
+    def stored_silver(self) -> dict[str, DataFrame]:
+        """The six silver tables written under the warehouse folder and read back."""
+        return {t: self._stored(f"silver/{t}", self.silver(t)) for t in silver.SILVER_MODELS}
+
     @cached_property
     def dim_customers(self) -> DataFrame:
         return self._stored("dim_customers", gold.dim_customers(

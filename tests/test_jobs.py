@@ -68,3 +68,12 @@ def test_gated_refresh_leaves_gold_untouched_when_silver_fails(spark, sf0001):
         assert not os.path.exists(os.path.join(root, "gold"))
     else:
         assert layers == {"silver", "gold"}
+
+
+def test_partitioned_fact_write_replaces(spark, sf0001):
+    import tempfile
+    path = tempfile.mkdtemp(prefix="salesmart-part-") + "/fact"
+    first = jobs.replace_partitioned_table(spark, sf0001, path=path).count()
+    second = jobs.replace_partitioned_table(spark, sf0001, path=path)
+    assert second.count() == first == jobs.fact_sales(spark, sf0001).count()
+    assert "order_month" in second.columns
