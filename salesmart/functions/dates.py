@@ -11,28 +11,29 @@ def _col(c: str | Column) -> Column:
 
 
 def checked_date(year: Column, month: Column, day: Column) -> Column:
-    """The date of (year, month, day), or NULL when the month or day does not exist.
-
-    The checks are nested so that ``make_date`` only sees valid parts.
-    """
-    last_day = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
-    return F.when(year >= 1, F.when(month.between(1, 12),
-                                    F.when(day.between(1, last_day), F.make_date(year, month, day))))
+    """The date of (year, month, day), or NULL when that day does not exist."""
+    zero = F.lit(0)
+    return F.when(year >= 1, F.try_make_timestamp_ntz(year, month, day, zero, zero, zero).cast("date"))
 
 
 def parse_compact_date(c: str | Column) -> Column:
     """``YYYYMMDD`` number to date; 0, NULL, a text length other than 8 or an
     impossible day give NULL.
 
-    Only positive eight-digit numbers can be dates (a negative number of
-    eight characters has seven digits), so the parts are taken arithmetically
-    rather than by formatting and re-parsing text.
+    Only positive eight-digit numbers can be dates (a negative number of eight
+    characters has seven digits).  For a named column the parts are taken with
+    integer division and checked against the calendar, which avoids formatting
+    and re-parsing text; any other column expression is parsed as text.
     """
-    n = _col(c)
-    year = F.floor(n / 10000).cast("int")
-    month = (F.floor(n / 100) % 100).cast("int")
-    day = (n % 100).cast("int")
-    return F.when(n.between(10000000, 99999999), checked_date(year, month, day))
+    if isinstance(c, str):
+        name = f"`{c}`"
+        year = F.expr(f"CAST({name} DIV 10000 AS INT)")
+        month = F.expr(f"CAST(({name} DIV 100) % 100 AS INT)")
+        day = F.expr(f"CAST({name} % 100 AS INT)")
+        return F.when(F.col(c).between(10000000, 99999999), checked_date(year, month, day))
+    text = c.cast("string")
+    return F.when(c.isNull() | (c == 0) | (F.length(text) != 8), F.lit(None).cast("date")) \
+        .otherwise(F.try_to_date(text, "yyyyMMdd"))
 
 
 def parse_iso_date(c: str | Column) -> Column:

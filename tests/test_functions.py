@@ -53,6 +53,12 @@ def test_date_parsing(spark):
     df = spark.createDataFrame([(20120229,), (0,), (12345,), (None,), (20130230,)], "d long")
     got = [r[0] for r in df.select(parse_compact_date("d")).collect()]
     assert got == [dt.date(2012, 2, 29), None, None, None, None]
+    edge = [20240229, 20230229, 20241301, 20240001, 20240100, 20240431, 20240430, 10000101, 99991231,
+            9999999, 100000000, -1234567, 20200230, 20001232, 19000229, 20000229]
+    e = spark.createDataFrame([(v,) for v in edge], "d long")
+    by_name = [r[0] for r in e.select(parse_compact_date("d")).collect()]
+    by_text = [r[0] for r in e.select(parse_compact_date(F.col("d"))).collect()]
+    assert by_name == by_text
     iso = spark.createDataFrame([("2021-02-30",), ("2021-2-3",), (" 2021-01-01",), ("2021-01-01",), ("",)],
                                 "s string")
     assert [r[0] for r in iso.select(parse_iso_date("s")).collect()] == \
