@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,17 +52,24 @@ def _row_counts(spark: SparkSession, root: str, layer: str, tables: list[str]) -
     return out
 
 
+def _in_parallel(steps: Mapping[str, Callable[[], object]], retries: int) -> None:
+    """Run independent write steps as concurrent Spark jobs, each retried on failure."""
+    with ThreadPoolExecutor(max_workers=max(1, len(steps))) as pool:
+        futures = [pool.submit(with_retry, step, name, retries) for name, step in steps.items()]
+        for f in futures:
+            f.result()
+
+
 def write_silver(bronze: Mapping[str, DataFrame], root: str, as_of: dt.datetime,
                  retries: int = 0) -> dict[str, DataFrame]:
-    """Build and replace the six silver tables; return them as stored."""
+    """Build and replace the six silver tables (as concurrent jobs); return them as stored."""
     spark = next(iter(bronze.values())).sparkSession
-    out = {}
+    steps = {}
     for table in SILVER_TABLES:
         model = silver.SILVER_MODELS[table](bronze[table], as_of)
-        path = _path(root, "silver", table)
-        with_retry(lambda m=model, p=path: replace_table(m, p), f"silver {table}", retries)
-        out[table] = read_table(spark, path)
-    return out
+        steps[f"silver {table}"] = (lambda m=model, p=_path(root, "silver", table): replace_table(m, p))
+    _in_parallel(steps, retries)
+    return {t: read_table(spark, _path(root, "silver", t)) for t in SILVER_TABLES}
 
 
 def write_gold(stored_silver: Mapping[str, DataFrame], root: str,
@@ -73,11 +81,9 @@ def write_gold(stored_silver: Mapping[str, DataFrame], root: str,
         "dim_customers": lambda: gold.dim_customers(s["crm_cust_info"], s["erp_cust_info"], s["erp_loc"]),
         "dim_products": lambda: gold.dim_products(s["crm_prd_info"], s["erp_category"]),
     }
-    out = {}
-    for table, build in dims.items():
-        path = _path(root, "gold", table)
-        with_retry(lambda b=build, p=path: replace_table(b(), p), f"gold {table}", retries)
-        out[table] = read_table(spark, path)
+    _in_parallel({f"gold {t}": (lambda b=build, p=_path(root, "gold", t): replace_table(b(), p))
+                  for t, build in dims.items()}, retries)
+    out = {t: read_table(spark, _path(root, "gold", t)) for t in dims}
     fact_path = _path(root, "gold", "fact_sales")
     with_retry(lambda: replace_table(
         gold.fact_sales(s["crm_sales_details"], out["dim_customers"], out["dim_products"]), fact_path),

@@ -9,6 +9,7 @@ for NULL, and no trimming.  Pass options to override any of them.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -99,14 +100,16 @@ def load_sources(spark: SparkSession, manifest: Mapping[str, str],
     """Load each (table -> file) entry of ``manifest`` into its schema, skipping
     malformed rows, replace the bronze tables under ``target_root`` and report
     (table_name, rows_loaded, rows_rejected)."""
-    reports = []
-    for table, path in manifest.items():
+    def load(table: str, path: str) -> DataFrame:
         parsed = parse_csv(spark, path, schemas[table], **options)
         replace_table(accepted_rows(parsed, schemas[table]), f"{target_root.rstrip('/')}/{table}")
-        reports.append(parsed.agg(
-            F.lit(table).alias("table_name"),
-            F.count_if(F.col(CORRUPT).isNull()).alias("rows_loaded"),
-            F.count_if(F.col(CORRUPT).isNotNull()).alias("rows_rejected")))
+        return parsed.agg(F.lit(table).alias("table_name"),
+                          F.count_if(F.col(CORRUPT).isNull()).alias("rows_loaded"),
+                          F.count_if(F.col(CORRUPT).isNotNull()).alias("rows_rejected"))
+
+    # The tables are independent, so their loads run as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=max(1, len(manifest))) as pool:
+        reports = list(pool.map(lambda item: load(*item), manifest.items()))
     out = reports[0]
     for r in reports[1:]:
         out = out.unionByName(r)
