@@ -78,11 +78,20 @@ def with_cohort_size(cohorts: DataFrame, cohort: str, index: str, users: str) ->
 
 
 def retention_grid(cohorts: DataFrame, cohort: str, index: str, users: str,
-                   periods: int) -> DataFrame:
-    """One row per cohort with columns ``m0..m{periods}``: users at each index / cohort size."""
+                   periods: int, basis: str = "cohort_size") -> DataFrame:
+    """One row per cohort with columns ``m0..m{periods}``: users at each index
+    divided by the cohort size, or with ``basis="row_total"`` by the cohort's
+    users summed over the shown indexes."""
     sized = with_cohort_size(cohorts, cohort, index, users).where(F.col(index).between(0, periods))
+    if basis == "row_total":
+        denominator = F.sum(users).over(Window.partitionBy(cohort))
+    elif basis == "cohort_size":
+        denominator = F.col("cohort_size")
+    else:
+        raise ValueError(f"basis must be 'cohort_size' or 'row_total', not {basis!r}")
+    sized = sized.withColumn("_basis", denominator)
     grid = (sized.groupBy(cohort, "cohort_size")
                  .pivot(index, list(range(periods + 1)))
-                 .agg(F.first(safe_ratio(users, "cohort_size"))))
+                 .agg(F.first(safe_ratio(users, "_basis"))))
     return grid.select(cohort, F.col("cohort_size").cast("long"),
                        *[F.col(str(i)).alias(f"m{i}") for i in range(periods + 1)])

@@ -65,16 +65,23 @@ def monthly_arpu(fact: DataFrame, drop: float = 0.5) -> DataFrame:
                        "large_drop"))
 
 
-def segment_revenue(fact: DataFrame, customers: DataFrame) -> DataFrame:
-    """Revenue and customers per (year, country, marital status), ranked within the year."""
+def segment_revenue(fact: DataFrame, customers: DataFrame, grain: str = "year") -> DataFrame:
+    """Revenue and customers per (period, country, marital status), ranked within
+    the period; ``grain`` is ``"year"`` or ``"month"``."""
+    if grain == "year":
+        period = F.year("order_date").alias("year")
+    elif grain == "month":
+        period = month_start("order_date").alias("month")
+    else:
+        raise ValueError(f"grain must be 'year' or 'month', not {grain!r}")
     per_customer = (_dated(fact).where(F.col("customer_key").isNotNull())
-                                .groupBy("customer_key", F.year("order_date").alias("year"))
+                                .groupBy("customer_key", period)
                                 .agg(F.sum("sales_amount").alias("_rev")))
     attrs = customers.select("customer_key", "country", "marital_status")
     seg = (per_customer.join(attrs, "customer_key", "left")
-                       .groupBy("year", "country", "marital_status")
+                       .groupBy(grain, "country", "marital_status")
                        .agg(F.sum("_rev").alias("revenue"), _count().alias("customers")))
-    rank = F.rank().over(Window.partitionBy("year").orderBy(F.col("revenue").desc_nulls_last()))
+    rank = F.rank().over(Window.partitionBy(grain).orderBy(F.col("revenue").desc_nulls_last()))
     return seg.withColumn("revenue_rank", rank.cast("int"))
 
 

@@ -87,3 +87,15 @@ def test_checks_pass_and_fail(spark):
     bad = check_accepted_values(t, "s", ["a"]).collect()
     assert [(r.value, r.row_count) for r in bad] == [("z", 1)]
     assert check_relationship(t, "id", parent, "id").count() == 1
+
+
+def test_retention_grid_bases(spark):
+    from salesmart.operators.cohorts import retention_grid
+    rows = [(dt.date(2024, 1, 1), 0, 4), (dt.date(2024, 1, 1), 1, 2), (dt.date(2024, 1, 1), 3, 2),
+            (dt.date(2024, 2, 1), 0, 1), (None, None, 3)]
+    df = spark.createDataFrame(rows, "cohort_month date, month_index int, active_user long")
+    grid = {r.cohort_month: r for r in retention_grid(df, "cohort_month", "month_index", "active_user", 3).collect()}
+    assert (grid[dt.date(2024, 1, 1)].m0, grid[dt.date(2024, 1, 1)].m1, grid[dt.date(2024, 1, 1)].m2) == (1.0, 0.5, None)
+    share = {r.cohort_month: r for r in retention_grid(df, "cohort_month", "month_index", "active_user", 3,
+                                                       basis="row_total").collect()}
+    assert share[dt.date(2024, 1, 1)].m0 == 0.5 and share[dt.date(2024, 2, 1)].m0 == 1.0
