@@ -99,3 +99,20 @@ def test_retention_grid_bases(spark):
     share = {r.cohort_month: r for r in retention_grid(df, "cohort_month", "month_index", "active_user", 3,
                                                        basis="row_total").collect()}
     assert share[dt.date(2024, 1, 1)].m0 == 0.5 and share[dt.date(2024, 2, 1)].m0 == 1.0
+
+
+def test_dense_keys_under_any_partitioning(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    @settings(max_examples=6, deadline=None)
+    @given(st.lists(st.one_of(st.none(), st.integers(0, 30)), min_size=1, max_size=200),
+           st.integers(1, 9))
+    def check(values, parts):
+        df = spark.createDataFrame([(v, i) for i, v in enumerate(values)], "v long, i long").repartition(parts)
+        keyed = dense_keys(df, [F.col("v").asc_nulls_last(), F.col("i").asc()], "k").collect()
+        order = sorted(range(len(values)), key=lambda i: (values[i] is None, values[i] or 0, i))
+        by_i = {r.i: r.k for r in keyed}
+        assert [by_i[i] for i in order] == list(range(1, len(values) + 1))
+
+    check()
