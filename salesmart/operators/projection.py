@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions import parse_iso_date, trim_spaces
+from salesmart.functions import parse_iso_date, trim_spaces, zone_less
 
 
 def select_as(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
@@ -48,7 +48,7 @@ def null_outside_range(df: DataFrame, col: str, low, high) -> DataFrame:
 
 def stamp_load_time(df: DataFrame, as_of: dt.datetime, name: str = "dwh_create_date") -> DataFrame:
     """Append the load time as a zone-less timestamp."""
-    return df.withColumn(name, F.lit(as_of).cast("timestamp_ntz"))
+    return df.withColumn(name, zone_less(as_of))
 
 
 def current_rows(df: DataFrame, end_col: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from salesmart.functions import (category_id_of, decode, drop_prefix_unless_length,
                                  imputed_price, normalize_aliases, parse_compact_date,
                                  parse_iso_date, product_number_of, remove_char,
-                                 repaired_amount, trim_spaces)
+                                 repaired_amount, trim_spaces, zone_less)
 from salesmart.operators.windows import latest_per_key, validity_periods
 
 # Code tables of the source systems (code -> label); other codes become N/A.
@@ -30,7 +30,7 @@ EARLIEST_BIRTHDATE = dt.date(1924, 1, 1)
 
 
 def _stamp(as_of: dt.datetime):
-    return F.lit(as_of).cast("timestamp_ntz").alias("dwh_create_date")
+    return zone_less(as_of).alias("dwh_create_date")
 
 
 def silver_customers(raw: DataFrame, as_of: dt.datetime) -> DataFrame:
@@ -86,7 +86,7 @@ def silver_sales(raw: DataFrame, as_of: dt.datetime) -> DataFrame:
 def silver_demographics(raw: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Align ids with CRM numbers, null impossible birth dates, decode gender."""
     bdate = F.col("bdate")
-    latest = F.lit(as_of).cast("timestamp_ntz")
+    latest = zone_less(as_of)
     valid = (bdate >= F.lit(EARLIEST_BIRTHDATE)) & (bdate.cast("timestamp_ntz") <= latest)
     return raw.select(
         drop_prefix_unless_length("cid").alias("cid"),
