@@ -3,8 +3,8 @@ monthly revenue forecasts per category.
 
 Features are aggregated per customer with DataFrame operators and models are
 fitted with Spark ML, so training is distributed.  The forecast fits one small
-model per category series (a few dozen monthly points each) with pandas inside
-``applyInPandas``; Spark distributes the categories.
+model per category series (at most ``history`` monthly points each) with numpy
+inside ``applyInPandas``; Spark distributes the categories.
 """
 
 from __future__ import annotations
@@ -106,26 +106,24 @@ def customer_segments(rfm: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
 FORECAST_SCHEMA = "category string, month date, forecast_revenue double"
 
 
-def _forecast_series(horizon: int):
+def _design(t: np.ndarray, t0: float) -> np.ndarray:
+    month_of_year = ((t - 1) % 12).astype(int)
+    return np.column_stack([np.ones_like(t, dtype=float), (t - t0).astype(float)] +
+                           [(month_of_year == m).astype(float) for m in range(1, 12)])
+
+
+def _forecast_series(horizon: int, history: int):
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("month")
         months = pd.to_datetime(pdf["month"])
-        t = (months.dt.year * 12 + months.dt.month).to_numpy(dtype=float)
-        y = pdf["revenue"].to_numpy(dtype=float)
-        start = int(t.min())
-        full_t = np.arange(start, int(t.max()) + 1, dtype=float)
-        series = pd.Series(0.0, index=full_t)
-        series.loc[t] = y
-        t, y = series.index.to_numpy(), series.to_numpy()
-        month_of_year = ((t - 1) % 12).astype(int)
-        design = np.column_stack([np.ones_like(t), t - t[0]] +
-                                 [(month_of_year == m).astype(float) for m in range(1, 12)])
-        coef, *_ = np.linalg.lstsq(design, y, rcond=None)
-        future = np.arange(t[-1] + 1, t[-1] + 1 + horizon)
-        moy = ((future - 1) % 12).astype(int)
-        fdesign = np.column_stack([np.ones_like(future), future - t[0]] +
-                                  [(moy == m).astype(float) for m in range(1, 12)])
-        forecast = np.maximum(fdesign @ coef, 0.0)
+        t = (months.dt.year * 12 + months.dt.month).to_numpy()
+        series = pd.Series(0.0, index=np.arange(t.min(), t.max() + 1))
+        series.loc[t] = pdf["revenue"].to_numpy(dtype=float)
+        recent = series.iloc[-history:]
+        steps = recent.index.to_numpy()
+        coef, *_ = np.linalg.lstsq(_design(steps, steps[0]), np.log1p(np.maximum(recent.to_numpy(), 0)),
+                                   rcond=None)
+        future = np.arange(steps[-1] + 1, steps[-1] + 1 + horizon)
+        forecast = np.maximum(np.expm1(_design(future, steps[0]) @ coef), 0.0)
         years, mons = ((future - 1) // 12).astype(int), ((future - 1) % 12 + 1).astype(int)
         return pd.DataFrame({"category": pdf["category"].iloc[0],
                              "month": [dt.date(a, b, 1) for a, b in zip(years, mons)],
@@ -133,10 +131,11 @@ def _forecast_series(horizon: int):
     return fit
 
 
-def revenue_forecast(monthly_by_category: DataFrame, horizon: int = 6) -> DataFrame:
-    """Next ``horizon`` months of revenue per category from a linear trend plus
-    month-of-year effects, fitted to each category's monthly history."""
+def revenue_forecast(monthly_by_category: DataFrame, horizon: int = 6, history: int = 36) -> DataFrame:
+    """Next ``horizon`` months of revenue per category: a log-linear trend with
+    month-of-year effects, fitted to each category's last ``history`` months
+    (months without sales count as 0), so recent growth sets the trend."""
     series = monthly_by_category.select(F.coalesce("category", F.lit("N/A")).alias("category"),
                                         "month", F.coalesce("revenue", F.lit(0)).alias("revenue"))
     series = series.groupBy("category", "month").agg(F.sum("revenue").alias("revenue"))
-    return series.groupBy("category").applyInPandas(_forecast_series(horizon), FORECAST_SCHEMA)
+    return series.groupBy("category").applyInPandas(_forecast_series(horizon, history), FORECAST_SCHEMA)
