@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,8 +67,12 @@ class Warehouse:
 
     @cached_property
     def stored_silver(self) -> dict[str, DataFrame]:
-        """The six silver tables written under the warehouse folder and read back."""
-        return {t: self._stored(f"silver/{t}", self.silver(t)) for t in silver.SILVER_MODELS}
+        """The six silver tables written (as concurrent jobs) under the warehouse
+        folder and read back."""
+        tables = list(silver.SILVER_MODELS)
+        with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+            stored = pool.map(lambda t: self._stored(f"silver/{t}", self.silver(t)), tables)
+            return dict(zip(tables, stored))
 
     @cached_property
     def dim_customers(self) -> DataFrame:
