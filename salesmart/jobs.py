@@ -214,6 +214,12 @@ def margin_by_category_monthly(spark: SparkSession, source_dir: str) -> DataFram
     return reports.margin_by_category_monthly(lines, products, wh.silver("erp_category"))
 
 
+def order_fulfilment_sla(spark: SparkSession, source_dir: str) -> DataFrame:
+    """On-time shipping share and median lateness per month and product line."""
+    wh = _wh(spark, source_dir)
+    return reports.order_fulfilment_sla(wh.fact_sales, wh.dim_products)
+
+
 def shipping_delay_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Shipping delays per order month."""
     return reports.shipping_delay_stats(_wh(spark, source_dir).fact_sales)

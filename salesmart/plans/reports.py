@@ -443,3 +443,36 @@ SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, category, CAST(su
        CAST(sum(quantity * unit_cost) AS BIGINT) AS cost, CAST(sum(margin) AS BIGINT) AS margin
 FROM l WHERE order_date IS NOT NULL GROUP BY 1, 2
 """
+
+
+def order_fulfilment_sla(fact: DataFrame, products: DataFrame) -> DataFrame:
+    """Per order month and product line: lines with ship and due dates, the share
+    shipped by the due date, and the median days late of late lines.
+
+    Lines are first counted per (month, product, days late); the median is
+    exact and weighted by those counts, so its memory is bounded by the few
+    distinct day counts, not by the lines.
+    """
+    dated = fact.where(F.col("order_date").isNotNull() & F.col("shipping_date").isNotNull()
+                       & F.col("due_date").isNotNull())
+    late = F.datediff("shipping_date", "due_date")
+    counts = (dated.groupBy(month_start("order_date").alias("month"), "product_key", late.alias("_late"))
+                   .agg(_count().alias("_n")))
+    lines = counts.join(products.select("product_key", "product_line"), "product_key", "left")
+    is_late = F.col("_late") > 0
+    return (lines.groupBy("month", "product_line")
+                 .agg(F.sum("_n").alias("lines"),
+                      F.sum(F.when(~is_late, F.col("_n")).otherwise(0)).alias("_on_time"),
+                      F.percentile(F.when(is_late, F.col("_late")), F.lit(0.5), F.col("_n")).alias("median_days_late"))
+                 .select("month", "product_line", F.col("lines").cast("long"),
+                         safe_ratio("_on_time", "lines").alias("on_time_share"), "median_days_late"))
+
+
+OWN_SQL["order_fulfilment_sla"] = """
+SELECT CAST(date_trunc('month', f.order_date) AS DATE) AS month, p.product_line, count(*) AS lines,
+       CAST(count(*) FILTER (WHERE f.shipping_date <= f.due_date) AS DOUBLE) / count(*) AS on_time_share,
+       CAST(median(f.shipping_date - f.due_date) FILTER (WHERE f.shipping_date > f.due_date) AS DOUBLE) AS median_days_late
+FROM fact_sales f LEFT JOIN dim_products p ON f.product_key = p.product_key
+WHERE f.order_date IS NOT NULL AND f.shipping_date IS NOT NULL AND f.due_date IS NOT NULL
+GROUP BY 1, 2
+"""
