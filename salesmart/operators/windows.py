@@ -31,9 +31,10 @@ def next_value(df: DataFrame, keys: Sequence[str], order: Sequence[Column], valu
 def validity_periods(df: DataFrame, keys: Sequence[str], start: str, tiebreak: Sequence[Column],
                      end_name: str) -> DataFrame:
     """A version ends one second before the next version's start (at midnight);
-    the last version, or one followed by an undated version, stays open."""
+    the last version, or one followed by an undated version, stays open.
+    ``tiebreak`` must make the order total within a key."""
     order = [F.col(start).asc_nulls_last(), *tiebreak]
-    with_next = next_value(df, keys, order, start, "_next_start")
+    with_next = neighbour_value(df, keys, order, F.col(start), "_next_start", step=1)
     end = F.col("_next_start").cast("timestamp_ntz") - F.expr("INTERVAL 1 SECOND")
     return with_next.withColumn(end_name, end).drop("_next_start")
 
@@ -119,3 +120,41 @@ def global_ranks(df: DataFrame, specs: Sequence[tuple[str, bool, str]]) -> DataF
         out = out.withColumn(f"_k{i}", key)
         out = out.join(r, out[f"_k{i}"].eqNullSafe(r[f"_v{i}"]), "left").drop(f"_k{i}", f"_v{i}")
     return out
+
+
+def neighbour_value(df: DataFrame, keys: Sequence[str], order: Sequence[Column], value: Column,
+                    name: str, step: int = 1) -> DataFrame:
+    """Add ``name``: ``value`` of the next (``step=1``) or previous (``step=-1``)
+    row of the same key under ``order``, NULL at the end of the key's rows.
+
+    The same result as ``lead``/``lag`` over ``partitionBy(keys)``, without
+    sorting a key's rows in one task: rows are range-partitioned on the keys
+    plus ``order`` (a key with a third of all rows spans many partitions) and
+    checkpointed; neighbours are found within each partition, and the rows at
+    a partition edge take the value carried from the adjacent partition that
+    holds the same key.  ``order`` should be total.
+    """
+    if step not in (1, -1):
+        raise ValueError("step must be 1 or -1")
+    ensure_checkpoint_dir(df.sparkSession)
+    cols = df.columns
+    tagged = (df.withColumn("_value", value)
+                .orderBy(*[F.col(k).asc_nulls_first() for k in keys], *order)
+                .select(F.spark_partition_id().alias("_part"),
+                        F.monotonically_increasing_id().alias("_mid"), *cols, "_value")
+                .checkpoint(eager=True))
+    within = Window.partitionBy("_part", *keys).orderBy("_mid")
+    shift = F.lead if step == 1 else F.lag
+    local = (tagged.withColumn("_near", shift("_value").over(within))
+                   .withColumn("_edge", shift("_mid").over(within).isNull()))
+    pick = F.min_by if step == 1 else F.max_by
+    edges = tagged.groupBy("_part", *keys).agg(pick("_value", "_mid").alias("_end_value"))
+    across = Window.partitionBy(*keys).orderBy("_part")
+    carry = edges.select(F.col("_part").alias("_cpart"), *[F.col(k).alias(f"_ck_{k}") for k in keys],
+                         shift("_end_value").over(across).alias("_carry"))
+    cond = F.col("_part") == F.col("_cpart")
+    for k in keys:
+        cond = cond & F.col(k).eqNullSafe(F.col(f"_ck_{k}"))
+    joined = local.join(carry, cond, "left")
+    result = F.when(F.col("_edge"), F.col("_carry")).otherwise(F.col("_near"))
+    return joined.select(*cols, result.alias(name))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions import decode, parse_iso_date, trim_spaces
-from salesmart.operators.windows import dense_keys
+from salesmart.operators.windows import dense_keys, neighbour_value
 from salesmart.plans.silver import CRM_GENDER, MARITAL_STATUS
 from salesmart.session import ensure_checkpoint_dir
 from salesmart.sources.sinks import read_table
@@ -39,17 +39,22 @@ def dated_records(raw: DataFrame) -> DataFrame:
 
 
 def versions(records: DataFrame) -> DataFrame:
-    """Collapse consecutive equal records of each customer into versions with validity."""
-    w = Window.partitionBy("cst_id").orderBy("valid_from")
-    same = None
+    """Collapse consecutive equal records of each customer into versions with validity.
+
+    Previous and next records come from ``neighbour_value``, so a customer
+    with a very long history is spread over many tasks.
+    """
+    order = [F.col("valid_from").asc()]
+    with_prev = neighbour_value(records, ["cst_id"], order, F.struct("valid_from", *ATTRIBUTES),
+                                "_prev", step=-1)
+    same = F.col("_prev").isNotNull()
     for a in ATTRIBUTES:
-        term = F.col(a).eqNullSafe(F.lag(a).over(w))
-        same = term if same is None else same & term
-    first = F.lag("valid_from").over(w).isNull()
-    changes = records.withColumn("_same", F.coalesce(same, F.lit(False)) & ~first).where(~F.col("_same"))
-    valid_to = F.date_sub(F.lead("valid_from").over(w), 1)
-    return changes.select("cst_id", "valid_from", valid_to.alias("valid_to"),
-                          valid_to.isNull().alias("is_current"), *ATTRIBUTES)
+        same = same & F.col(a).eqNullSafe(F.col(f"_prev.{a}"))
+    changes = with_prev.where(~F.coalesce(same, F.lit(False))).drop("_prev")
+    with_next = neighbour_value(changes, ["cst_id"], order, F.col("valid_from"), "_next", step=1)
+    valid_to = F.date_sub(F.col("_next"), 1)
+    return with_next.select("cst_id", "valid_from", valid_to.alias("valid_to"),
+                            valid_to.isNull().alias("is_current"), *ATTRIBUTES)
 
 
 def _bucket(buckets: int):

@@ -116,3 +116,18 @@ def test_dense_keys_under_any_partitioning(spark):
         assert [by_i[i] for i in order] == list(range(1, len(values) + 1))
 
     check()
+
+
+def test_neighbour_value_matches_lead_and_lag_with_a_hot_key(spark):
+    from pyspark.sql import Window
+
+    from salesmart.operators.windows import neighbour_value
+    rng = random.Random(11)
+    rows = [("hot" if rng.random() < 0.4 else rng.choice(["a", "b", None]), rng.choice([None, *range(40)]), i)
+            for i in range(1500)]
+    df = spark.createDataFrame(rows, "k string, s long, i long").repartition(5)
+    order = [F.col("s").asc_nulls_last(), F.col("i").asc()]
+    for step, fn in ((1, F.lead), (-1, F.lag)):
+        got = {r.i: r.n for r in neighbour_value(df, ["k"], order, F.struct("s", "i"), "n", step).collect()}
+        w = Window.partitionBy("k").orderBy(*order)
+        assert got == {r.i: r.n for r in df.select("i", fn(F.struct("s", "i")).over(w).alias("n")).collect()}
