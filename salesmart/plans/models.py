@@ -106,13 +106,15 @@ def customer_segments(rfm: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
 FORECAST_SCHEMA = "category string, month date, forecast_revenue double"
 
 
-def _design(t: np.ndarray, t0: float) -> np.ndarray:
-    month_of_year = ((t - 1) % 12).astype(int)
-    return np.column_stack([np.ones_like(t, dtype=float), (t - t0).astype(float)] +
-                           [(month_of_year == m).astype(float) for m in range(1, 12)])
-
-
 def _forecast_series(horizon: int, history: int):
+    """The per-category fit.  It refers to nothing but numpy, pandas and
+    datetime, so it ships to Python workers by value and needs no library
+    installed there."""
+    def design(t: np.ndarray, t0: float) -> np.ndarray:
+        month_of_year = ((t - 1) % 12).astype(int)
+        return np.column_stack([np.ones_like(t, dtype=float), (t - t0).astype(float)] +
+                               [(month_of_year == m).astype(float) for m in range(1, 12)])
+
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         months = pd.to_datetime(pdf["month"])
         t = (months.dt.year * 12 + months.dt.month).to_numpy()
@@ -120,10 +122,10 @@ def _forecast_series(horizon: int, history: int):
         series.loc[t] = pdf["revenue"].to_numpy(dtype=float)
         recent = series.iloc[-history:]
         steps = recent.index.to_numpy()
-        coef, *_ = np.linalg.lstsq(_design(steps, steps[0]), np.log1p(np.maximum(recent.to_numpy(), 0)),
+        coef, *_ = np.linalg.lstsq(design(steps, steps[0]), np.log1p(np.maximum(recent.to_numpy(), 0)),
                                    rcond=None)
         future = np.arange(steps[-1] + 1, steps[-1] + 1 + horizon)
-        forecast = np.maximum(np.expm1(_design(future, steps[0]) @ coef), 0.0)
+        forecast = np.maximum(np.expm1(design(future, steps[0]) @ coef), 0.0)
         years, mons = ((future - 1) // 12).astype(int), ((future - 1) % 12 + 1).astype(int)
         return pd.DataFrame({"category": pdf["category"].iloc[0],
                              "month": [dt.date(a, b, 1) for a, b in zip(years, mons)],

@@ -38,3 +38,16 @@ def test_segments_separate_customers(spark, sf001):
     within = sum(((feats[seg.segment == s] - feats[seg.segment == s].mean(axis=0)) ** 2).sum()
                  for s in seg.segment.unique())
     assert within < 0.5 * total
+
+
+def test_forecast_function_ships_without_the_library():
+    import subprocess
+    import sys
+
+    from pyspark import cloudpickle
+
+    payload = cloudpickle.dumps(models._forecast_series(6, 36))
+    code = "import pickle, sys; pickle.loads(sys.stdin.buffer.read())"
+    done = subprocess.run([sys.executable, "-c", code], input=payload, cwd="/", capture_output=True,
+                          env={"PATH": "/usr/bin:/bin"})
+    assert done.returncode == 0, done.stderr.decode()
