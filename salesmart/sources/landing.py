@@ -16,27 +16,51 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from salesmart.session import ensure_checkpoint_dir
+
 LINE_COLUMNS = ["file_path", "line_number", "line", "landed_at"]
 NULL_MARKER = "\\N"
 
 
-def read_landing(spark: SparkSession, root: str, glob: str = "**") -> DataFrame:
+def read_landing(spark: SparkSession, root: str, glob: str = "**",
+                 whole_files: bool = False) -> DataFrame:
     """Read files under ``root`` into (file_path, line_number, line, landed_at).
 
-    Each file is read whole, so line numbers are exact; landing drops are
-    small files, so no task holds more than one drop.  ``file_path`` is
-    relative to ``root`` and ``landed_at`` is the file's modification time.
+    ``file_path`` is relative to ``root`` and ``landed_at`` is the file's
+    modification time.  By default files are read in splits, so a large file
+    is spread over many tasks: each line keeps its split and its position in
+    the split, and a line's number adds the line counts of the file's earlier
+    splits (one small row per split).  ``whole_files=True`` reads each file in
+    one task instead, which suits many small drop files.
     """
     root = root.rstrip("/")
-    files = (spark.read.format("text").option("wholetext", True).option("recursiveFileLookup", True)
-                  .option("pathGlobFilter", glob if glob != "**" else "*").load(root)
-                  .select("value", F.col("_metadata.file_path").alias("_uri"),
-                          F.col("_metadata.file_modification_time").alias("landed_at")))
-    return file_lines(files, root)
+    reader = (spark.read.format("text").option("recursiveFileLookup", True)
+                   .option("pathGlobFilter", glob if glob != "**" else "*"))
+    if whole_files:
+        files = reader.option("wholetext", True).load(root).select(
+            "value", F.col("_metadata.file_path").alias("_uri"),
+            F.col("_metadata.file_modification_time").alias("landed_at"))
+        return file_lines(files, root)
+    ensure_checkpoint_dir(spark)
+    tagged = (reader.load(root)
+                    .select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("_uri"),
+                            F.col("_metadata.file_block_start").alias("_block"),
+                            F.col("_metadata.file_modification_time").alias("landed_at"),
+                            F.monotonically_increasing_id().alias("_mid"))
+                    .checkpoint(eager=True))
+    in_split = Window.partitionBy("_uri", "_block").orderBy("_mid")
+    positioned = tagged.withColumn("_pos", F.row_number().over(in_split))
+    earlier = Window.partitionBy("_uri").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (tagged.groupBy("_uri", "_block").agg(F.count(F.lit(1)).alias("_n"))
+                     .select("_uri", "_block", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")))
+    numbered = positioned.join(offsets, ["_uri", "_block"])
+    return numbered.select(relative_path(F.col("_uri"), root).alias("file_path"),
+                           (F.col("_offset") + F.col("_pos")).cast("long").alias("line_number"),
+                           "line", F.col("landed_at").cast("timestamp_ntz").alias("landed_at"))
 
 
 def relative_path(uri: Column, root: str) -> Column:

@@ -113,3 +113,22 @@ def test_accepted_and_rejected_lines_partition_every_data_line(spark, sf001):
     csv = loads.sales_csv_lines(lines)
     data = csv.where("line_number > 1").count()
     assert loads.load_skip_errors(lines).count() + loads.validate_load(lines).count() == data
+
+
+def test_split_reading_numbers_lines_like_whole_files(spark):
+    root = tempfile.mkdtemp(prefix="salesmart-split-")
+    # Invented lines; the blank line and the long lines cross split boundaries.
+    lines = [f"row {i}," + "x" * (i % 17) for i in range(400)]
+    lines[57] = ""
+    _write(root, "landing/big.csv", "\n".join(lines) + "\n")
+    _write(root, "landing/small.csv", "a\nb\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "512")
+    try:
+        split = {(r.file_path, r.line_number): r.line for r in landing.read_landing(spark, root).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    whole = {(r.file_path, r.line_number): r.line
+             for r in landing.read_landing(spark, root, whole_files=True).collect()}
+    assert split == whole
+    assert split[("landing/big.csv", 58)] == "" and len(split) == 402
