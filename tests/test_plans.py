@@ -26,3 +26,18 @@ def test_check_not_null_pushes_filter_to_scan(spark, sf001):
     df = jobs.check_not_null(spark, sf001)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNull(sls_ord_num)]" in plan
+
+
+def test_reports_read_only_the_fact_columns_they_use(spark, sf001):
+    plan = _plan(jobs.monthly_cohorts(spark, sf001))
+    assert "ReadSchema: struct<customer_key:bigint,order_date:date,sales_amount:bigint>" in plan
+
+
+def test_silver_sales_is_one_narrow_stage(spark, sf001):
+    plan = _plan(jobs.silver_sales(spark, sf001))
+    assert "Exchange" not in plan and "Window" not in plan
+
+
+def test_newest_customer_record_limits_groups_before_the_shuffle(spark, sf001):
+    plan = jobs.silver_customers(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan and "Partial" in plan
