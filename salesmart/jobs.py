@@ -117,6 +117,11 @@ def retention_matrix_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     return cohort_reports.retention_matrix_daily(daily_cohorts(spark, source_dir))
 
 
+def retention_share_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each monthly cohort's active customers in months 0 to 12 as shares of their row total."""
+    return cohort_reports.retention_matrix_monthly(monthly_cohorts(spark, source_dir), basis="row_total")
+
+
 def cohort_cumulative_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cumulative revenue per acquired customer as each monthly cohort ages."""
     return cohort_reports.cohort_cumulative_revenue(monthly_cohorts(spark, source_dir))
@@ -147,6 +152,12 @@ def segment_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.segment_revenue(wh.fact_sales, wh.dim_customers)
 
 
+def segment_revenue_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly revenue of country and marital-status segments, ranked within the month."""
+    wh = _wh(spark, source_dir)
+    return reports.segment_revenue(wh.fact_sales, wh.dim_customers, grain="month")
+
+
 def price_volume_growth(spark: SparkSession, source_dir: str) -> DataFrame:
     """Average price and quantity per product and year with year-on-year change."""
     return reports.price_volume_growth(_wh(spark, source_dir).fact_sales)

@@ -28,8 +28,8 @@ def daily_cohorts(fact: DataFrame) -> DataFrame:
     return cohorts.cohort_measures(fact, "customer_key", "order_date", "sales_amount", "day")
 
 
-def retention_matrix_monthly(monthly: DataFrame, months: int = 12) -> DataFrame:
-    return cohorts.retention_grid(monthly, "cohort_month", "month_index", "active_user", months)
+def retention_matrix_monthly(monthly: DataFrame, months: int = 12, basis: str = "cohort_size") -> DataFrame:
+    return cohorts.retention_grid(monthly, "cohort_month", "month_index", "active_user", months, basis)
 
 
 def retention_matrix_daily(daily: DataFrame, days: int = 30) -> DataFrame:
@@ -109,8 +109,16 @@ FROM m JOIN s ON m.cohort_month = s.cohort_month
 """
 
 
-def retention_monthly_sql(months: int = 12) -> str:
+def retention_monthly_sql(months: int = 12, basis: str = "cohort_size") -> str:
+    denominator = "s.cohort_size" if basis == "cohort_size" else "t.row_total"
     cells = ",\n".join(
-        f"  max(CASE WHEN m.month_index = {i} THEN CAST(m.active_user AS DOUBLE) / s.cohort_size END) AS m{i}"
+        f"  max(CASE WHEN m.month_index = {i} THEN CAST(m.active_user AS DOUBLE) / {denominator} END) AS m{i}"
         for i in range(months + 1))
-    return RETENTION_MATRIX_MONTHLY_SQL.format(cells=cells)
+    sql = RETENTION_MATRIX_MONTHLY_SQL.format(cells=cells)
+    if basis == "row_total":
+        sql = sql.replace("s AS (SELECT", f"t AS (SELECT cohort_month, sum(active_user) AS row_total FROM m "
+                          f"WHERE month_index BETWEEN 0 AND {months} GROUP BY 1),\ns AS (SELECT")
+        sql = sql.replace("FROM s LEFT JOIN m ON s.cohort_month = m.cohort_month",
+                          "FROM s JOIN t ON s.cohort_month = t.cohort_month LEFT JOIN m ON s.cohort_month = m.cohort_month")
+        sql = sql.replace("GROUP BY s.cohort_month, s.cohort_size", "GROUP BY s.cohort_month, s.cohort_size, t.row_total")
+    return sql

@@ -476,3 +476,12 @@ FROM fact_sales f LEFT JOIN dim_products p ON f.product_key = p.product_key
 WHERE f.order_date IS NOT NULL AND f.shipping_date IS NOT NULL AND f.due_date IS NOT NULL
 GROUP BY 1, 2
 """
+
+OWN_SQL["segment_revenue_monthly"] = """
+WITH s AS (SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, country, marital_status,
+                  CAST(sum(sales_amount) AS BIGINT) AS revenue, count(DISTINCT customer_key) AS customers
+           FROM sales_star WHERE customer_key IS NOT NULL AND order_date IS NOT NULL GROUP BY 1, 2, 3)
+SELECT month, country, marital_status, revenue, customers,
+       CAST(rank() OVER (PARTITION BY month ORDER BY revenue DESC NULLS LAST) AS INTEGER) AS revenue_rank
+FROM s
+"""

@@ -34,6 +34,7 @@ def _own() -> dict[str, str]:
     own = {
         "fact_sales_point_in_time": gold.FACT_SALES_POINT_IN_TIME_SQL,
         "retention_matrix_monthly": cohort_reports.retention_monthly_sql(12),
+        "retention_share_monthly": cohort_reports.retention_monthly_sql(12, "row_total"),
         "retention_matrix_daily": cohort_reports.RETENTION_MATRIX_DAILY_SQL,
         "cohort_cumulative_revenue": cohort_reports.COHORT_CUMULATIVE_REVENUE_SQL,
     }
