@@ -99,9 +99,9 @@ def equal_windows(texts: list[np.ndarray], window: int) -> np.ndarray:
     return np.where(single, len(text) + np.arange(len(start)), low)
 
 
-def _words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def _words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     found = words.scan(texts)
-    return found.hashes(), found.per_text()
+    return found.hashes(), found.per_text(), found.starts, found.ends
 
 
 def remove_repeated_passages(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -116,15 +116,16 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW_WORDS) -
     spans = repeats.repeated_spans(documents, rule)
 
     @F.pandas_udf("kept string, n_words long, n_removed long")
-    def cut(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        for texts, found in batches:
+    def cut(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
+        for texts, starts, ends in batches:
             rows = []
-            for text, parts in zip(map(words.encode, texts), found, strict=True):
-                all_ = text.split()
-                gone = repeats.merged(parts, len(all_))
-                left = [w for w, g in zip(all_, gone.tolist(), strict=True) if not g] if gone.any() else all_
-                rows.append((b" ".join(left).decode("utf-8", "surrogatepass"), len(all_), int(gone.sum())))
+            for text, first, last in zip(map(words.encode, texts), starts, ends, strict=True):
+                left = all_ = text.split()
+                if first is not None:
+                    gone = repeats.covered(first, last, len(all_))
+                    left = [w for w, g in zip(all_, gone.tolist(), strict=True) if not g]
+                rows.append((b" ".join(left).decode("utf-8", "surrogatepass"), len(all_), len(all_) - len(left)))
             yield pd.DataFrame(rows, columns=["kept", "n_words", "n_removed"])
 
     joined = repeats.identified(documents).join(spans, ["doc", "print"], "left")
-    return joined.select("document", cut("text", "spans").alias("cut")).select("document", "cut.*")
+    return joined.select("document", cut("text", "starts", "ends").alias("cut")).select("document", "cut.*")

@@ -26,6 +26,7 @@ from salesmart.llm import words
 TEMPERATURE = 1.0
 _SPACE = "▁"
 _SLOT_BITS = 20
+_SLICE_BYTES = 1 << 21  # distinct stretches get rarer in longer slices
 
 
 @dataclass
@@ -216,7 +217,7 @@ def encode(documents: DataFrame, model_file: str, temperature: float = TEMPERATU
     def pieces(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         for texts, keys in batches:
             result, done, seeds = [], 0, keys.to_numpy()
-            for part in words.slices(map(words.encode, texts)):
+            for part in words.slices(map(words.encode, texts), _SLICE_BYTES):
                 result += sample(part, seeds[done:done + len(part)], vocabulary)
                 done += len(part)
             yield pd.Series([None if t is None else r for t, r in zip(texts, result, strict=True)], dtype=object)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import exact_dedup, mixture, passage_dedup, pieces, quality, simhash, suffix_dedup, warc
+from salesmart.llm import exact_dedup, line_dedup, mixture, passage_dedup, pieces, quality, simhash, suffix_dedup, warc
 from salesmart.session import new_scratch_dir
 
 
@@ -71,3 +71,10 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     documents = _table(spark, source_dir, "documents").select("doc_id", "text")
     return passage_dedup.remove_repeated_passages(documents).select(
         "document.doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def similar_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many lines of every document nearly repeat another line, and what is left."""
+    documents = _table(spark, source_dir, "documents").select("doc_id", "text")
+    return line_dedup.remove_similar_lines(documents).select(
+        "document.doc_id", "n_lines", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))

@@ -34,7 +34,7 @@ INDEX_BYTES = 1 << 19
 NO_ID = (1 << 63) - 1
 _TWIN = 1 << 40
 
-_PLACE = "doc long, print long, start long, length int, anchor int, low int, high int"
+_PLACE = "doc long, print long, start long, length int, anchor int, low int, high int, byte long, bytes int"
 _ROW = f"key long, content long, {_PLACE}"
 
 Classes = Callable[[list[np.ndarray], int], np.ndarray]
@@ -44,14 +44,15 @@ Classes = Callable[[list[np.ndarray], int], np.ndarray]
 class Rule:
     """Windows of ``window`` symbols; anchors of ``gram`` symbols.
 
-    ``symbols`` turns texts into one symbol array and the texts' bounds.  ``classes``
+    ``symbols`` turns texts into one symbol array, the texts' bounds in it, and the byte
+    at which each symbol starts and ends, with texts one byte apart.  ``classes``
     numbers the windows of some symbol arrays so that equal windows have equal numbers.
     With ``earlier``, only windows that also start in a document with a smaller id count.
     """
 
     window: int
     gram: int
-    symbols: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]
+    symbols: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
     classes: Classes
     earlier: bool
 
@@ -66,8 +67,9 @@ def _range_hashes(sums: np.ndarray, inverse: np.ndarray, start: np.ndarray, end:
     return words.mix((sums[end] - sums[start]) * inverse[start] + (end - start).astype(np.uint64))
 
 
-def stretches(symbols: np.ndarray, bounds: np.ndarray, rule: Rule) -> pd.DataFrame:
+def stretches(texts: list[bytes], rule: Rule) -> pd.DataFrame:
     """Anchors of all texts with the windows that each owns, as hashes and places."""
+    symbols, bounds, begins, ends = rule.symbols(texts)
     grams, width = len(symbols) - rule.gram + 1, rule.window - rule.gram + 1
     count = grams - width + 1
     if count < 1:
@@ -90,76 +92,70 @@ def stretches(symbols: np.ndarray, bounds: np.ndarray, rule: Rule) -> pd.DataFra
     start, last = cuts[:-1][inside[cuts[:-1]]], cuts[1:][inside[cuts[:-1]]] - 1
     at, end = anchor[start], last + rule.window
     text = np.searchsorted(bounds, start, side="right") - 1
+    first_byte = np.cumsum([0, *(len(t) + 1 for t in texts)])[text]
     return pd.DataFrame({
+        "byte": begins[start] - first_byte, "bytes": (ends[end - 1] - begins[start]).astype(np.int32),
         "key": _range_hashes(sums, inverse, at, at + rule.gram).view(np.int64), "content": _range_hashes(sums, inverse, start, end).view(np.int64),
         "text": text, "start": start - bounds[text], "length": (end - start).astype(np.int32), "anchor": (at - start).astype(np.int32)})
 
 
 def repeated_spans(documents: DataFrame, rule: Rule) -> DataFrame:
-    """Covered stretches per document: ``doc``, ``print`` and the sorted array ``spans`` of start and end in symbols."""
+    """Covered stretches per document: ``doc``, ``print`` and the arrays ``starts`` and ``ends``, in symbols."""
     ensure_checkpoint_dir(documents.sparkSession)
     texts = identified(documents).select("doc", "print", "text")
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            done = 0
+            done, parts = 0, []
             for part in words.slices(map(words.encode, batch["text"])):
-                found = stretches(*rule.symbols(part), rule)
+                found = stretches(part, rule)
                 if len(found):
-                    row = done + found.pop("text").to_numpy()
-                    yield found.assign(doc=batch["doc"].to_numpy()[row], print=batch["print"].to_numpy()[row],
-                                       low=np.int32(0), high=np.int32(rule.window - rule.gram + 1))
+                    parts.append(found.assign(row=done + found["text"]))
                 done += len(part)
+            if parts:
+                found = pd.concat(parts, ignore_index=True)
+                row = found["row"].to_numpy()
+                yield found.drop(columns=["text", "row"]).assign(
+                    doc=batch["doc"].to_numpy()[row], print=batch["print"].to_numpy()[row], low=np.int32(0), high=np.int32(rule.window - rule.gram + 1))
 
     spans, rows = [], texts.mapInPandas(scan, _ROW).checkpoint()
     while True:
-        place = F.struct("doc", "print", "start", "length", "anchor", "low", "high")
+        place = F.struct(*[field.split()[0] for field in _PLACE.split(", ")])
         contents = rows.groupBy("key", "content").agg(F.min(place).alias("place"), F.max(place).alias("last"))
         contents = contents.withColumn("contents", F.count(F.lit(1)).over(Window.partitionBy("key")))
         contents = contents.where("contents > 1 or place < last").checkpoint()
         copied = contents.where("place < last").select("key", "content", F.col("place.doc").alias("first"))
         copies = join_per_key(rows, copied, ["key", "content"], "print")
         copies = copies.where("doc > first" if rule.earlier else f"start < {_TWIN}")
-        spans.append(copies.select("doc", "print", F.array(F.struct("start", (F.col("start") + F.col("length")).alias("end"))).alias("spans")))
+        spans.append(copies.select("doc", "print", "start", (F.col("start") + F.col("length")).alias("end")))
         compared = contents.where("contents > 1").select("key", "contents", (F.col("place") < F.col("last")).alias("copied"), "place.*")
-        small = _with_symbols(texts, compared.where(f"contents <= {GROUP_STRETCHES}"), rule)
+        small = with_text(texts, compared.where(f"contents <= {GROUP_STRETCHES}"))
         spans.append(_compare(small, rule))
         large = compared.where(f"contents > {GROUP_STRETCHES}")
         if large.isEmpty():
             break
-        halves = _split(_with_symbols(texts, large, rule), rule)
+        halves = _split(with_text(texts, large), rule)
         rows = halves.checkpoint()
     found = spans[0]
     for more in spans[1:]:
         found = found.unionByName(more)
-    return found.groupBy("doc", "print").agg(F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"))
+    return found.groupBy("doc", "print").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
 
 
-def _with_symbols(texts: DataFrame, wanted: DataFrame, rule: Rule) -> DataFrame:
-    """``wanted`` stretches with their ``symbols``, cut from the documents."""
-    dtype = rule.symbols([b""])[0].dtype
-    fields = ["key", "contents", "copied", "start", "length", "anchor", "low", "high"]
-
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for row in batch.itertuples(index=False):
-                symbols, _ = rule.symbols([words.encode(row.text)])
-                part = pd.DataFrame([tuple(w[f] for f in fields) for w in row.wanted], columns=fields)
-                part["symbols"] = [symbols[s:s + n].astype(dtype).tobytes() for s, n in zip(part["start"], part["length"], strict=True)]
-                yield part.assign(doc=row.doc, print=row.print)
-
-    by_document = wanted.groupBy("doc", "print").agg(F.collect_list(F.struct(*fields)).alias("wanted"))
-    return texts.join(by_document, ["doc", "print"]).mapInPandas(
-        cut, f"key long, contents long, copied boolean, {_PLACE}, symbols binary")
+def with_text(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``wanted`` stretches with their ``text``, cut from the documents."""
+    part = F.substring(F.col("whole").cast("binary"), F.col("byte").cast("int") + 1, F.col("bytes"))
+    return wanted.join(texts.withColumnRenamed("text", "whole"), ["doc", "print"]).withColumn("text", part).drop("whole")
 
 
 def _compare(found: DataFrame, rule: Rule) -> DataFrame:
     """Spans of windows that another stretch has too."""
-    dtype = rule.symbols([b""])[0].dtype
+    tasks = int(found.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def spans(group: pd.DataFrame) -> pd.DataFrame:
         group = group.drop_duplicates(["key", "doc", "print", "start"])  # repeated rows are one document
-        texts = [np.frombuffer(s, dtype) for s in group["symbols"]]
+        symbols, bounds, _, _ = rule.symbols(group["text"].tolist())
+        texts = np.split(symbols, bounds[1:-1])
         counts = np.array([len(t) - rule.window + 1 for t in texts])
         owner = np.repeat(np.arange(len(texts)), counts)
         _, which = np.unique(rule.classes(texts, rule.window), return_inverse=True)
@@ -176,8 +172,7 @@ def _compare(found: DataFrame, rule: Rule) -> DataFrame:
         start = np.flatnonzero(covered & ~(np.append(False, covered[:-1]) & inner[:-1]))
         last = np.flatnonzero(covered & ~(np.append(covered[1:], False) & inner[1:]))
         row, offset = owner[start], group["start"].to_numpy()[owner[start]] - edge[owner[start]]
-        return pd.DataFrame({"doc": group["doc"].to_numpy()[row], "print": group["print"].to_numpy()[row],
-                             "spans": [[{"start": s, "end": e}] for s, e in zip((start + offset).tolist(), (last + offset + rule.window).tolist(), strict=True)]})
+        return pd.DataFrame({"doc": group["doc"].to_numpy()[row], "print": group["print"].to_numpy()[row], "start": start + offset, "end": last + offset + rule.window})
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Index whole groups together, about half a megabyte at a time; rows come sorted by key."""
@@ -185,7 +180,7 @@ def _compare(found: DataFrame, rule: Rule) -> DataFrame:
         for batch in batches:
             held = pd.concat([held, batch], ignore_index=True)
             while len(held):
-                size = np.cumsum(held["symbols"].map(len).to_numpy())
+                size = np.cumsum(held["text"].map(len).to_numpy())
                 starts = np.flatnonzero(np.diff(held["key"].to_numpy()) != 0) + 1
                 full = starts[size[starts - 1] >= INDEX_BYTES]
                 if not len(full):
@@ -195,8 +190,8 @@ def _compare(found: DataFrame, rule: Rule) -> DataFrame:
         if len(held):
             yield spans(held)
 
-    sorted_ = found.repartition("key").sortWithinPartitions("key")
-    return sorted_.mapInPandas(compare, "doc long, print long, spans array<struct<start: long, end: long>>")
+    sorted_ = found.repartition(tasks, "key").sortWithinPartitions("key")
+    return sorted_.mapInPandas(compare, "doc long, print long, start long, end long")
 
 
 def _split(found: DataFrame, rule: Rule) -> DataFrame:
@@ -205,13 +200,11 @@ def _split(found: DataFrame, rule: Rule) -> DataFrame:
     Of copied stretches only one is left here.  A twin in a place that no document has
     stands for the others.
     """
-    dtype = rule.symbols([b""])[0].dtype
-
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for r in batch.itertuples(index=False):
-                symbols = np.frombuffer(r.symbols, dtype)
+                symbols, _, begins, stops = rule.symbols([r.text])
                 sums, inverse = words.prefix_sums(symbols)
                 middle = (r.low + r.high) // 2
                 for low, high in ((r.low, middle), (middle, r.high)):
@@ -221,7 +214,8 @@ def _split(found: DataFrame, rule: Rule) -> DataFrame:
                         continue
                     ends = np.array([r.anchor - low, first]), np.array([r.anchor - high + 1, last]) + rule.window
                     key, content = _range_hashes(sums, inverse, *ends).view(np.int64)
-                    place = (r.start + first, last - first + rule.window, r.anchor - first, low, high)
+                    place = (r.start + first, last - first + rule.window, r.anchor - first, low, high,
+                             r.byte + begins[first], stops[last + rule.window - 1] - begins[first])
                     rows.append((key, content, r.doc, r.print, *place))
                     if r.copied and not rule.earlier:
                         rows.append((key, content, NO_ID, r.print, _TWIN + place[0], *place[1:]))
@@ -231,10 +225,7 @@ def _split(found: DataFrame, rule: Rule) -> DataFrame:
     return found.mapInPandas(split, _ROW)
 
 
-def merged(spans: list | None, length: int) -> np.ndarray:
+def covered(starts: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
     """True for each symbol that a span covers."""
-    steps = np.zeros(length + 1, np.int64)
-    if spans is not None and len(spans):
-        np.add.at(steps, [s["start"] for s in spans], 1)
-        np.add.at(steps, [s["end"] for s in spans], -1)
+    steps = np.bincount(starts, minlength=length + 1) - np.bincount(ends, minlength=length + 1)
     return np.cumsum(steps[:-1]) > 0

@@ -93,8 +93,10 @@ def equal_windows(texts: list[np.ndarray], window: int) -> np.ndarray:
     return np.concatenate([number[o:o + len(t) - window + 1] for o, t in zip(offset, texts, strict=True)])
 
 
-def _bytes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    return np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
+def _bytes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    bounds = np.cumsum([0, *map(len, texts)])
+    start = np.arange(bounds[-1]) + np.repeat(np.arange(len(texts)), np.diff(bounds))
+    return np.frombuffer(b"".join(texts), np.uint8), bounds, start, start + 1
 
 
 def remove_repeated_strings(documents: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
@@ -109,13 +111,16 @@ def remove_repeated_strings(documents: DataFrame, window: int = WINDOW_BYTES) ->
     spans = repeats.repeated_spans(documents, rule)
 
     @F.pandas_udf("kept binary, n_bytes long, n_removed long, n_spans long")
-    def cut(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        for texts, found in batches:
+    def cut(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
+        for texts, starts, ends in batches:
             rows = []
-            for text, parts in zip(map(words.encode, texts), found, strict=True):
-                gone = repeats.merged(parts, len(text))
+            for text, first, last in zip(map(words.encode, texts), starts, ends, strict=True):
+                if first is None:
+                    rows.append((text, len(text), 0, 0))
+                    continue
+                gone = repeats.covered(first, last, len(text))
                 rows.append((np.frombuffer(text, np.uint8)[~gone].tobytes(), len(text), int(gone.sum()), int((np.diff(gone, prepend=False) & gone).sum())))
             yield pd.DataFrame(rows, columns=["kept", "n_bytes", "n_removed", "n_spans"])
 
     joined = repeats.identified(documents).join(spans, ["doc", "print"], "left")
-    return joined.select("document", cut("text", "spans").alias("cut")).select("document", "cut.*")
+    return joined.select("document", cut("text", "starts", "ends").alias("cut")).select("document", "cut.*")

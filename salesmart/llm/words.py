@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 
 WORD = r"[^\x20\x09-\x0D]+"
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
 
