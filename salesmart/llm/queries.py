@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import exact_dedup, line_dedup, mixture, passage_dedup, pieces, quality, simhash, suffix_dedup, warc
+from salesmart.llm import exact_dedup, language_model, line_dedup, mixture, passage_dedup, pieces, quality, simhash, suffix_dedup, warc
 from salesmart.session import new_scratch_dir
 
 
@@ -78,3 +78,9 @@ def similar_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     documents = _table(spark, source_dir, "documents").select("doc_id", "text")
     return line_dedup.remove_similar_lines(documents).select(
         "document.doc_id", "n_lines", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log probability of every document under a model of six sevenths of them."""
+    documents = _table(spark, source_dir, "documents").select("doc_id", "text")
+    return language_model.score_documents(documents, "crc32(cast(cast(doc_id as string) as binary)) % 7 = 2")

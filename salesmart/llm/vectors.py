@@ -14,8 +14,8 @@ FAN_IN = 64
 def summed(vectors: DataFrame) -> np.ndarray | None:
     """Sum of the int64 vectors in the binary column ``vector``, or None without rows.
 
-    Vectors are added in levels of 64 partitions, so neither a task nor the driver
-    holds more than one running sum and the vector being read.
+    Vectors are added in levels of 64 partitions.  A task holds a running sum and one
+    batch of vectors, and the driver gets the total.  Each partition must have one vector at most.
     """
     def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = None
@@ -27,11 +27,8 @@ def summed(vectors: DataFrame) -> np.ndarray | None:
             yield pd.DataFrame({"vector": [total.tobytes()]})
 
     partitions = vectors.rdd.getNumPartitions()
-    while partitions > FAN_IN:
+    while partitions > 1:
         partitions = -(-partitions // FAN_IN)
         vectors = vectors.repartition(partitions).mapInPandas(add, "vector binary")
-    total = None
-    for row in vectors.toLocalIterator():
-        vector = np.frombuffer(row.vector, np.int64)
-        total = vector if total is None else total + vector
-    return total
+    total = vectors.first()
+    return None if total is None else np.frombuffer(total.vector, np.int64)
