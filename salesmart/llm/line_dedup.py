@@ -2,9 +2,9 @@
 
 Signatures of 40 minima form ten bands of four.  Lines that resemble each other at 0.8
 share a band with a probability of 99.5 %.  Within a band's bucket, every line is
-compared with one center instead of all others: exact Jaccard similarity decides.  Lines
-unlike the center stay and get a new one, until no bucket holds two.  Each band picks its
-own centers.  Connected components of the links are groups of similar lines, and the
+compared with a few centers instead of all others: exact Jaccard similarity decides.
+Lines like a center are done.  The others get new centers, eight times as many in each
+round, until no bucket holds two.  Each band picks its own centers.  Connected components of the links are groups of similar lines, and the
 first line of each group stays.
 """
 
@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.llm import repeats, words
@@ -25,6 +25,7 @@ from salesmart.session import ensure_checkpoint_dir
 SHINGLE_BYTES = 12
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 10, 4
+FIRST_CENTERS = 8
 
 
 def _shingles(sums: np.ndarray, inverse: np.ndarray) -> np.ndarray:
@@ -84,15 +85,21 @@ def similar_lines(found: DataFrame, texts: DataFrame) -> DataFrame:
     wanted = found.join(members.select("line").distinct(), "line", "left_semi").groupBy("line").agg(F.min(place).alias("place"))
     contents = repeats.with_text(texts, wanted.select("line", "place.*")).select("line", "text").dropDuplicates(["line"]).checkpoint()
     links = members.select(F.col("line").alias("a"), F.col("line").alias("b")).limit(0)
+    centers_each = FIRST_CENTERS
     while not members.isEmpty():
-        centers = members.groupBy("key").agg(F.min_by("line", F.xxhash64("line", "key")).alias("center"))
+        order = Window.partitionBy("key").orderBy(F.xxhash64("line", "key"), "line")
+        centers = members.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= centers_each).select("key", F.col("line").alias("center"))
         pairs = join_per_key(members, centers, ["key"], "line").where("line <> center")
-        both = pairs.select("line", "center").distinct().join(contents, "line").withColumnRenamed("text", "own")
+        both = pairs.select(F.greatest("line", "center").alias("line"), F.least("line", "center").alias("center")).distinct()
+        both = both.join(contents, "line").withColumnRenamed("text", "own")
         both = join_per_key(both, contents.withColumnRenamed("line", "center"), ["center"], "line")
-        judged = both.select("line", "center", resemble("own", "text").alias("alike")).checkpoint()
-        links = links.unionByName(judged.where("alike").select(F.col("line").alias("a"), F.col("center").alias("b")))
-        left = pairs.join(judged.where("not alike"), ["line", "center"], "left_semi").select("line", "key")
+        alike = both.where(resemble("own", "text")).select(F.col("line").alias("a"), F.col("center").alias("b")).checkpoint()
+        links = links.unionByName(alike)
+        joined = alike.unionByName(alike.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        done = pairs.join(joined, (F.col("line") == F.col("a")) & (F.col("center") == F.col("b")), "left_semi").select("key", "line")
+        left = members.join(done.unionByName(centers.withColumnRenamed("center", "line")).distinct(), ["key", "line"], "left_anti")
         members = join_per_key(left, left.groupBy("key").count().where("count > 1").select("key"), ["key"], "line").checkpoint()
+        centers_each *= FIRST_CENTERS
     return links
 
 
