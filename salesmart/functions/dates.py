@@ -48,7 +48,7 @@ def parse_iso_date(c: str | Column) -> Column:
     """Strict ``YYYY-MM-DD`` text to date; anything else, blank or impossible gives NULL."""
     c = _col(c)
     parts = [F.substring(c, start, length).cast("int") for start, length in ((1, 4), (6, 2), (9, 2))]
-    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), checked_date(*parts))
+    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), checked_date(*parts))
 
 
 def month_start(d: str | Column) -> Column:

@@ -18,18 +18,21 @@ def repaired_amount(amount: str | Column, qty: str | Column, price: str | Column
     """An amount that is NULL, not positive, or differs from quantity * |price|
     becomes quantity * |price| (NULL when either is NULL)."""
     amount, qty, price = _col(amount), _col(qty), _col(price)
-    expected = F.try_multiply(qty, F.abs(price))
+    expected = F.try_multiply(qty, F.when(price < 0, F.try_subtract(F.lit(0), price)).otherwise(price))
     bad = amount.isNull() | (amount <= 0) | (expected.isNotNull() & (amount != expected))
     return F.when(bad, expected).otherwise(amount)
 
 
 def rounded_quotient(num: Column, den: Column) -> Column:
-    """num / den rounded half away from zero, exactly in integers; NULL for a zero divisor."""
-    den_abs = F.abs(den)
-    magnitude = F.floor((F.lit(2) * F.abs(num) + den_abs) / (F.lit(2) * den_abs)).cast("long")
-    negative = (num < 0) != (den < 0)
+    """num / den rounded half away from zero, exactly in integers; NULL for a zero
+    divisor or a result beyond 64 bits."""
+    # Negative magnitudes exist for every 64-bit value, positive ones do not.
+    n, d = F.when(num > 0, -num).otherwise(num), F.when(den > 0, -den).otherwise(den)
+    rest = n % d
+    whole = F.call_function("div", n, d) + F.when(rest <= d - rest, 1).otherwise(0)
     return F.when(den.isNull() | (den == 0) | num.isNull(), F.lit(None).cast("long")) \
-        .when(negative & (magnitude != 0), -magnitude).otherwise(magnitude)
+        .when(d == -1, F.try_multiply(num, den)) \
+        .when((num < 0) != (den < 0), -whole).otherwise(whole)
 
 
 def imputed_price(price: str | Column, amount: str | Column, qty: str | Column) -> Column:

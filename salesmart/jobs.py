@@ -426,9 +426,16 @@ def strict_load_by_file(spark: SparkSession, source_dir: str, target: str | None
 # History and keys --------------------------------------------------------------
 
 def customer_history_scd2(spark: SparkSession, source_dir: str, path: str | None = None) -> DataFrame:
-    """Merge CRM customer records into a stored type 2 history and return it."""
-    path = path or new_scratch_dir(spark, "customer_history")
-    return history.merge_history(spark, path, _wh(spark, source_dir).bronze("crm_cust_info"))
+    """Merge CRM customer records into a stored type 2 history and return it.
+
+    A new history is started with the records dated before the reporting year's
+    predecessor; the whole extract is then merged into it.
+    """
+    customers = _wh(spark, source_dir).bronze("crm_cust_info")
+    if path is None:
+        path = new_scratch_dir(spark, "customer_history")
+        history.merge_history(spark, path, customers.where(F.col("cst_create_date") < f"{REPORT_DATE.year - 1}"))
+    return history.merge_history(spark, path, customers)
 
 
 # Approximate statistics and models ---------------------------------------------

@@ -40,16 +40,17 @@ def first_purchase(df: DataFrame, entity: str, date: str, grain: str = "month")
 def cohort_activity(df: DataFrame, entity: str, date: str, grain: str = "month") -> DataFrame:
     """Tag every line with its entity's cohort, its own period and the index between.
 
-    The cohort is a window minimum over the entity; NULL entities form one
-    window group, so their cohort is forced to NULL.
+    The first period is found per entity and joined to the lines, so a heavy
+    buyer's lines stay spread.  Lines without an entity have no cohort and skip the join.
     """
     cohort_name, period_name, index_name = (("cohort_month", "order_month", "month_index")
                                             if grain == "month" else
                                             ("cohort_day", "order_day", "day_index"))
-    period = _period(F.col(date), grain)
-    first = F.min(period).over(Window.partitionBy(entity))
-    tagged = df.withColumn(cohort_name, F.when(F.col(entity).isNotNull(), first)) \
-               .withColumn(period_name, period)
+    known = df.where(F.col(entity).isNotNull())
+    first = known.groupBy(entity).agg(_period(F.min(date), grain).alias(cohort_name))
+    joined = known.join(first, entity).select(*df.columns, cohort_name)
+    without = df.where(F.col(entity).isNull()).withColumn(cohort_name, F.lit(None).cast("date"))
+    tagged = joined.unionByName(without).withColumn(period_name, _period(F.col(date), grain))
     return tagged.withColumn(index_name, _index(F.col(cohort_name), F.col(period_name), grain))
 
 

@@ -2,7 +2,7 @@
 
 Both are merged into stored tables.  The history table is partitioned by a
 hash bucket of the customer id; a merge rewrites only the buckets that hold
-changed customers, leaving every other stored version untouched.  The key map
+customers with new records, leaving every other stored version untouched.  The key map
 only ever appends: existing customers keep their keys and new ones continue
 the numbering.
 """
@@ -16,9 +16,10 @@ from salesmart.functions import decode, parse_iso_date, trim_spaces
 from salesmart.operators.windows import dense_keys, neighbour_value
 from salesmart.plans.silver import CRM_GENDER, MARITAL_STATUS
 from salesmart.session import ensure_checkpoint_dir
-from salesmart.sources.sinks import read_table
+from salesmart.sources.sinks import read_existing, read_table
 
 ATTRIBUTES = ["cst_key", "first_name", "last_name", "marital_status", "gender"]
+RECORD_COLUMNS = ["cst_id", "cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr", "cst_create_date"]
 HISTORY_COLUMNS = ["cst_id", "valid_from", "valid_to", "is_current", *ATTRIBUTES]
 
 
@@ -62,29 +63,31 @@ def _bucket(buckets: int):
 
 
 def merge_history(spark: SparkSession, path: str, raw: DataFrame, buckets: int = 64) -> DataFrame:
-    """Merge new customer records into the stored history at ``path``.
+    """Merge customer records into the stored history at ``path``.
 
-    Versions of the affected buckets are re-derived from their stored
-    versions plus the new records and written back with a dynamic partition
-    overwrite; other buckets are not rewritten.
+    The dated records are stored beside the versions.  Records that are not stored yet
+    decide which buckets of customers change.  Those buckets' versions are derived anew
+    from all their records, so late records and ties give the same history as a full
+    build.  Other buckets' files stay as they are, and a repeated merge writes nothing.
     """
     ensure_checkpoint_dir(spark)
-    incoming = dated_records(raw).withColumn("bucket", _bucket(buckets))
-    try:
-        stored = read_table(spark, path)
-    except Exception:
-        stored = None
+    dated = F.col("cst_id").isNotNull() & parse_iso_date("cst_create_date").isNotNull()
+    incoming = raw.where(dated).select(*RECORD_COLUMNS).distinct().withColumn("bucket", _bucket(buckets))
+    stored = read_existing(spark, f"{path}/records")
     if stored is not None:
-        touched = incoming.select("bucket").distinct()
-        old = stored.join(touched, "bucket", "left_semi") \
-                    .select("cst_id", "valid_from", *ATTRIBUTES, "bucket")
-        fresh_keys = incoming.select("cst_id", "valid_from")
-        kept = old.join(fresh_keys, ["cst_id", "valid_from"], "left_anti")
-        incoming = kept.unionByName(incoming.select(*kept.columns))
-    merged = versions(incoming.drop("bucket")).withColumn("bucket", _bucket(buckets)).checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy("bucket").parquet(path))
-    return read_table(spark, path).select(*HISTORY_COLUMNS)
+        same = F.lit(True)
+        for column in incoming.columns:
+            same = same & F.col(f"n.{column}").eqNullSafe(F.col(f"s.{column}"))
+        incoming = incoming.alias("n").join(stored.alias("s"), same, "left_anti")
+    new = incoming.checkpoint()
+    if stored is None or not new.isEmpty():
+        records = new
+        if stored is not None:
+            records = new.unionByName(stored.join(new.select("bucket").distinct(), "bucket", "left_semi").select(*new.columns))
+        merged = versions(dated_records(records)).withColumn("bucket", _bucket(buckets))
+        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(f"{path}/versions")
+        new.write.mode("append").partitionBy("bucket").parquet(f"{path}/records")
+    return read_table(spark, f"{path}/versions").select(*HISTORY_COLUMNS)
 
 
 def create_key_map(ids: DataFrame, path: str) -> DataFrame:

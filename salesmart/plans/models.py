@@ -106,26 +106,27 @@ def customer_segments(rfm: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
 FORECAST_SCHEMA = "category string, month date, forecast_revenue double"
 
 
-def _forecast_series(horizon: int, history: int):
-    """The per-category fit.  It refers to nothing but numpy, pandas and
-    datetime, so it ships to Python workers by value and needs no library
-    installed there."""
-    def design(t: np.ndarray, t0: float) -> np.ndarray:
+def _forecast_series(horizon: int, last: int):
+    """The per-category fit up to month number ``last``.  It refers to nothing but
+    numpy, pandas and datetime, so it ships to Python workers by value and needs no
+    library installed there."""
+    def design(t: np.ndarray) -> np.ndarray:
         month_of_year = ((t - 1) % 12).astype(int)
-        return np.column_stack([np.ones_like(t, dtype=float), (t - t0).astype(float)] +
-                               [(month_of_year == m).astype(float) for m in range(1, 12)])
+        return np.column_stack([np.ones(len(t)), (t - last) / 12] + [(month_of_year == m).astype(float) for m in range(1, 12)])
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         months = pd.to_datetime(pdf["month"])
         t = (months.dt.year * 12 + months.dt.month).to_numpy()
-        series = pd.Series(0.0, index=np.arange(t.min(), t.max() + 1))
+        series = pd.Series(0.0, index=np.arange(t.min(), last + 1))
         series.loc[t] = pdf["revenue"].to_numpy(dtype=float)
-        recent = series.iloc[-history:]
-        steps = recent.index.to_numpy()
-        coef, *_ = np.linalg.lstsq(design(steps, steps[0]), np.log1p(np.maximum(recent.to_numpy(), 0)),
-                                   rcond=None)
-        future = np.arange(steps[-1] + 1, steps[-1] + 1 + horizon)
-        forecast = np.maximum(np.expm1(design(future, steps[0]) @ coef), 0.0)
+        steps, values = series.index.to_numpy(), np.log1p(np.maximum(series.to_numpy(), 0))
+        weight = 0.5 ** ((last - steps) / 24)
+        ridge = np.diag([0.0, 0.1] + [0.1] * 11)
+        x = design(steps) * weight[:, None]
+        coef = np.linalg.lstsq(np.vstack([x, ridge]), np.append(values * weight, np.zeros(13)), rcond=None)[0]
+        level = np.mean((values - design(steps) @ coef)[-2:])
+        future = np.arange(last + 1, last + 1 + horizon)
+        forecast = np.maximum(np.expm1(design(future) @ coef + level), 0.0)
         years, mons = ((future - 1) // 12).astype(int), ((future - 1) % 12 + 1).astype(int)
         return pd.DataFrame({"category": pdf["category"].iloc[0],
                              "month": [dt.date(a, b, 1) for a, b in zip(years, mons)],
@@ -133,11 +134,15 @@ def _forecast_series(horizon: int, history: int):
     return fit
 
 
-def revenue_forecast(monthly_by_category: DataFrame, horizon: int = 6, history: int = 36) -> DataFrame:
-    """Next ``horizon`` months of revenue per category: a log-linear trend with
-    month-of-year effects, fitted to each category's last ``history`` months
-    (months without sales count as 0), so recent growth sets the trend."""
+def revenue_forecast(monthly_by_category: DataFrame, horizon: int = 6) -> DataFrame:
+    """Revenue per category for the ``horizon`` months after the last month of the data.
+
+    A log-linear trend with month-of-year effects is fitted to all months, recent ones
+    weighing more, and shifted to the level of the last two.  Months without sales count
+    as 0, also for a category whose sales have stopped.
+    """
     series = monthly_by_category.select(F.coalesce("category", F.lit("N/A")).alias("category"),
-                                        "month", F.coalesce("revenue", F.lit(0)).alias("revenue"))
+                                        "month", F.coalesce("revenue", F.lit(0)).alias("revenue")).where("month is not null")
     series = series.groupBy("category", "month").agg(F.sum("revenue").alias("revenue"))
-    return series.groupBy("category").applyInPandas(_forecast_series(horizon, history), FORECAST_SCHEMA)
+    last = series.agg(F.max(F.year("month") * 12 + F.month("month"))).first()[0] or 0
+    return series.groupBy("category").applyInPandas(_forecast_series(horizon, last), FORECAST_SCHEMA)

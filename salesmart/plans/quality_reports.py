@@ -91,30 +91,23 @@ def duplicate_keys_report(customers: DataFrame, products: DataFrame) -> DataFram
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Nulls, exact distinct values, blanks and longest text of every column.
 
-    Each table is unpivoted to (column, value as text) and counted per distinct
-    value first, so repeated values collapse before the per-column totals;
-    the text form of a number or date is one-to-one with its value.
+    Counts and lengths take one aggregate per table.  Only the distinct counts shuffle
+    values, each at most once per task.  An empty table has a row per column too.
     """
     parts = []
     for table, df in tables.items():
-        text_cols = {f.name for f in df.schema.fields if f.dataType.simpleString() == "string"}
-        cells = F.inline(F.array(*[
-            F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"),
-                     F.lit(c in text_cols).alias("is_text"))
-            for c in df.columns]))
-        per_value = (df.select(cells).groupBy("column_name", "value", "is_text")
-                       .agg(F.count(F.lit(1)).alias("_n")))
-        prof = per_value.groupBy("column_name", "is_text").agg(
-            F.sum("_n").alias("row_count"),
-            F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("_n"))), F.lit(0)).alias("null_count"),
-            F.count("value").alias("distinct_count"),
-            F.sum(F.when(F.trim("value") == "", F.col("_n")).otherwise(0)).alias("_blank"),
-            F.max(F.char_length("value")).alias("_len"))
-        parts.append(prof.select(
-            F.lit(table).alias("table_name"), "column_name", F.col("row_count").cast("long"),
-            F.col("null_count").cast("long"), F.col("distinct_count").cast("long"),
-            F.when(F.col("is_text"), F.col("_blank")).cast("long").alias("blank_count"),
-            F.when(F.col("is_text"), F.col("_len")).cast("int").alias("max_length")))
+        def measures(c: str, text: bool):
+            blank = F.count(F.when(F.trim(c) == "", 1)) if text else F.lit(None)
+            longest = F.max(F.char_length(c)) if text else F.lit(None)
+            return F.struct(F.lit(c).alias("column_name"), F.count(F.lit(1)).alias("row_count"), F.count(F.when(F.col(c).isNull(), 1)).alias("null_count"),
+                            blank.cast("long").alias("blank_count"), longest.cast("int").alias("max_length"))
+
+        totals = df.agg(F.array(*[measures(c, kind == "string") for c, kind in df.dtypes]).alias("m")).select(F.inline("m"))
+        cells = F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in df.columns]))
+        distinct = df.select(cells).where("value is not null").distinct().groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_count"))
+        parts.append(totals.join(distinct, "column_name", "left").select(
+            F.lit(table).alias("table_name"), "column_name", "row_count", "null_count",
+            F.coalesce("distinct_count", F.lit(0)).cast("long").alias("distinct_count"), "blank_count", "max_length"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -116,85 +116,3 @@ SILVER_MODELS = {
     "erp_loc": silver_locations,
     "erp_category": silver_categories,
 }
-
-
-# The same models as DuckDB SQL over the bronze tables, used to test the plans.
-SILVER_CUSTOMERS_SQL = """
-SELECT cst_id, cst_key, trim(cst_firstname, ' ') AS cst_firstname,
-       trim(cst_lastname, ' ') AS cst_lastname,
-       CASE upper(trim(cst_marital_status, ' ')) WHEN 'M' THEN 'Married' WHEN 'S' THEN 'Single' ELSE 'N/A' END AS cst_marital_status,
-       CASE upper(trim(cst_gndr, ' ')) WHEN 'M' THEN 'Male' WHEN 'F' THEN 'Female' ELSE 'N/A' END AS cst_gndr,
-       created AS cst_create_date,
-       TIMESTAMP '{as_of}' AS dwh_create_date
-FROM (
-  SELECT *, row_number() OVER (PARTITION BY cst_id ORDER BY created DESC NULLS FIRST,
-         cst_key ASC NULLS LAST, cst_firstname ASC NULLS LAST, cst_lastname ASC NULLS LAST,
-         cst_marital_status ASC NULLS LAST, cst_gndr ASC NULLS LAST) AS rn
-  FROM (SELECT *, CASE WHEN regexp_full_match(cst_create_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
-                       THEN try_strptime(cst_create_date, '%Y-%m-%d')::DATE END AS created
-        FROM crm_cust_info)
-) WHERE rn = 1
-"""
-
-SILVER_PRODUCTS_SQL = """
-SELECT prd_id, replace(substr(prd_key, 1, 5), '-', '_') AS cat_id, substr(prd_key, 7) AS sls_prd_key,
-       prd_nm, coalesce(prd_cost, 0) AS prd_cost,
-       CASE upper(trim(prd_line, ' ')) WHEN 'M' THEN 'Mountain' WHEN 'R' THEN 'Road'
-            WHEN 'S' THEN 'Other Sales' WHEN 'T' THEN 'Touring' ELSE 'N/A' END AS prd_line,
-       prd_start_dt,
-       CAST(lead(prd_start_dt) OVER (PARTITION BY prd_key ORDER BY prd_start_dt ASC NULLS LAST, prd_id) AS TIMESTAMP)
-         - INTERVAL 1 SECOND AS prd_end_dt,
-       TIMESTAMP '{as_of}' AS dwh_create_date
-FROM crm_prd_info
-"""
-
-SILVER_SALES_SQL = """
-SELECT sls_ord_num, sls_prd_key, sls_cust_id,
-       {order_dt} AS sls_order_dt, {ship_dt} AS sls_ship_dt, {due_dt} AS sls_due_dt,
-       CASE WHEN sls_sales IS NULL OR sls_sales <= 0 OR sls_sales <> sls_quantity * abs(sls_price)
-            THEN sls_quantity * abs(sls_price) ELSE sls_sales END AS sls_sales,
-       sls_quantity,
-       CASE WHEN sls_price IS NULL OR sls_price <= 0
-            THEN CAST(round(sls_sales / nullif(sls_quantity, 0)) AS BIGINT) ELSE sls_price END AS sls_price,
-       TIMESTAMP '{as_of}' AS dwh_create_date
-FROM crm_sales_details
-"""
-
-_COMPACT_DATE_SQL = ("CASE WHEN {c} IS NULL OR {c} = 0 OR length(CAST({c} AS VARCHAR)) <> 8 THEN NULL "
-                     "ELSE try_strptime(CAST({c} AS VARCHAR), '%Y%m%d')::DATE END")
-
-SILVER_DEMOGRAPHICS_SQL = """
-SELECT CASE WHEN length(cid) <> 10 THEN substr(cid, 4) ELSE cid END AS cid,
-       CASE WHEN bdate >= DATE '1924-01-01' AND bdate <= TIMESTAMP '{as_of}' THEN bdate END AS bdate,
-       CASE WHEN upper(trim(gen, ' ')) IN ('F', 'FEMALE') THEN 'Female'
-            WHEN upper(trim(gen, ' ')) IN ('M', 'MALE') THEN 'Male' ELSE 'N/A' END AS gen,
-       TIMESTAMP '{as_of}' AS dwh_create_date
-FROM erp_cust_info
-"""
-
-SILVER_LOCATIONS_SQL = """
-SELECT replace(cid, '-', '') AS cid,
-       CASE WHEN cntry IS NULL OR trim(cntry, ' ') = '' THEN 'N/A'
-            WHEN upper(trim(cntry, ' ')) IN ('US', 'USA') THEN 'United States'
-            WHEN upper(trim(cntry, ' ')) = 'DE' THEN 'Germany'
-            ELSE trim(cntry, ' ') END AS cntry,
-       TIMESTAMP '{as_of}' AS dwh_create_date
-FROM erp_loc
-"""
-
-SILVER_CATEGORIES_SQL = """
-SELECT id, cat, subcat, maintenance, TIMESTAMP '{as_of}' AS dwh_create_date FROM erp_category
-"""
-
-
-def silver_sql(as_of: str = "2026-01-01 00:00:00") -> dict[str, str]:
-    """DuckDB statements of the six silver models, keyed by model name."""
-    dates = {k: _COMPACT_DATE_SQL.format(c=f"sls_{k}") for k in ("order_dt", "ship_dt", "due_dt")}
-    return {
-        "silver_customers": SILVER_CUSTOMERS_SQL.format(as_of=as_of),
-        "silver_products": SILVER_PRODUCTS_SQL.format(as_of=as_of),
-        "silver_sales": SILVER_SALES_SQL.format(as_of=as_of, **dates),
-        "silver_demographics": SILVER_DEMOGRAPHICS_SQL.format(as_of=as_of),
-        "silver_locations": SILVER_LOCATIONS_SQL.format(as_of=as_of),
-        "silver_categories": SILVER_CATEGORIES_SQL.format(as_of=as_of),
-    }

@@ -1,20 +1,21 @@
 """DuckDB statements stating what each job returns, for testing the Spark plans.
 
-The shared models (silver, gold and a few intermediate reports) become common
-table expressions in dependency order, followed by the job's own statement.
-The statements read the bronze tables as views under their own names.
+The shared models (gold and a few intermediate reports) become common table
+expressions in dependency order, followed by the job's own statement.  The
+statements read the bronze tables as views under their own names, and the stored
+silver tables as ``silver_customers``, ``silver_products``, ``silver_sales``,
+``silver_demographics``, ``silver_locations`` and ``silver_categories``.
 """
 
 from __future__ import annotations
 
-from salesmart.plans import cohort_reports, gold, silver
+import re
 
-_AS_OF = "2026-01-01 00:00:00"
+from salesmart.plans import cohort_reports, gold
 
 
 def _shared() -> list[tuple[str, str]]:
-    models = list(silver.silver_sql(_AS_OF).items())
-    models += [("dim_customers", gold.DIM_CUSTOMERS_SQL), ("dim_products", gold.DIM_PRODUCTS_SQL),
+    models = [("dim_customers", gold.DIM_CUSTOMERS_SQL), ("dim_products", gold.DIM_PRODUCTS_SQL),
                ("fact_sales", gold.FACT_SALES_SQL), ("sales_star", gold.SALES_STAR_SQL),
                ("first_purchase", cohort_reports.FIRST_PURCHASE_SQL),
                ("cohort_activity", cohort_reports.COHORT_ACTIVITY_SQL),
@@ -148,6 +149,11 @@ def with_models(body: str) -> str:
     return f"WITH {ctes}\n{body}"
 
 
+def source_statements() -> dict[str, str]:
+    """The statements that read the bronze tables only, without the shared models."""
+    return {name: sql for name, sql in _own().items() if not re.search(r"silver_|dim_|fact_|sales_star|monthly|daily", sql)}
+
+
 def statements() -> dict[str, str]:
     """Every job that has a DuckDB statement."""
     names = [n for n, _ in _shared()] + list(_own())

@@ -15,18 +15,18 @@ from pyspark.sql import SparkSession
 
 # Adaptive execution re-plans from measured shuffle sizes: partitions are
 # coalesced towards the advisory size, skewed join partitions are split, and a
-# join side is broadcast only when its measured size is under the adaptive
-# threshold (static size guesses never trigger a broadcast).
+# join side is broadcast when its stored or measured size is under 64 MB.
 _DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 

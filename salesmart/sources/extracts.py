@@ -3,7 +3,7 @@ file selection, dry runs and a manifest of six tables.
 
 CSV defaults follow the source systems: one header line, comma separators,
 no quoting convention (a double quote is an ordinary character), empty field
-for NULL, and no trimming.  Pass options to override any of them.
+or ``\\N`` for NULL, and no trimming.  Pass options to override any of them.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from salesmart.session import ensure_checkpoint_dir
 from salesmart.sources.sinks import replace_table
 
 CORRUPT = "_corrupt_record"
-CSV_DEFAULTS = {"header": "true", "sep": ",", "quote": "",
+CSV_DEFAULTS = {"header": "true", "sep": ",", "quote": "", "nullValue": "\\N",
                 "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 

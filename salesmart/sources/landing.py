@@ -38,7 +38,7 @@ def read_landing(spark: SparkSession, root: str, glob: str = "**",
     one task instead, which suits many small drop files.
     """
     root = root.rstrip("/")
-    reader = (spark.read.format("text").option("recursiveFileLookup", True)
+    reader = (spark.read.format("text").option("recursiveFileLookup", True).option("lineSep", "\n")
                    .option("pathGlobFilter", glob if glob != "**" else "*"))
     if whole_files:
         files = reader.option("wholetext", True).load(root).select(
@@ -47,7 +47,7 @@ def read_landing(spark: SparkSession, root: str, glob: str = "**",
         return file_lines(files, root)
     ensure_checkpoint_dir(spark)
     tagged = (reader.load(root)
-                    .select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("_uri"),
+                    .select(F.regexp_replace("value", r"\r\z", "").alias("line"), F.col("_metadata.file_path").alias("_uri"),
                             F.col("_metadata.file_block_start").alias("_block"),
                             F.col("_metadata.file_modification_time").alias("landed_at"),
                             F.monotonically_increasing_id().alias("_mid"))
@@ -66,6 +66,7 @@ def read_landing(spark: SparkSession, root: str, glob: str = "**",
 def relative_path(uri: Column, root: str) -> Column:
     """Path of a file below ``root``, whatever URI scheme the reader reports."""
     tail = root.split(":", 1)[-1].lstrip("/")
+    uri = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
     return F.regexp_extract(uri, "^.*?" + _escape(tail) + "/(.*)$", 1)
 
 
@@ -73,14 +74,18 @@ def _escape(text: str) -> str:
     return "".join("\\" + ch if ch in r".^$*+?()[]{}|\\" else ch for ch in text)
 
 
+def split_lines(text: Column) -> Column:
+    """A file's lines without their line ends (a line feed, with or without a carriage return)."""
+    return F.split(F.regexp_replace(text, r"\r?\n\z|\r\z", ""), r"\r?\n", -1)
+
+
 def file_lines(files: DataFrame, root: str) -> DataFrame:
     """Explode whole-file rows (value, _uri, landed_at) into numbered lines.
 
     A final line break ends the last line rather than starting an empty one.
     """
-    body = F.regexp_replace(F.col("value"), "\n$", "")
     exploded = files.select(relative_path(F.col("_uri"), root).alias("file_path"), "landed_at",
-                            F.posexplode(F.split(body, "\n", -1)).alias("_pos", "line"))
+                            F.posexplode(split_lines(F.col("value"))).alias("_pos", "line"))
     return exploded.select("file_path", (F.col("_pos") + 1).cast("long").alias("line_number"),
                            "line", F.col("landed_at").cast("timestamp_ntz").alias("landed_at"))
 
@@ -114,7 +119,7 @@ def _is_null_text(c: Column) -> Column:
 
 
 def _number_ok(c: Column) -> Column:
-    return _is_null_text(c) | (c.rlike(r"^-?[0-9]+$") & c.try_cast("long").isNotNull())
+    return _is_null_text(c) | (c.rlike(r"^-?[0-9]+\z") & c.try_cast("long").isNotNull())
 
 
 def _date_ok(c: Column) -> Column:
@@ -167,32 +172,24 @@ def rejected_csv_lines(lines: DataFrame, schema: T.StructType, header: bool = Tr
 
 
 def json_parsed(line: Column, schema: T.StructType) -> Column:
-    """Struct of ``schema`` plus ``_corrupt``, non-NULL when the line is not a JSON object."""
-    with_corrupt = T.StructType(schema.fields + [T.StructField("_corrupt", T.StringType())])
-    return F.from_json(line, with_corrupt, {"mode": "PERMISSIVE",
-                                            "columnNameOfCorruptRecord": "_corrupt"})
+    """The object's fields typed by ``schema``; a value of another type is NULL."""
+    texts = F.from_json(line, T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields]), {"allowSingleQuotes": "false"})
+    return F.struct(*[texts.getField(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def json_line_ok(line: Column, schema: T.StructType) -> Column:
-    """Whether a JSON-lines record is a complete object."""
-    parsed = json_parsed(line, schema)
-    return F.coalesce(parsed.isNotNull() & parsed.getField("_corrupt").isNull()
-                      & _braced(line), F.lit(False))
-
-
-def _braced(line: Column) -> Column:
-    text = F.trim(line)
-    return text.startswith("{") & text.endswith("}")
+    """Whether the line is one complete JSON object and nothing else."""
+    fields = T.StructType([T.StructField(name, T.StringType()) for name in [*schema.names, "_corrupt"]])
+    parsed = F.from_json(line, fields, {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_corrupt"})
+    alone = F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1
+    return F.coalesce(parsed.isNotNull() & parsed.getField("_corrupt").isNull() & alone & F.trim(line).startswith("{") & F.trim(line).endswith("}"), F.lit(False))
 
 
 def parse_json_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
     """Complete JSON objects typed by ``schema`` (missing fields are NULL), with
     source_file and line_number; other lines are skipped."""
-    parsed = lines.select("file_path", "line_number", "line",
-                          json_parsed(F.col("line"), schema).alias("_rec"))
-    ok = F.col("_rec").isNotNull() & F.col("_rec._corrupt").isNull() & _braced(F.col("line"))
-    return parsed.where(ok).select(*[F.col(f"_rec.{f.name}").alias(f.name) for f in schema.fields],
-                                   F.col("file_path").alias("source_file"), "line_number")
+    found = lines.where(json_line_ok(F.col("line"), schema)).select("file_path", "line_number", json_parsed(F.col("line"), schema).alias("_rec"))
+    return found.select("_rec.*", F.col("file_path").alias("source_file"), "line_number")
 
 
 def per_file_counts(lines: DataFrame, schema: T.StructType, header: bool = True) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -24,6 +25,16 @@ def append_table(df: DataFrame, path: str) -> str:
     return path
 
 
+def read_existing(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
+    """The stored table, or None if nothing was written there yet; other read errors are raised."""
+    try:
+        return read_table(spark, path, schema)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a stored table, optionally with a declared schema (partition columns included)."""
     reader = spark.read

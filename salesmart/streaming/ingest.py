@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,12 +30,12 @@ from salesmart.functions import imputed_price, parse_compact_date, repaired_amou
 from salesmart.schemas import CRM_SALES_DETAILS, SALES_JSON
 from salesmart.sources import landing
 from salesmart.session import ensure_checkpoint_dir
-from salesmart.sources.sinks import read_table
+from salesmart.sources.sinks import read_existing, read_table
 
 SALES_CSV_DIR = "landing/crm/sales"
 SALES_JSON_DIR = "landing/crm/sales_json"
-# How long after its last file a landing area still accepts older files.
-LATE_FILE_HORIZON = "3650d"
+# The file source skips files much older than the newest one; this age is beyond any timestamp.
+NO_AGE_LIMIT = "100000000d"
 RECORD_FIELDS = [f.name for f in CRM_SALES_DETAILS.fields]
 SALES_ROWS = T.StructType(CRM_SALES_DETAILS.fields + [
     T.StructField("source_file", T.StringType()), T.StructField("line_number", T.LongType())])
@@ -46,7 +47,7 @@ def watch_files(spark: SparkSession, root: str, subdir: str, name_glob: str,
     (value, _uri, landed_at), oldest modification time first."""
     reader = (spark.readStream.format("text").option("wholetext", True)
                    .option("recursiveFileLookup", True).option("pathGlobFilter", name_glob)
-                   .option("maxFileAge", LATE_FILE_HORIZON))
+                   .option("maxFileAge", NO_AGE_LIMIT))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(f"{root.rstrip('/')}/{_as_glob(subdir)}").select(
@@ -86,7 +87,9 @@ def _current_generation(spark: SparkSession, load_root: str) -> str | None:
     pointer = f"{load_root.rstrip('/')}/_current"
     try:
         row = spark.read.json(pointer).orderBy(F.col("switched_at").desc()).first()
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return None if row is None else row["generation"]
 
@@ -153,9 +156,9 @@ def _merge_new_records(target: str):
     """foreachBatch body: keep each record's earliest arrival, drop records
     already stored, append the rest.
 
-    The record table is partitioned by the raw order month, and equal records
-    share it, so only the months present in the batch (a short list) are read
-    back for the anti-join.
+    The record table is partitioned by the month of the order date, null for an
+    impossible date.  Equal records share it, so only the months present in the
+    batch are read back for the anti-join.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -166,13 +169,10 @@ def _merge_new_records(target: str):
                                F.col("_first.landed_at").alias("landed_at"),
                                F.col("_first.line_number").alias("line_number"))
                        .withColumn("_h", F.xxhash64(*RECORD_FIELDS))
-                       .withColumn("order_month", (F.col("sls_order_dt") / 100).cast("long"))
+                       .withColumn("order_month", F.date_format(parse_compact_date("sls_order_dt"), "yyyyMM").cast("int"))
                        .checkpoint(eager=True))
         months = [r[0] for r in firsts.select("order_month").distinct().collect()]
-        try:
-            stored = read_table(spark, target)
-        except Exception:
-            stored = None
+        stored = read_existing(spark, target)
         if stored is not None and months:
             wanted = F.col("order_month").isin([m for m in months if m is not None])
             if None in months:
@@ -215,7 +215,7 @@ def streaming_daily_revenue(spark: SparkSession, records: str, result: str,
                             checkpoint: str) -> DataFrame:
     """Running revenue and line count per order date over the ingested records."""
     schema = read_table(spark, records).schema
-    stream = spark.readStream.schema(schema).option("maxFileAge", LATE_FILE_HORIZON).parquet(records)
+    stream = spark.readStream.schema(schema).option("maxFileAge", NO_AGE_LIMIT).parquet(records)
     daily = (cleansed_records(stream).where(F.col("sls_order_dt").isNotNull())
              .groupBy(F.col("sls_order_dt").alias("order_date"))
              .agg(F.sum("sls_sales").alias("revenue"), F.count(F.lit(1)).alias("lines")))
@@ -224,8 +224,7 @@ def streaming_daily_revenue(spark: SparkSession, records: str, result: str,
 
 
 def _file_summary(files: DataFrame, root: str, fmt: str) -> DataFrame:
-    body = F.regexp_replace(F.col("value"), "\n$", "")
-    lines = F.split(body, "\n", -1)
+    lines = landing.split_lines(F.col("value"))
     if fmt == "csv":
         data = F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(0)))
         rejected = F.size(F.filter(data, lambda l: ~landing.line_accepted(l, CRM_SALES_DETAILS)))

@@ -5,19 +5,39 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+import tempfile
 
 import duckdb
 
+from salesmart import jobs
+
 SOURCE_TABLES = ("crm_cust_info", "crm_prd_info", "crm_sales_details", "erp_cust_info",
                  "erp_loc", "erp_category", "landed_lines")
 
 
-def duckdb_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
+SILVER_TABLES = {"silver_customers": "crm_cust_info", "silver_products": "crm_prd_info", "silver_sales": "crm_sales_details",
+                 "silver_demographics": "erp_cust_info", "silver_locations": "erp_loc", "silver_categories": "erp_category"}
+_stored_silver: dict[str, str] = {}
+
+
+def stored_silver(spark, folder: str) -> str:
+    """Folder of the silver tables built from ``folder``, written on first use."""
+    if folder not in _stored_silver:
+        _stored_silver[folder] = tempfile.mkdtemp(prefix="salesmart-silver-")
+        for name in SILVER_TABLES:
+            getattr(jobs, name)(spark, folder).write.mode("overwrite").parquet(f"{_stored_silver[folder]}/{name}")
+    return _stored_silver[folder]
+
+
+def duckdb_rows(sql: str, folder: str, silver: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     for t in SOURCE_TABLES:
         path = os.path.join(folder, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    for t in SILVER_TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{silver}/{t}/*.parquet')")
+    con.execute("SET TimeZone = 'UTC'")
     rel = con.execute(sql)
     cols = [d[0] for d in rel.description]
     return cols, rel.fetchall()
@@ -46,7 +66,7 @@ def normalized(rows) -> list[tuple]:
 
 
 def assert_same(spark_df, sql: str, folder: str) -> None:
-    cols, expected = duckdb_rows(sql, folder)
+    cols, expected = duckdb_rows(sql, folder, stored_silver(spark_df.sparkSession, folder))
     got = [tuple(r) for r in spark_df.collect()]
     assert spark_df.columns == cols, (spark_df.columns, cols)
     a, b = normalized(got), normalized(expected)

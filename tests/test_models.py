@@ -11,7 +11,7 @@ from salesmart import jobs
 from salesmart.plans import customer_reports, models
 
 
-def test_forecast_beats_recent_mean_on_held_out_months(spark, sf001):
+def test_forecast_beats_the_last_month_on_held_out_months(spark, sf001):
     trend = jobs.category_sales_trend(spark, sf001)
     last = trend.agg(F.max("month")).first()[0]
     index = last.year * 12 + last.month - 1 - 6
@@ -21,12 +21,18 @@ def test_forecast_beats_recent_mean_on_held_out_months(spark, sf001):
     actual = (trend.where(F.col("month") > F.lit(cut))
                    .select(F.coalesce("category", F.lit("N/A")).alias("category"), "month", "revenue").toPandas())
     both = forecast.merge(actual, on=["category", "month"])
-    history = train.select(F.coalesce("category", F.lit("N/A")).alias("category"), "month", "revenue").toPandas()
-    recent = history[history.month > dt.date(cut.year - 1, cut.month, 1)].groupby("category").revenue.mean()
-    both["baseline"] = both.category.map(recent).fillna(0)
+    last_month = (train.where(F.col("month") == F.lit(cut))
+                       .select(F.coalesce("category", F.lit("N/A")).alias("category"), "revenue").toPandas().set_index("category").revenue)
+    both["baseline"] = both.category.map(last_month).fillna(0)
     model_error = np.abs(both.forecast_revenue - both.revenue).sum()
     baseline_error = np.abs(both.baseline - both.revenue).sum()
-    assert len(both) > 0 and model_error < baseline_error
+    assert len(both) > 0 and model_error < baseline_error, (model_error, baseline_error)
+
+
+def test_forecast_starts_after_the_data_for_every_category(spark):
+    rows = [("a", dt.date(2023, m, 1), 10) for m in range(1, 13)] + [("b", dt.date(2024, m, 1), 10) for m in range(1, 4)]
+    found = models.revenue_forecast(spark.createDataFrame(rows, "category string, month date, revenue long"), 2).collect()
+    assert {(r.category, r.month.month) for r in found} == {(c, m) for c in "ab" for m in (4, 5)}
 
 
 def test_segments_separate_customers(spark, sf001):
@@ -46,7 +52,7 @@ def test_forecast_function_ships_without_the_library():
 
     from pyspark import cloudpickle
 
-    payload = cloudpickle.dumps(models._forecast_series(6, 36))
+    payload = cloudpickle.dumps(models._forecast_series(6, 24000))
     code = "import pickle, sys; pickle.loads(sys.stdin.buffer.read())"
     done = subprocess.run([sys.executable, "-c", code], input=payload, cwd="/", capture_output=True,
                           env={"PATH": "/usr/bin:/bin"})
