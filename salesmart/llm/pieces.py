@@ -26,7 +26,7 @@ from salesmart.llm import words
 TEMPERATURE = 1.0
 _SPACE = "▁"
 _SLOT_BITS = 20
-_SLICE_BYTES = 1 << 21  # distinct stretches get rarer in longer slices
+_SLICE_BYTES = 1 << 20  # distinct stretches get rarer in longer slices
 
 
 @dataclass
@@ -216,11 +216,12 @@ def encode(documents: DataFrame, model_file: str, temperature: float = TEMPERATU
     @F.pandas_udf("array<int>")
     def pieces(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         for texts, keys in batches:
-            result, done, seeds = [], 0, keys.to_numpy()
+            done, seeds = 0, keys.to_numpy()
+            # A slice at a time, as piece ids take more room than the text.
             for part in words.slices(map(words.encode, texts), _SLICE_BYTES):
-                result += sample(part, seeds[done:done + len(part)], vocabulary)
+                ids = sample(part, seeds[done:done + len(part)], vocabulary)
+                yield pd.Series([None if t is None else i for t, i in zip(texts.iloc[done:done + len(part)], ids, strict=True)], dtype=object)
                 done += len(part)
-            yield pd.Series([None if t is None else r for t, r in zip(texts, result, strict=True)], dtype=object)
 
     return documents.withColumn("pieces", pieces("text", F.xxhash64("doc_id")))
 

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from salesmart.llm import words
 from salesmart.llm.skew import join_per_key
-from salesmart.session import ensure_checkpoint_dir
+from salesmart.session import ensure_checkpoint_dir, new_scratch_dir
 
 GROUP_STRETCHES = 1000
 INDEX_BYTES = 1 << 19
@@ -118,7 +118,7 @@ def repeated_spans(documents: DataFrame, rule: Rule) -> DataFrame:
                 yield found.drop(columns=["text", "row"]).assign(
                     doc=batch["doc"].to_numpy()[row], print=batch["print"].to_numpy()[row], low=np.int32(0), high=np.int32(rule.window - rule.gram + 1))
 
-    spans, rows = [], texts.mapInPandas(scan, _ROW).checkpoint()
+    spans, rows = [], _stored(texts.mapInPandas(scan, _ROW))
     while True:
         place = F.struct(*[field.split()[0] for field in _PLACE.split(", ")])
         contents = rows.groupBy("key", "content").agg(F.min(place).alias("place"), F.max(place).alias("last"))
@@ -134,14 +134,20 @@ def repeated_spans(documents: DataFrame, rule: Rule) -> DataFrame:
         large = compared.where(f"contents > {GROUP_STRETCHES}")
         if large.isEmpty():
             break
-        halves = _split(with_text(texts, large), rule)
-        rows = halves.checkpoint()
+        rows = _stored(_split(with_text(texts, large), rule))
     found = spans[0]
     for more in spans[1:]:
         found = found.unionByName(more)
     return found.groupBy("doc", "print").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """``rows`` written to shared storage as Parquet, which takes a fraction of a checkpoint's room."""
+    path = new_scratch_dir(rows.sparkSession, "stretches")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def with_text(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     """``wanted`` stretches with their ``text``, cut from the documents."""
     part = F.substring(F.col("whole").cast("binary"), F.col("byte").cast("int") + 1, F.col("bytes"))
