@@ -145,7 +145,7 @@ def _stored(rows: DataFrame) -> DataFrame:
     """``rows`` written to shared storage as Parquet, which takes a fraction of a checkpoint's room."""
     path = new_scratch_dir(rows.sparkSession, "stretches")
     rows.write.parquet(path)
-    return rows.sparkSession.read.parquet(path)
+    return rows.sparkSession.read.schema(_ROW).parquet(path)
 
 
 def with_text(texts: DataFrame, wanted: DataFrame) -> DataFrame:
