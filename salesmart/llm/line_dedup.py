@@ -1,20 +1,26 @@
 """Remove lines that nearly repeat another line, by MinHash over character shingles.
 
 Signatures of 40 minima form ten bands of four.  Lines that resemble each other at 0.8
-share a band with a probability of 99.5 %.  Within a band's bucket, every line is
-compared with a few centers instead of all others: exact Jaccard similarity decides.
-Lines like a center are done.  The others get new centers, eight times as many in each
-round, until no bucket holds two.  Each band picks its own centers.  Connected components of the links are groups of similar lines, and the
-first line of each group stays.
+share a band with a probability of 99.5 %.  Exact Jaccard similarity decides within a
+band's bucket.  A task compares up to 64 lines at a time, and buckets that hold the same
+lines count once.  A larger bucket is dealt into blocks; of lines found similar in a block
+only one goes on to the next round, with new blocks.  Once a round removes less than half
+of a bucket, each of its blocks meets every other.  So copies cost no pairs, and only
+different lines of one bucket are all compared.  In large buckets, two lines may stay apart
+if they are similar but those that went on for them are not, in every band.  Connected
+components of the links are groups of similar lines, and the first line of each stays.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm import repeats, words
@@ -25,7 +31,8 @@ from salesmart.session import ensure_checkpoint_dir
 SHINGLE_BYTES = 12
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 10, 4
-FIRST_CENTERS = 8
+BUCKET_LINES = 64
+LINKS_PER_BATCH = 100_000
 
 
 def _shingles(sums: np.ndarray, inverse: np.ndarray) -> np.ndarray:
@@ -72,35 +79,77 @@ def jaccard(a: bytes, b: bytes) -> float:
     return len(first & second) / len(first | second)
 
 
+def links_within(texts: list[bytes]) -> list[tuple[int, int]]:
+    """Links between positions in ``texts`` that join all similar ones, without needless links."""
+    bounds = np.cumsum([0, *map(len, texts)])
+    shingles = _shingles(*words.prefix_sums(np.frombuffer(b"".join(texts), np.uint8)))
+    text = np.repeat(np.arange(len(texts)), np.diff(bounds))[:len(shingles)]
+    whole = bounds[text + 1] - np.arange(len(shingles)) >= SHINGLE_BYTES
+    _, number = np.unique(shingles[whole], return_inverse=True)
+    kinds = int(number.max()) + 1
+    text, number = np.divmod(np.unique(text[whole] * kinds + number), kinds)
+    sizes = np.bincount(text)
+    edges = np.append(0, np.cumsum(sizes))
+    group, links = np.arange(len(texts)), []
+    for k in range(len(texts) - 1):
+        own = np.zeros(kinds, bool)
+        own[number[edges[k]:edges[k + 1]]] = True
+        common = np.add.reduceat(own[number], edges[:-1], dtype=np.int64)
+        for other in np.flatnonzero(common >= SIMILARITY * (sizes + sizes[k] - common)).tolist():
+            if group[other] != group[k]:
+                links.append((k, other))
+                group[group == group[other]] = group[k]
+    return links
+
+
+def _links_in_buckets(rows: DataFrame, contents: DataFrame) -> DataFrame:
+    """Links ``a``, ``b`` within each ``bucket`` of at most about 64 rows (``bucket``, ``line``)."""
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = (row for batch in batches for row in zip(batch["bucket"], batch["line"], batch["text"], strict=True))
+        found = []
+        for name, bucket in groupby(rows, key=itemgetter(0)):
+            _, line, texts = zip(*bucket, strict=True)
+            found += [(name, line[a], line[b]) for a, b in links_within(texts)]
+            if len(found) >= LINKS_PER_BATCH:
+                yield pd.DataFrame(found, columns=["bucket", "a", "b"])
+                found = []
+        yield pd.DataFrame(found, columns=["bucket", "a", "b"], dtype=np.int64)
+
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    filled = rows.join(contents, "line").repartition(tasks, "bucket").sortWithinPartitions("bucket")
+    return filled.mapInPandas(compare, "bucket long, a long, b long")
+
+
+def _block_pairs(members: DataFrame) -> DataFrame:
+    """Rows (``bucket``, ``line``) that bring together every two lines of each key, 64 at a time."""
+    blocks = F.ceil(F.col("count") / (BUCKET_LINES // 2)).cast("int")
+    placed = members.select("key", "line", blocks.alias("blocks"), F.pmod(F.xxhash64("line"), blocks).alias("block"))
+    other = placed.select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    return other.select(F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other")).alias("bucket"), "line")
+
+
 def similar_lines(found: DataFrame, texts: DataFrame) -> DataFrame:
     """Links ``a``, ``b`` between hashes of distinct lines that resemble each other."""
-    @F.pandas_udf("boolean")
-    def resemble(first: pd.Series, second: pd.Series) -> pd.Series:
-        return pd.Series([jaccard(a, b) >= SIMILARITY for a, b in zip(first, second, strict=True)], dtype=bool)
-
-    banded = found.select("line", F.explode("bands").alias("key")).distinct()
-    shared = banded.groupBy("key").count().where("count > 1").select("key")
-    members = join_per_key(banded, shared, ["key"], "line").checkpoint()
+    banded = found.where(F.col("bytes") >= SHINGLE_BYTES).select("line", F.explode("bands").alias("key")).distinct()
+    members = join_per_key(banded, banded.groupBy("key").count().where("count > 1"), ["key"], "line").checkpoint()
     place = F.struct("doc", "print", "byte", "bytes")
     wanted = found.join(members.select("line").distinct(), "line", "left_semi").groupBy("line").agg(F.min(place).alias("place"))
     contents = repeats.with_text(texts, wanted.select("line", "place.*")).select("line", "text").dropDuplicates(["line"]).checkpoint()
-    links = members.select(F.col("line").alias("a"), F.col("line").alias("b")).limit(0)
-    centers_each = FIRST_CENTERS
+
+    small = members.where(F.col("count") <= BUCKET_LINES).groupBy("key").agg(F.sort_array(F.collect_list("line")).alias("lines"))
+    small = small.select("lines").distinct().select(F.xxhash64("lines").alias("bucket"), F.explode("lines").alias("line"))
+    links = [_links_in_buckets(small, contents)]
+    members = members.where(F.col("count") > BUCKET_LINES)
     while not members.isEmpty():
-        order = Window.partitionBy("key").orderBy(F.xxhash64("line", "key"), "line")
-        centers = members.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= centers_each).select("key", F.col("line").alias("center"))
-        pairs = join_per_key(members, centers, ["key"], "line").where("line <> center")
-        both = pairs.select(F.greatest("line", "center").alias("line"), F.least("line", "center").alias("center")).distinct()
-        both = both.join(contents, "line").withColumnRenamed("text", "own")
-        both = join_per_key(both, contents.withColumnRenamed("line", "center"), ["center"], "line")
-        alike = both.where(resemble("own", "text")).select(F.col("line").alias("a"), F.col("center").alias("b")).checkpoint()
-        links = links.unionByName(alike)
-        joined = alike.unionByName(alike.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        done = pairs.join(joined, (F.col("line") == F.col("a")) & (F.col("center") == F.col("b")), "left_semi").select("key", "line")
-        left = members.join(done.unionByName(centers.withColumnRenamed("center", "line")).distinct(), ["key", "line"], "left_anti")
-        members = join_per_key(left, left.groupBy("key").count().where("count > 1").select("key"), ["key"], "line").checkpoint()
-        centers_each *= FIRST_CENTERS
-    return links
+        block = F.pmod(F.xxhash64("line", F.lit(len(links))), F.ceil(F.col("count") / BUCKET_LINES))
+        dealt = members.withColumn("bucket", F.xxhash64("key", block))
+        near = _links_in_buckets(dealt.select("bucket", "line"), contents).checkpoint()
+        left = dealt.join(near.select("bucket", F.col("b").alias("line")).distinct(), ["bucket", "line"], "left_anti").select("key", "line", F.col("count").alias("before"))
+        left = join_per_key(left, left.groupBy("key").count().where("count > 1"), ["key"], "line").checkpoint()
+        last = (F.col("count") <= BUCKET_LINES) | (2 * F.col("count") > F.col("before"))
+        links += [near, _links_in_buckets(_block_pairs(left.where(last)), contents)]
+        members = left.where(~last).drop("before")
+    return reduce(DataFrame.unionByName, links).select("a", "b")
 
 
 def remove_similar_lines(documents: DataFrame) -> DataFrame:
@@ -130,9 +179,9 @@ def remove_similar_lines(documents: DataFrame) -> DataFrame:
     groups = components(similar_lines(found, texts))
     place = F.struct("doc", "print", "number")
     firsts = found.groupBy("line").agg(F.min(place).alias("first"), F.max(place).alias("last")).join(groups.withColumnRenamed("node", "line"), "line", "left")
-    firsts = firsts.where("component is not null or first < last").withColumn("component", F.coalesce("component", "line"))
+    firsts = firsts.where("component is not null or first < last").withColumn("component", F.coalesce("component", "line")).checkpoint()
     kept = firsts.groupBy("component").agg(F.min("first").alias("stays"))
-    removable = join_per_key(firsts.select("line", "component"), kept, ["component"], "line").select("line", "stays")
+    removable = join_per_key(firsts.select("line", "component"), kept, ["component"], "line").select("line", "stays").checkpoint()
     gone = join_per_key(found.select("doc", "print", "number", "line"), removable, ["line"], "print").where(place != F.col("stays"))
     by_document = gone.groupBy("doc", "print").agg(F.collect_set("number").alias("numbers"))
 
