@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from salesmart.llm import repeats, words
 from salesmart.llm.components import components
 from salesmart.llm.skew import join_per_key
-from salesmart.session import ensure_checkpoint_dir
+from salesmart.session import ensure_checkpoint_dir, new_scratch_dir
 
 SHINGLE_BYTES = 12
 SIMILARITY = 0.8
@@ -128,13 +128,22 @@ def _block_pairs(members: DataFrame) -> DataFrame:
     return other.select(F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other")).alias("bucket"), "line")
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """``rows`` written to shared storage, which tells Spark their size: joins with few rows then need no shuffle."""
+    path = new_scratch_dir(rows.sparkSession, "lines")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def similar_lines(found: DataFrame, texts: DataFrame) -> DataFrame:
     """Links ``a``, ``b`` between hashes of distinct lines that resemble each other."""
-    banded = found.where(F.col("bytes") >= SHINGLE_BYTES).select("line", F.explode("bands").alias("key")).distinct()
-    members = join_per_key(banded, banded.groupBy("key").count().where("count > 1"), ["key"], "line").checkpoint()
+    banded = found.where(F.col("bytes") >= SHINGLE_BYTES).select("line", F.explode("bands").alias("key"))
+    shared = _stored(banded.groupBy("key").agg(F.min("line").alias("least"), F.max("line").alias("most")).where("least < most").select("key"))
+    banded = banded.join(shared, "key", "left_semi").distinct().checkpoint()
+    members = join_per_key(banded, banded.groupBy("key").count(), ["key"], "line").checkpoint()
     place = F.struct("doc", "print", "byte", "bytes")
-    wanted = found.join(members.select("line").distinct(), "line", "left_semi").groupBy("line").agg(F.min(place).alias("place"))
-    contents = repeats.with_text(texts, wanted.select("line", "place.*")).select("line", "text").dropDuplicates(["line"]).checkpoint()
+    wanted = found.join(_stored(members.select("line").distinct()), "line", "left_semi").groupBy("line").agg(F.min(place).alias("place"))
+    contents = repeats.with_text(texts, _stored(wanted.select("line", "place.*"))).select("line", "text").dropDuplicates(["line"]).checkpoint()
 
     small = members.where(F.col("count") <= BUCKET_LINES).groupBy("key").agg(F.sort_array(F.collect_list("line")).alias("lines"))
     small = small.select("lines").distinct().select(F.xxhash64("lines").alias("bucket"), F.explode("lines").alias("line"))
@@ -175,7 +184,7 @@ def remove_similar_lines(documents: DataFrame) -> DataFrame:
                 row = found["row"].to_numpy()
                 yield found.drop(columns=["text", "row"]).assign(doc=batch["doc"].to_numpy()[row], print=batch["print"].to_numpy()[row])
 
-    found = texts.mapInPandas(scan, "doc long, print long, number int, byte long, bytes int, line long, bands array<long>").checkpoint()
+    found = _stored(texts.mapInPandas(scan, "doc long, print long, number int, byte long, bytes int, line long, bands array<long>"))
     groups = components(similar_lines(found, texts))
     place = F.struct("doc", "print", "number")
     firsts = found.groupBy("line").agg(F.min(place).alias("first"), F.max(place).alias("last")).join(groups.withColumnRenamed("node", "line"), "line", "left")
@@ -183,7 +192,7 @@ def remove_similar_lines(documents: DataFrame) -> DataFrame:
     kept = firsts.groupBy("component").agg(F.min("first").alias("stays"))
     removable = join_per_key(firsts.select("line", "component"), kept, ["component"], "line").select("line", "stays").checkpoint()
     gone = join_per_key(found.select("doc", "print", "number", "line"), removable, ["line"], "print").where(place != F.col("stays"))
-    by_document = gone.groupBy("doc", "print").agg(F.collect_set("number").alias("numbers"))
+    by_document = _stored(gone.groupBy("doc", "print").agg(F.collect_set("number").alias("numbers")))
 
     @F.pandas_udf("kept string, n_lines long, n_removed long")
     def cut(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
