@@ -109,3 +109,32 @@ def test_empty_table(spark):
     assert suffix_dedup.remove_repeated_strings(empty).count() == 0
     assert passage_dedup.remove_repeated_passages(empty).count() == 0
     assert line_dedup.remove_similar_lines(empty).count() == 0
+
+
+def test_large_bucket_of_similar_lines(spark):
+    """Copies of one line with small changes, more than a task compares at once, are one group."""
+    base = "the quick brown fox jumps over the lazy dog while seven wizards mix a potion of old red wine and honey in the tower. " * 3
+    rows = [(i, f"{base} {i}") for i in range(300)] + [(1000, "a line that resembles none of the others"), (1001, None)]
+    found = line_dedup.remove_similar_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    removed = {r.doc_id: r.n_removed for r in found.select("document.doc_id", "n_removed").collect()}
+    assert removed == {i: int(0 < i < 1000) for i, _ in rows}
+
+
+def test_lines_of_a_bucket_are_joined_as_by_brute_force():
+    random = np.random.default_rng(3)
+    for _ in range(30):
+        base = random.integers(97, 103, random.integers(12, 200), dtype=np.uint8)
+        texts = []
+        for _ in range(8):
+            text = base.copy()
+            text[random.integers(0, len(text), random.integers(0, 4))] = 122
+            texts.append(text.tobytes())
+        wanted = [(a, b) for a in range(8) for b in range(a) if line_dedup.jaccard(texts[a], texts[b]) >= line_dedup.SIMILARITY]
+        assert _groups(wanted, 8) == _groups(line_dedup.links_within(texts), 8)
+
+
+def _groups(links, count):
+    group = list(range(count))
+    for a, b in links:
+        group = [group[a] if g == group[b] else g for g in group]
+    return [group.index(g) for g in group]
