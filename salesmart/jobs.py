@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from salesmart.operators import quality
 from salesmart.plans import (approx_reports, cohort_reports, customer_reports, gold, history, loads,
-                             models, quality_reports, refresh, reports)
+                             models, quality_reports, refresh, reports, segment_reports)
 from salesmart.plans.warehouse import REPORT_DATE, read_bronze, warehouse
 from salesmart.schemas import BRONZE_SCHEMAS
 from salesmart.session import new_scratch_dir
@@ -258,6 +258,18 @@ def revenue_by_age_band(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.revenue_by_age_band(wh.fact_sales, wh.dim_customers)
 
 
+def category_mix_by_segment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Category shares of each country and marital-status segment's yearly revenue."""
+    wh = _wh(spark, source_dir)
+    return segment_reports.category_mix_by_segment(wh.fact_sales, wh.dim_customers, wh.dim_products)
+
+
+def price_growth_by_group(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly price and volume growth of product lines and models."""
+    wh = _wh(spark, source_dir)
+    return segment_reports.price_growth_by_group(wh.fact_sales, wh.dim_products)
+
+
 # Customer reports --------------------------------------------------------------
 
 def customer_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -291,6 +303,11 @@ def new_vs_returning_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     return customer_reports.new_vs_returning_revenue(_wh(spark, source_dir).fact_sales)
 
 
+def customer_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per customer in fixed windows after the first purchase, per monthly cohort."""
+    return segment_reports.customer_lifetime_value(_wh(spark, source_dir).fact_sales)
+
+
 # Data quality ------------------------------------------------------------------
 
 def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
