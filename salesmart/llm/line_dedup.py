@@ -73,12 +73,6 @@ def lines(texts: list[bytes]) -> pd.DataFrame:
                          "line": line.view(np.int64), "bands": list(bands.view(np.int64))})
 
 
-def jaccard(a: bytes, b: bytes) -> float:
-    """Similarity of the sets of byte shingles."""
-    first, second = ({t[i:i + SHINGLE_BYTES] for i in range(max(1, len(t) - SHINGLE_BYTES + 1))} for t in (a, b))
-    return len(first & second) / len(first | second)
-
-
 def links_within(texts: list[bytes]) -> list[tuple[int, int]]:
     """Links between positions in ``texts`` that join all similar ones, without needless links."""
     bounds = np.cumsum([0, *map(len, texts)])

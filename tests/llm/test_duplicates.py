@@ -129,10 +129,16 @@ def test_lines_of_a_bucket_are_joined_as_by_brute_force():
             text = base.copy()
             text[random.integers(0, len(text), random.integers(0, 4))] = 122
             texts.append(text.tobytes())
-        wanted = [(a, b) for a in range(8) for b in range(a) if line_dedup.jaccard(texts[a], texts[b]) >= line_dedup.SIMILARITY]
+        wanted = [(a, b) for a in range(8) for b in range(a) if _jaccard(texts[a], texts[b]) >= line_dedup.SIMILARITY]
         assert _groups(wanted, 8) == _groups(line_dedup.links_within(texts), 8)
 
 
+def _jaccard(a, b):
+    size = line_dedup.SHINGLE_BYTES
+    first, second = ({t[i:i + size] for i in range(len(t) - size + 1)} for t in (a, b))
+    return len(first & second) / len(first | second)
+
+
 def _groups(links, count):
     group = list(range(count))
     for a, b in links:
