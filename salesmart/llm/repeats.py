@@ -8,7 +8,8 @@ stretches of text with equal anchors need comparing.
 2. Stretches with equal hashes are copies, and stretches with an anchor of their own are
    unique.  Neither needs its text.
 3. The rest, one of each content, is cut from the documents and brought together by
-   anchor.  An index over these texts tells which windows are equal.
+   anchor.  An index over these texts tells which windows are equal.  What it finds holds
+   for each place with that content.
 4. If over 1,000 different stretches share an anchor, their windows are split by where
    the anchor lies in them.  Windows of one half share a longer run of symbols, which
    is then the key.  Halving goes on until all groups are small or hold one window each,
@@ -35,6 +36,7 @@ NO_ID = (1 << 63) - 1
 _TWIN = 1 << 40
 
 _PLACE = "doc long, print long, start long, length int, anchor int, low int, high int, byte long, bytes int"
+_PLACES = [field.split()[0] for field in _PLACE.split(", ")]
 _ROW = f"key long, content long, {_PLACE}"
 
 Classes = Callable[[list[np.ndarray], int], np.ndarray]
@@ -120,20 +122,35 @@ def repeated_spans(documents: DataFrame, rule: Rule) -> DataFrame:
 
     spans, rows = [], _stored(texts.mapInPandas(scan, _ROW))
     while True:
-        place = F.struct(*[field.split()[0] for field in _PLACE.split(", ")])
-        contents = rows.groupBy("key", "content").agg(F.min(place).alias("place"), F.max(place).alias("last"))
+        place = F.struct(*_PLACES)
+        # The last place within the first document: later places there, or in others without an id, are not whole repeats.
+        within = F.struct(F.bitwise_not("doc"), "print", "start")
+        contents = rows.groupBy("key", "content").agg(F.min(place).alias("place"), F.max(place).alias("last"), F.max(within).alias("within"))
+        again = F.struct("place.print", "place.start") < F.struct("within.print", "within.start")
+        contents = contents.withColumn("again", again & F.lit(rule.earlier)).drop("within")
         contents = contents.withColumn("contents", F.count(F.lit(1)).over(Window.partitionBy("key")))
         contents = contents.where("contents > 1 or place < last").checkpoint()
         copied = contents.where("place < last").select("key", "content", F.col("place.doc").alias("first"))
         copies = join_per_key(rows, copied, ["key", "content"], "print")
         copies = copies.where("doc > first" if rule.earlier else f"start < {_TWIN}")
         spans.append(copies.select("doc", "print", "start", (F.col("start") + F.col("length")).alias("end")))
-        compared = contents.where("contents > 1").select("key", "contents", (F.col("place") < F.col("last")).alias("copied"), "place.*")
+        compared = contents.where("contents > 1").select("key", "content", "contents", "again", (F.col("place") < F.col("last")).alias("copied"), "place.*")
         small = with_text(texts, compared.where(f"contents <= {GROUP_STRETCHES}"))
-        spans.append(_compare(small, rule))
+        near = _compare(small, rule)
+        if rule.earlier:
+            near = near.checkpoint()
+            offsets = near.where("again").groupBy("key", "content", F.col("doc").alias("first")).agg(F.collect_set(F.struct("from", "to")).alias("offsets"))
+            others = join_per_key(rows, offsets, ["key", "content"], "print").where("doc = first").select("doc", "print", "start", F.explode("offsets").alias("o"))
+            spans.append(others.select("doc", "print", (F.col("start") + F.col("o.from")).alias("start"), (F.col("start") + F.col("o.to")).alias("end")))
+            near = near.where("not again")
+        spans.append(near.select("doc", "print", (F.col("start") + F.col("from")).alias("start"), (F.col("start") + F.col("to")).alias("end")))
         large = compared.where(f"contents > {GROUP_STRETCHES}")
         if large.isEmpty():
             break
+        if rule.earlier:
+            firsts = large.where("again").select("key", "content", "copied", F.col("doc").alias("first"))
+            others = join_per_key(rows, firsts, ["key", "content"], "print").where("doc = first").select("copied", *_PLACES).distinct()
+            large = large.where("not again").select("copied", *_PLACES).unionByName(others)
         rows = _stored(_split(with_text(texts, large), rule))
     found = spans[0]
     for more in spans[1:]:
@@ -155,7 +172,7 @@ def with_text(texts: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def _compare(found: DataFrame, rule: Rule) -> DataFrame:
-    """Spans of windows that another stretch has too."""
+    """Spans of windows that another stretch has too, ``from`` and ``to`` as symbols from the stretch's start."""
     tasks = int(found.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def spans(group: pd.DataFrame) -> pd.DataFrame:
@@ -177,8 +194,8 @@ def _compare(found: DataFrame, rule: Rule) -> DataFrame:
         inner[edge] = False
         start = np.flatnonzero(covered & ~(np.append(False, covered[:-1]) & inner[:-1]))
         last = np.flatnonzero(covered & ~(np.append(covered[1:], False) & inner[1:]))
-        row, offset = owner[start], group["start"].to_numpy()[owner[start]] - edge[owner[start]]
-        return pd.DataFrame({"doc": group["doc"].to_numpy()[row], "print": group["print"].to_numpy()[row], "start": start + offset, "end": last + offset + rule.window})
+        row = owner[start]
+        return group[["key", "content", "again", "doc", "print", "start"]].iloc[row].assign(**{"from": start - edge[row], "to": last - edge[row] + rule.window})
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Index whole groups together, about half a megabyte at a time; rows come sorted by key."""
@@ -197,7 +214,7 @@ def _compare(found: DataFrame, rule: Rule) -> DataFrame:
             yield spans(held)
 
     sorted_ = found.repartition(tasks, "key").sortWithinPartitions("key")
-    return sorted_.mapInPandas(compare, "doc long, print long, start long, end long")
+    return sorted_.mapInPandas(compare, "key long, content long, again boolean, doc long, print long, start long, from long, to long")
 
 
 def _split(found: DataFrame, rule: Rule) -> DataFrame:

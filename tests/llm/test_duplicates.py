@@ -41,7 +41,10 @@ def test_repeated_strings(spark, rows, monkeypatch):
         assert {r[0]: (r[1], r[2], r[3], bytes(r[4])) for r in found.select("document.doc_id", "n_bytes", "n_removed", "n_spans", "kept").collect()} == expected
 
 
-def test_repeated_passages(spark, rows):
+def test_repeated_passages(spark, rows, monkeypatch):
+    passage = " ".join(f"p{i}" for i in range(9))
+    twice = " ".join(f"l{i}" for i in range(9)) + f" {passage} " + " ".join(f"r{i}" for i in range(9))
+    rows = [*rows, (100, passage, "clash", 1), (101, f"{twice} between {twice}", "clash", 1)]
     texts, first, expected = {r[0]: (r[1] or "").split() for r in rows}, {}, {}
     for doc, text in texts.items():
         for i in range(len(text) - 5):
@@ -49,8 +52,18 @@ def test_repeated_passages(spark, rows):
     for doc, text in texts.items():
         gone = [any(first[tuple(text[i:i + 6])] < doc for i in range(max(0, k - 5), min(k, len(text) - 6) + 1)) for k in range(len(text))]
         expected[doc] = (len(text), sum(gone), " ".join(w for w, g in zip(text, gone, strict=True) if not g))
-    found = passage_dedup.remove_repeated_passages(spark.createDataFrame(rows, SCHEMA), 6)
-    assert {r[0]: tuple(r[1:]) for r in found.select("document.doc_id", "n_words", "n_removed", "kept").collect()} == expected
+    for limit in (1000, 1):
+        monkeypatch.setattr(repeats, "GROUP_STRETCHES", limit)
+        found = passage_dedup.remove_repeated_passages(spark.createDataFrame(rows, SCHEMA), 6)
+        assert {r[0]: tuple(r[1:]) for r in found.select("document.doc_id", "n_words", "n_removed", "kept").collect()} == expected
+
+
+def test_repeated_passages_of_documents_without_an_id(spark):
+    passage = " ".join(f"p{i}" for i in range(9))
+    around = " ".join(f"l{i}" for i in range(9)), " ".join(f"r{i}" for i in range(9))
+    rows = [(1, passage), *((None, f"{around[0]} {passage} {around[1]} {end}") for end in ("one", "two", "three"))]
+    found = passage_dedup.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"), 6)
+    assert sorted(r.n_removed for r in found.select("n_removed").collect()) == [0, 9, 9, 9]
 
 
 @pytest.mark.parametrize("fingerprint", [F.xxhash64, lambda chunk: F.char_length(chunk).cast("long")])
