@@ -5,10 +5,11 @@ share a band with a probability of 99.5 %.  Exact Jaccard similarity decides wit
 band's bucket.  A task compares up to 64 lines at a time, and buckets that hold the same
 lines count once.  A larger bucket is dealt into blocks; of lines found similar in a block
 only one goes on to the next round, with new blocks.  Once a round removes less than half
-of a bucket, each of its blocks meets every other.  So copies cost no pairs, and only
-different lines of one bucket are all compared.  In large buckets, two lines may stay apart
-if they are similar but those that went on for them are not, in every band.  Connected
-components of the links are groups of similar lines, and the first line of each stays.
+of a bucket, each of its blocks meets every other.  Then all lines of a large bucket come
+back, and those that no links join yet are compared.  So every two similar lines of a
+bucket end in one group, and the many lines of a group cost no pairs among themselves.
+Connected components of the links are groups of similar lines, and the first line of each
+stays.
 """
 
 from __future__ import annotations
@@ -122,6 +123,24 @@ def _block_pairs(members: DataFrame) -> DataFrame:
     return other.select(F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other")).alias("bucket"), "line")
 
 
+def _group_pairs(members: DataFrame) -> DataFrame:
+    """Rows (``bucket``, ``line``) that bring together every two lines of a key with different components.
+
+    A component that fills half a bucket has blocks of its own, which do not meet each
+    other.  The lines of smaller ones share blocks, under the number 0.
+    """
+    half = BUCKET_LINES // 2
+    sizes = members.groupBy("key", "component").agg(F.when(F.count(F.lit(1)) > half, F.col("component")).otherwise(F.lit(0)).alias("own"))
+    placed = join_per_key(members, sizes, ["key", "component"], "line").select("key", "line", "own")
+    pools = placed.groupBy("key", "own").agg(F.ceil(F.count(F.lit(1)) / half).cast("int").alias("blocks"))
+    pools = pools.groupBy("key").agg(F.collect_list(F.struct("own", "blocks")).alias("pools")).where("size(pools) > 1 or pools[0].own = 0")
+    met = join_per_key(placed, pools, ["key"], "line").withColumn("blocks", F.expr("filter(pools, p -> p.own = own)[0].blocks"))
+    met = met.select("key", "line", "own", F.xxhash64("own", F.pmod(F.xxhash64("line"), "blocks").cast("int")).alias("block"), F.explode("pools").alias("pool"))
+    met = met.where("own = 0 or own != pool.own").select("key", "line", "block", "pool.own", F.explode(F.sequence(F.lit(0), F.col("pool.blocks") - 1)).alias("number"))
+    other = F.xxhash64("own", "number")
+    return met.select(F.xxhash64("key", F.least("block", other), F.greatest("block", other)).alias("bucket"), "line")
+
+
 def _stored(rows: DataFrame) -> DataFrame:
     """``rows`` written to shared storage, which tells Spark their size: joins with few rows then need no shuffle."""
     path = new_scratch_dir(rows.sparkSession, "lines")
@@ -130,7 +149,7 @@ def _stored(rows: DataFrame) -> DataFrame:
 
 
 def similar_lines(found: DataFrame, texts: DataFrame) -> DataFrame:
-    """Links ``a``, ``b`` between hashes of distinct lines that resemble each other."""
+    """Groups of distinct lines that resemble each other, as ``node``, the line's hash, and ``component``."""
     banded = found.where(F.col("bytes") >= SHINGLE_BYTES).select("line", F.explode("bands").alias("key"))
     shared = _stored(banded.groupBy("key").agg(F.min("line").alias("least"), F.max("line").alias("most")).where("least < most").select("key"))
     banded = banded.join(shared, "key", "left_semi").distinct().checkpoint()
@@ -142,7 +161,7 @@ def similar_lines(found: DataFrame, texts: DataFrame) -> DataFrame:
     small = members.where(F.col("count") <= BUCKET_LINES).groupBy("key").agg(F.sort_array(F.collect_list("line")).alias("lines"))
     small = small.select("lines").distinct().select(F.xxhash64("lines").alias("bucket"), F.explode("lines").alias("line"))
     links = [_links_in_buckets(small, contents)]
-    members = members.where(F.col("count") > BUCKET_LINES)
+    members = large = members.where(F.col("count") > BUCKET_LINES)
     while not members.isEmpty():
         block = F.pmod(F.xxhash64("line", F.lit(len(links))), F.ceil(F.col("count") / BUCKET_LINES))
         dealt = members.withColumn("bucket", F.xxhash64("key", block))
@@ -152,7 +171,13 @@ def similar_lines(found: DataFrame, texts: DataFrame) -> DataFrame:
         last = (F.col("count") <= BUCKET_LINES) | (2 * F.col("count") > F.col("before"))
         links += [near, _links_in_buckets(_block_pairs(left.where(last)), contents)]
         members = left.where(~last).drop("before")
-    return reduce(DataFrame.unionByName, links).select("a", "b")
+    groups = components(reduce(DataFrame.unionByName, links).select("a", "b"))
+    if large.isEmpty():
+        return groups
+    groups = groups.checkpoint()
+    grouped = large.join(groups.withColumnRenamed("node", "line"), "line", "left").select("key", "line", F.coalesce("component", "line").alias("component"))
+    more = _links_in_buckets(_group_pairs(grouped.checkpoint()), contents).select("a", "b")
+    return components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
 
 
 def remove_similar_lines(documents: DataFrame) -> DataFrame:
@@ -179,7 +204,7 @@ def remove_similar_lines(documents: DataFrame) -> DataFrame:
                 yield found.drop(columns=["text", "row"]).assign(doc=batch["doc"].to_numpy()[row], print=batch["print"].to_numpy()[row])
 
     found = _stored(texts.mapInPandas(scan, "doc long, print long, number int, byte long, bytes int, line long, bands array<long>"))
-    groups = components(similar_lines(found, texts))
+    groups = similar_lines(found, texts)
     place = F.struct("doc", "print", "number")
     firsts = found.groupBy("line").agg(F.min(place).alias("first"), F.max(place).alias("last")).join(groups.withColumnRenamed("node", "line"), "line", "left")
     firsts = firsts.where("component is not null or first < last").withColumn("component", F.coalesce("component", "line")).checkpoint()

@@ -133,6 +133,16 @@ def test_large_bucket_of_similar_lines(spark):
     assert removed == {i: int(0 < i < 1000) for i, _ in rows}
 
 
+def test_chain_of_similar_lines_in_a_large_bucket(spark, monkeypatch):
+    """Each line resembles its neighbours only, so the group needs the links of every line."""
+    monkeypatch.setattr(line_dedup, "BUCKET_LINES", 4)
+    letters = "".join(random.Random(7).choices("abcdefghijklmnopqrstuvwxyz", k=500))
+    texts = spark.createDataFrame([(i, 0, letters[12 * i:12 * i + 160]) for i in range(24)], "doc long, print long, text string")
+    found = texts.selectExpr("doc", "print", "0 number", "0L byte", "160 bytes", "doc + 1 line", "array(5L) bands")
+    groups = line_dedup.similar_lines(found, texts).collect()
+    assert {r.node: r.component for r in groups} == {i + 1: 1 for i in range(24)}
+
+
 def test_lines_of_a_bucket_are_joined_as_by_brute_force():
     random = np.random.default_rng(3)
     for _ in range(30):
