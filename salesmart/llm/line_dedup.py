@@ -29,16 +29,22 @@ from salesmart.llm.components import components
 from salesmart.llm.skew import join_per_key
 from salesmart.session import ensure_checkpoint_dir, new_scratch_dir
 
-SHINGLE_BYTES = 12
+SHINGLE_CHARS = 5
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 10, 4
 BUCKET_LINES = 64
 LINKS_PER_BATCH = 100_000
 
 
-def _shingles(sums: np.ndarray, inverse: np.ndarray) -> np.ndarray:
-    """A hash for the shingle that starts at each byte, as far as it is whole."""
-    return words.mix((sums[SHINGLE_BYTES:] - sums[:-SHINGLE_BYTES]) * inverse[:len(sums) - SHINGLE_BYTES])
+def _characters(data: np.ndarray) -> np.ndarray:
+    """The byte at which each character of UTF-8 starts, then the number of bytes."""
+    return np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
+
+
+def _shingles(sums: np.ndarray, inverse: np.ndarray, characters: np.ndarray) -> np.ndarray:
+    """A hash for the shingle that starts at each character, as far as it is whole."""
+    first, end = characters[:-SHINGLE_CHARS], characters[SHINGLE_CHARS:]
+    return words.mix((sums[end] - sums[first]) * inverse[first])
 
 
 def lines(texts: list[bytes]) -> pd.DataFrame:
@@ -58,11 +64,13 @@ def lines(texts: list[bytes]) -> pd.DataFrame:
     line = words.mix((sums[end] - sums[start]) * inverse[start] + (end - start).astype(np.uint64))
     if not len(start):
         return pd.DataFrame()
-    long_ = end - start >= SHINGLE_BYTES
+    characters = _characters(data)
+    first, last = np.searchsorted(characters, start), np.searchsorted(characters, end)
+    long_ = last - first >= SHINGLE_CHARS
     bands = np.repeat(line[:, None], BANDS, axis=1)
     if long_.any():
-        shingles = _shingles(sums, inverse).astype(np.uint32)
-        pairs = np.stack([start[long_], end[long_] - SHINGLE_BYTES + 1], axis=1).ravel()
+        shingles = _shingles(sums, inverse, characters).astype(np.uint32)
+        pairs = np.stack([first[long_], last[long_] - SHINGLE_CHARS + 1], axis=1).ravel()
         odd = words.mix(np.arange(1, BANDS * BAND_ROWS + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
         shingles = np.append(shingles, np.uint32(0))
         for k, factor in enumerate(odd):
@@ -76,10 +84,12 @@ def lines(texts: list[bytes]) -> pd.DataFrame:
 
 def links_within(texts: list[bytes]) -> list[tuple[int, int]]:
     """Links between positions in ``texts`` that join all similar ones, without needless links."""
-    bounds = np.cumsum([0, *map(len, texts)])
-    shingles = _shingles(*words.prefix_sums(np.frombuffer(b"".join(texts), np.uint8)))
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    characters = _characters(data)
+    bounds = np.searchsorted(characters, np.cumsum([0, *map(len, texts)]))
+    shingles = _shingles(*words.prefix_sums(data), characters)
     text = np.repeat(np.arange(len(texts)), np.diff(bounds))[:len(shingles)]
-    whole = bounds[text + 1] - np.arange(len(shingles)) >= SHINGLE_BYTES
+    whole = bounds[text + 1] - np.arange(len(shingles)) >= SHINGLE_CHARS
     _, number = np.unique(shingles[whole], return_inverse=True)
     kinds = int(number.max()) + 1
     text, number = np.divmod(np.unique(text[whole] * kinds + number), kinds)
@@ -150,7 +160,7 @@ def _stored(rows: DataFrame) -> DataFrame:
 
 def similar_lines(found: DataFrame, texts: DataFrame) -> DataFrame:
     """Groups of distinct lines that resemble each other, as ``node``, the line's hash, and ``component``."""
-    banded = found.where(F.col("bytes") >= SHINGLE_BYTES).select("line", F.explode("bands").alias("key"))
+    banded = found.where(F.col("bytes") >= SHINGLE_CHARS).select("line", F.explode("bands").alias("key"))
     shared = _stored(banded.groupBy("key").agg(F.min("line").alias("least"), F.max("line").alias("most")).where("least < most").select("key"))
     banded = banded.join(shared, "key", "left_semi").distinct().checkpoint()
     members = join_per_key(banded, banded.groupBy("key").count(), ["key"], "line").checkpoint()

@@ -143,6 +143,14 @@ def test_chain_of_similar_lines_in_a_large_bucket(spark, monkeypatch):
     assert {r.node: r.component for r in groups} == {i + 1: 1 for i in range(24)}
 
 
+@pytest.mark.parametrize("line", ["the order with the number {} was sent to the shop on the corner by the old mill", "заказ под номером {} был отправлен в магазин на углу у старой мельницы"])
+def test_one_changed_digit_leaves_short_lines_similar(line):
+    texts = [line.format(n).encode() for n in (4711, 4721)]
+    assert line_dedup.links_within(texts) == [(0, 1)]
+    first, second = line_dedup.lines(texts)["bands"]
+    assert (first == second).any()
+
+
 def test_lines_of_a_bucket_are_joined_as_by_brute_force():
     random = np.random.default_rng(3)
     for _ in range(30):
@@ -157,7 +165,7 @@ def test_lines_of_a_bucket_are_joined_as_by_brute_force():
 
 
 def _jaccard(a, b):
-    size = line_dedup.SHINGLE_BYTES
+    size = line_dedup.SHINGLE_CHARS
     first, second = ({t[i:i + size] for i in range(len(t) - size + 1)} for t in (a, b))
     return len(first & second) / len(first | second)
 
