@@ -141,8 +141,9 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
         "payload_digest": F.sha1("payload"), "payload_bytes": F.octet_length("payload").cast("long")})
     keyed = pages.select("page_id", F.sha2(payload, 256).alias("content"), F.octet_length(payload).alias("size")).where(f"size >= {MIN_REVISIT_BYTES} and page_id is not null")
     groups = keyed.groupBy("content").agg(F.max("page_id").alias("refers_to"), F.count(F.lit(1)).alias("copies")).where("copies > 1")
-    revisits = join_per_key(keyed, groups, ["content"], "page_id").where("page_id < refers_to").select(F.col("page_id").alias("_id"), "refers_to").distinct()
-    typed = rows.join(revisits, F.col("page_id") == F.col("_id"), "left").drop("_id").withColumn(
+    revisits = join_per_key(keyed, groups, ["content"], "page_id").where("page_id < refers_to").select(F.col("page_id").alias("_id"), F.col("content").alias("_content"), "refers_to").distinct()
+    same = (F.col("page_id") == F.col("_id")) & (F.sha2("payload", 256) == F.col("_content"))  # an id may occur with other content too
+    typed = rows.join(revisits, same, "left").drop("_id", "_content").withColumn(
         "record_type", F.when(F.col("refers_to").isNull(), "response").otherwise("revisit"))
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

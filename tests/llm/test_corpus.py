@@ -31,6 +31,14 @@ def test_archives_round_trip(spark):
         assert bytes(record.payload) == (b"" if revisit else payload)
 
 
+def test_repeated_page_id_with_other_content(spark):
+    page, other = "<p>one</p>" * 200, "<p>two</p>" * 200
+    rows = [(1, "http://a", page), (1, "http://b", other), (2, "http://c", page)]
+    packages = warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), new_scratch_dir(spark, "test"))
+    found = {r.url: (r.record_type, bytes(r.payload).decode()) for r in warc.read_archives(packages).collect()}
+    assert found == {"http://a": ("revisit", ""), "http://b": ("response", other), "http://c": ("response", page)}
+
+
 def test_zip64_directory():
     target = io.BytesIO()
     with zipfile.ZipFile(target, "w") as package:
