@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import exact_dedup, language_model, line_dedup, mixture, passage_dedup, pieces, quality, simhash, suffix_dedup, warc
+from salesmart.llm import collocations, exact_dedup, language_model, line_dedup, mixture, pages, passage_dedup, pieces, quality, simhash, suffix_dedup, warc
 from salesmart.session import new_scratch_dir
 
 
@@ -84,3 +84,14 @@ def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Log probability of every document under a model of six sevenths of them."""
     documents = _table(spark, source_dir, "documents").select("doc_id", "text")
     return language_model.score_documents(documents, "crc32(cast(cast(doc_id as string) as binary)) % 7 = 2")
+
+
+def phrase_collocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each language's phrases whose words occur together far more often than apart."""
+    return collocations.collocations(_table(spark, source_dir, "documents").select("lang", "text"))
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main text of every page, without what the site puts around it."""
+    return pages.main_text(_table(spark, source_dir, "pages").select("page_id", "url", "html")).select(
+        "page.page_id", "page.url", "text", "n_chars", "n_shared")
