@@ -11,6 +11,7 @@ the extension counts in the same way.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,20 +31,23 @@ SCORE_SCALE = 2_000_000
 MAX_EXTENSION_PERCENT = 80
 TOP = 2000
 
-_SLICE_BYTES = 1 << 20
+_SLICE_BYTES = 1 << 23
+_SAMPLED = 10
+_SEED = 7
+_FOUND = "phrase binary, count long, part int"
 _TO_BREAK = bytes.maketrans(b".,;:!?\x0b\x0c\x0d\t", b"\n\n\n\n\n\n\n\n\n ")
 _CONTROL = re.compile(rb"[\x00-\x08\x0e-\x1f]")
 
 
 def tokens(texts: list[bytes]) -> list[bytes]:
-    """Words of all texts in lower case, with a comma wherever a piece of text ends.
+    """Words of all texts in lower case, with an exclamation mark wherever a piece of text ends.
 
     No word holds a full stop, so one followed by a letter stands for a control character.
-    All bytes of a word are then above the space between words.
+    All bytes of a word are then above the space between words and the exclamation mark.
     """
     data = b"\n".join([*texts, b""]).lower().translate(_TO_BREAK)
     data = _CONTROL.sub(lambda found: bytes([46, 64 + found[0][0]]), data)
-    return data.replace(b"\n", b" , ").split()
+    return data.replace(b"\n", b" ! ").split()
 
 
 def restored(phrase: F.Column) -> F.Column:
@@ -53,10 +57,13 @@ def restored(phrase: F.Column) -> F.Column:
     return phrase
 
 
-def windows(texts: list[bytes]) -> tuple[list[bytes], np.ndarray]:
-    """The different phrases of up to four words that start at some word, in order, and their counts."""
-    found = np.array([b",", *tokens(texts)], dtype=object)
-    codes, names = pd.factorize(found)
+def windows(texts: list[bytes], mark: bytes = b"") -> tuple[list[bytes], np.ndarray]:
+    """The different phrases of up to four words that start at some word, in order, and their counts.
+
+    ``mark`` is added to the first word of each.
+    """
+    found = np.array([b"!", *tokens(texts)], dtype=object)
+    codes, names = pd.factorize(found, sort=True)
     codes = np.append(codes, np.zeros(MAX_WORDS, codes.dtype))
     size = len(found)
     columns = [codes[:size]]
@@ -69,7 +76,8 @@ def windows(texts: list[bytes]) -> tuple[list[bytes], np.ndarray]:
     counts = np.diff(np.append(first, len(order)))
     chosen = order[first]
     lengths = np.sum([c[chosen] != 0 for c in columns], axis=0)
-    rows = zip(*(names[c[chosen]] for c in columns), lengths, strict=True)
+    marked = np.array([name + mark for name in names], dtype=object)
+    rows = zip(marked[columns[0][chosen]], *(names[c[chosen]] for c in columns[1:]), lengths, strict=True)
     return [b" ".join(row[:row[-1]]) for row in rows], counts
 
 
@@ -78,39 +86,51 @@ def phrase_counts(documents: DataFrame, min_count: int = MIN_COUNT) -> DataFrame
 
     The empty phrase counts all words.  Needs the columns ``lang`` and ``text``.
     """
+    parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bounds: list[bytes] = []
+
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for lang, texts in batch.groupby("lang")["text"]:
+                mark = b"\x01" + lang.encode().hex().encode()
                 for part in words.slices(map(words.encode, texts), _SLICE_BYTES):
-                    found, counts = windows(part)
-                    yield pd.DataFrame({"lang": lang, "phrase": found, "count": counts})
+                    found, counts = windows(part, mark)
+                    found, counts = [mark, *found], np.append(counts.sum(), counts)
+                    part_ends = [bisect_left(found, bound) for bound in bounds]
+                    yield pd.DataFrame({"phrase": found, "count": counts, "part": np.searchsorted(part_ends, np.arange(len(found)), side="right")})
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Sums over equal beginnings in each batch.  A sum at a batch's edge may go on in the next one."""
         for batch in batches:
             if not batch.num_rows:
                 continue
-            lang, counts = batch["lang"], batch["count"].to_numpy()
-            for length in range(MAX_WORDS + 1):
+            counts = batch["count"].to_numpy()
+            for length in range(1, MAX_WORDS + 1):
                 key = batch[f"first{length}"]
-                changes = [pc.not_equal(c.slice(1), c.slice(0, len(c) - 1)).to_numpy(zero_copy_only=False) for c in (lang, key)]
-                start = np.append(0, np.flatnonzero(changes[0] | changes[1]) + 1)
+                change = pc.not_equal(key.slice(1), key.slice(0, len(key) - 1)).to_numpy(zero_copy_only=False)
+                start = np.append(0, np.flatnonzero(change) + 1)
                 sums = np.add.reduceat(counts, start)
                 kept = sums >= min_count
                 kept[[0, -1]] = True
                 phrases = key.take(pa.array(start[kept]))
-                out = pa.RecordBatch.from_arrays([lang.take(pa.array(start[kept])), phrases, pa.array(sums[kept])], ["lang", "phrase", "count"])
                 # A shorter phrase at the end of a piece of text belongs to the sums of its own length.
-                whole = pc.equal(pc.count_substring(phrases, " "), length - 1) if length else pc.equal(phrases, "")
-                yield out.filter(whole)
+                whole = pc.equal(pc.count_substring(phrases, " "), length - 1)
+                yield pa.RecordBatch.from_arrays([phrases, pa.array(sums[kept])], ["phrase", "count"]).filter(whole)
 
-    schema = "lang string, phrase string, count long"
+    # A mark with the language follows the first word, so that one short text is all there is to sort.
     rows = documents.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    found = rows.mapInPandas(scan, "lang string, phrase binary, count long").withColumn("phrase", F.col("phrase").cast("string"))
-    stream = found.repartitionByRange("lang", "phrase").sortWithinPartitions("lang", "phrase")
-    beginnings = [F.substring_index("phrase", " ", n).alias(f"first{n}") for n in range(MAX_WORDS)]
-    sums = stream.select("lang", "count", *beginnings, F.col("phrase").alias(f"first{MAX_WORDS}")).mapInArrow(add_up, schema)
-    return sums.groupBy("lang", "phrase").agg(F.sum("count").alias("count")).where(F.col("count") >= min_count)
+    # Some phrases of about ten documents for each partition tell where to cut the stream.
+    few = rows.sample(min(1.0, _SAMPLED * parts / max(1, rows.count())), _SEED).mapInPandas(scan, _FOUND).select("phrase").sample(1 / _SAMPLED, _SEED)
+    some = sorted(bytes(r.phrase) for r in few.collect())
+    bounds = [some[len(some) * i // parts] for i in range(1, parts)] if some else []
+    found = rows.mapInPandas(scan, _FOUND).withColumn("phrase", F.col("phrase").cast("string"))
+    stream = found.repartitionById(parts, "part").sortWithinPartitions("phrase")
+    beginnings = [F.substring_index("phrase", " ", n).alias(f"first{n}") for n in range(1, MAX_WORDS)]
+    sums = stream.select("count", *beginnings, F.col("phrase").alias(f"first{MAX_WORDS}")).mapInArrow(add_up, "phrase string, count long")
+    counts = sums.groupBy("phrase").agg(F.sum("count").alias("count")).where(F.col("count") >= min_count)
+    mark = "\x01([0-9A-Fa-f]*)"
+    lang = F.decode(F.unhex(F.regexp_extract("phrase", mark, 1)), "UTF-8")
+    return counts.select(lang.alias("lang"), F.regexp_replace("phrase", mark, "").alias("phrase"), "count")
 
 
 def collocations(documents: DataFrame, min_count: int = MIN_COUNT, top: int = TOP) -> DataFrame:
