@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from salesmart.operators.windows import neighbour_value
 
-# If this share of a page's text outside boxes is found in its neighbour, both are one page at two addresses.
+# If a page marks no article and this share of its text is in its neighbour too, both are one page at two addresses.
 COPY_PERCENT = 80
 
 ARTICLE, OPEN, BOX = range(3)
@@ -147,13 +147,13 @@ def shared_lines(own: list, other: list, offset: int = 0) -> list[int]:
 def template_lines(lines: list[tuple[int, int]], neighbours: list[list[tuple[int, int]]]) -> list[int]:
     """Places of the lines shared with the first neighbour that is another page.
 
-    Lines are pairs of a hash and a size, which is 0 for lines in boxes.
+    Lines are pairs of a hash and a size, which is 0 for lines that don't tell pages apart.
     """
     total = sum(size for _, size in lines)
     for other in neighbours:
         found = shared_lines([line for line, _ in lines], [line for line, _ in other])
         shared = sum(lines[i][1] for i in found)
-        if not shared or 100 * shared < COPY_PERCENT * min(total, sum(size for _, size in other)):
+        if not shared or 100 * shared < COPY_PERCENT * total:
             return found
     return []
 
@@ -168,11 +168,14 @@ def main_text(pages: DataFrame) -> DataFrame:
     URL and HTML are one page.  Needs the columns ``page_id``, ``url`` and ``html``.
     """
     @F.pandas_udf("array<struct<line:long,size:int>>")
-    def lines_of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def outer_lines(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            found = [blocks(html) for html in batch]
+            found = []
+            for page in map(blocks, batch):
+                marked = any(place == ARTICLE for _, place in page)
+                found.append([(text, 0 if marked or place == BOX else len(text)) for text, place in page if place != ARTICLE])
             hashes = iter(pd.util.hash_array(np.array([text for page in found for text, _ in page], dtype=object), categorize=False).view(np.int64).tolist())
-            yield pd.Series([[{"line": next(hashes), "size": 0 if place == BOX else len(text)} for text, place in page] for page in found], dtype=object)
+            yield pd.Series([[{"line": next(hashes), "size": size} for _, size in page] for page in found], dtype=object)
 
     @F.pandas_udf("array<int>")
     def compare(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
@@ -191,16 +194,20 @@ def main_text(pages: DataFrame) -> DataFrame:
         for batch in batches:
             rows = []
             for html, shared in zip(*batch, strict=True):
-                found = blocks(html)
-                frame = {i for i in (() if shared is None else shared) if found[i][1] != ARTICLE}
-                text = "\n".join(text for i, (text, place) in enumerate(found) if place != BOX and i not in frame)
-                rows.append((text, len(text), len(frame)))
+                shared = set() if shared is None else set(shared)
+                kept, outer = [], 0
+                for text, place in blocks(html):
+                    if place == ARTICLE or (place == OPEN and outer not in shared):
+                        kept.append(text)
+                    outer += place != ARTICLE
+                text = "\n".join(kept)
+                rows.append((text, len(text), len(shared)))
             yield pd.DataFrame(rows, columns=["text", "n_chars", "n_shared"])
 
     address = r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)([^?#]*)"
     key = F.xxhash64("page_id", "url", "html")
     hosted = pages.where(F.regexp_extract("url", address, 1) != "").select(
-        key.alias("key"), F.lower(F.regexp_extract("url", address, 1)).alias("host"), F.regexp_extract("url", address, 2).alias("path"), lines_of("html").alias("lines"))
+        key.alias("key"), F.lower(F.regexp_extract("url", address, 1)).alias("host"), F.regexp_extract("url", address, 2).alias("path"), outer_lines("html").alias("lines"))
     hosted = hosted.dropDuplicates(["key"])
     order = [F.col("path").asc(), F.col("key").asc()]
     for name, step in (("before", -1), ("after", 1)):
