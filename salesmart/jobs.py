@@ -11,11 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.operators import quality
-from salesmart.plans import (approx_reports, cohort_reports, customer_reports, gold, history, loads,
-                             models, quality_reports, refresh, reports, segment_reports)
+from salesmart.plans import (approx_reports, baskets, cohort_reports, cube, customer_reports, gold, history,
+                             incremental, lineage, loads, models, quality_reports, recommendations,
+                             refresh, reports, segment_reports, signals, summaries, triggers)
 from salesmart.plans.warehouse import REPORT_DATE, read_bronze, warehouse
 from salesmart.schemas import BRONZE_SCHEMAS
 from salesmart.session import new_scratch_dir
+from salesmart.sources.batches import Batches
+from salesmart.sources.sinks import read_table, replace_table
 
 REPORT_TIME = REPORT_DATE
 
@@ -485,3 +488,72 @@ def customer_segments_kmeans(spark: SparkSession, source_dir: str) -> DataFrame:
 def revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Six-month revenue forecast per product category."""
     return models.revenue_forecast(category_sales_trend(spark, source_dir), horizon=6)
+
+
+def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ten products for each customer that they haven't bought, learned from sales before July 2025."""
+    wh = _wh(spark, source_dir)
+    return recommendations.recommend_products(wh.fact_sales, wh.dim_products, models.CHURN_CUTOFF)
+
+
+def frequent_baskets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sets of three or more products that at least three orders contain."""
+    wh = _wh(spark, source_dir)
+    return baskets.frequent_baskets(wh.fact_sales, wh.dim_products)
+
+
+# Dashboards and alerts ---------------------------------------------------------
+
+def sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly sales totals for every choice of customer and product attributes."""
+    return cube.sales_cube(_wh(spark, source_dir).sales_star)
+
+
+def source_to_gold_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month, what became of the raw sales lines and amounts on their way to the fact."""
+    wh = _wh(spark, source_dir)
+    return lineage.source_to_gold(wh.bronze("crm_sales_details"), wh.dim_customers, wh.dim_products, wh.fact_sales)
+
+
+def reengagement_triggers(spark: SparkSession, source_dir: str, log: str | None = None) -> DataFrame:
+    """Triggers for customers who were silent for 30 days, kept in a log that raises each once."""
+    log = log or new_scratch_dir(spark, "triggers")
+    return triggers.reengagement_triggers(_wh(spark, source_dir).fact_sales, log, REPORT_DATE.date())
+
+
+def seasonal_revenue_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly revenue per category against what the season explains, with alerts."""
+    return signals.seasonal_revenue_alerts(_wh(spark, source_dir).sales_star, REPORT_DATE.date())
+
+
+def price_elasticity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How strongly demand in each product line reacts to price."""
+    return signals.price_elasticity(_wh(spark, source_dir).sales_star)
+
+
+def rolling_sales_summaries(spark: SparkSession, source_dir: str, path: str | None = None) -> DataFrame:
+    """Active customers and typical order value over 7 to 365 days, from stored daily summaries."""
+    path = replace_table(summaries.daily_summaries(_wh(spark, source_dir).fact_sales), path or new_scratch_dir(spark, "daily"))
+    return summaries.rolling_summaries(read_table(spark, path))
+
+
+# Updates from landed files -----------------------------------------------------
+
+def customer_drop_load(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Load landed customer files into the stored customers and tell new and changed ones apart."""
+    root = root or new_scratch_dir(spark, "customers")
+    store = Batches(spark, root)
+    if store.first is None:
+        store.begin()
+        incremental.start_customers(store, read_bronze(spark, source_dir, "crm_cust_info"), REPORT_TIME)
+        store.commit()
+    return incremental.load_customer_drops(spark, root, _landed(spark, source_dir), REPORT_TIME)
+
+
+def incremental_gold_refresh(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Apply landed files to a stored warehouse, built first if there is none, and return its fact."""
+    root = root or new_scratch_dir(spark, "warehouse")
+    if Batches(spark, root).first is None:
+        incremental.create_warehouse(spark, root, _bronze_tables(spark, source_dir), REPORT_TIME)
+    incremental.apply_landed_files(spark, root, _landed(spark, source_dir), REPORT_TIME)
+    return incremental.fact_with_natural_ids(spark, root)

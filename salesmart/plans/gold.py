@@ -6,7 +6,7 @@ dimensions and the fact are always rebuilt together.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions import prefer
@@ -61,6 +61,13 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
                       "product_key")
 
 
+def fact_columns() -> list[Column]:
+    """The fact's columns from sales lines that have their surrogate keys."""
+    named = {"order_number": "sls_ord_num", "order_date": "sls_order_dt", "shipping_date": "sls_ship_dt", "due_date": "sls_due_dt",
+             "sales_amount": "sls_sales", "quantity": "sls_quantity", "price": "sls_price"}
+    return [F.col(named.get(column, column)).alias(column) for column in FACT_COLUMNS]
+
+
 def fact_sales(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Sales lines with surrogate keys in place of natural keys.
 
@@ -69,11 +76,7 @@ def fact_sales(sales: DataFrame, customers: DataFrame, products: DataFrame) -> D
     """
     keyed = lookup_key(sales, "sls_cust_id", customers, "customer_id", "customer_key", "customer_key")
     keyed = lookup_key(keyed, "sls_prd_key", products, "product_number", "product_key", "product_key")
-    return keyed.select(
-        F.col("sls_ord_num").alias("order_number"), "product_key", "customer_key",
-        F.col("sls_order_dt").alias("order_date"), F.col("sls_ship_dt").alias("shipping_date"),
-        F.col("sls_due_dt").alias("due_date"), F.col("sls_sales").alias("sales_amount"),
-        F.col("sls_quantity").alias("quantity"), F.col("sls_price").alias("price"))
+    return keyed.select(fact_columns())
 
 
 def sales_star(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
