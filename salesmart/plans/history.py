@@ -1,22 +1,21 @@
 """Customer history (type 2 versions) and a stable surrogate-key map.
 
-Both are merged into stored tables.  The history table is partitioned by a
-hash bucket of the customer id; a merge rewrites only the buckets that hold
-customers with new records, leaving every other stored version untouched.  The key map
-only ever appends: existing customers keep their keys and new ones continue
-the numbering.
+Both are merged into stored tables that only ever append.  A merge adds the versions
+that it opens or closes.  In the key map, existing customers keep their keys and new ones
+continue the numbering.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions import decode, parse_iso_date, trim_spaces
 from salesmart.operators.windows import dense_keys, neighbour_value
 from salesmart.plans.silver import CRM_GENDER, MARITAL_STATUS
 from salesmart.session import ensure_checkpoint_dir
-from salesmart.sources.sinks import read_existing, read_table
+from salesmart.sources.batches import Batches
+from salesmart.sources.sinks import read_table
 
 ATTRIBUTES = ["cst_key", "first_name", "last_name", "marital_status", "gender"]
 RECORD_COLUMNS = ["cst_id", "cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr", "cst_create_date"]
@@ -58,36 +57,40 @@ def versions(records: DataFrame) -> DataFrame:
                             valid_to.isNull().alias("is_current"), *ATTRIBUTES)
 
 
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64("cst_id"), F.lit(buckets)).cast("int")
-
-
-def merge_history(spark: SparkSession, path: str, raw: DataFrame, buckets: int = 64) -> DataFrame:
+def merge_history(spark: SparkSession, path: str, raw: DataFrame) -> DataFrame:
     """Merge customer records into the stored history at ``path``.
 
-    The dated records are stored beside the versions.  Records that are not stored yet
-    decide which buckets of customers change.  Those buckets' versions are derived anew
-    from all their records, so late records and ties give the same history as a full
-    build.  Other buckets' files stay as they are, and a repeated merge writes nothing.
+    Customers with records that are not stored yet have their versions derived anew from
+    all their records, so late records and ties give the same history as a full build.
+    Only versions that are new, closed or no longer hold are appended, and reading takes
+    the latest of each.  No stored file is rewritten, and a repeated merge writes nothing.
     """
     ensure_checkpoint_dir(spark)
+    store, version = Batches(spark, path), ["cst_id", "valid_from"]
     dated = F.col("cst_id").isNotNull() & parse_iso_date("cst_create_date").isNotNull()
-    incoming = raw.where(dated).select(*RECORD_COLUMNS).distinct().withColumn("bucket", _bucket(buckets))
-    stored = read_existing(spark, f"{path}/records")
-    if stored is not None:
-        same = F.lit(True)
-        for column in incoming.columns:
-            same = same & F.col(f"n.{column}").eqNullSafe(F.col(f"s.{column}"))
-        incoming = incoming.alias("n").join(stored.alias("s"), same, "left_anti")
-    new = incoming.checkpoint()
-    if stored is None or not new.isEmpty():
-        records = new
-        if stored is not None:
-            records = new.unionByName(stored.join(new.select("bucket").distinct(), "bucket", "left_semi").select(*new.columns))
-        merged = versions(dated_records(records)).withColumn("bucket", _bucket(buckets))
-        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(f"{path}/versions")
-        new.write.mode("append").partitionBy("bucket").parquet(f"{path}/records")
-    return read_table(spark, f"{path}/versions").select(*HISTORY_COLUMNS)
+    incoming, known = raw.where(dated).select(*RECORD_COLUMNS).distinct(), store.read("records")
+    if known is not None:
+        incoming = incoming.alias("n").join(known.alias("s"), _equal("n", "s", RECORD_COLUMNS), "left_anti").checkpoint()
+    if known is None or not incoming.isEmpty():
+        before = None if known is None else store.current("versions", version).where("not removed")
+        store.begin()
+        customers = store.append("records", incoming).select("cst_id").distinct()
+        found = versions(dated_records(store.read("records").join(customers, "cst_id", "left_semi")))
+        changes = found.withColumn("removed", F.lit(False))
+        if before is not None:
+            before = before.join(customers, "cst_id", "left_semi").drop("batch")
+            gone = before.join(found.select(version), version, "left_anti").withColumn("removed", F.lit(True))
+            changes = changes.alias("n").join(before.alias("s"), _equal("n", "s", HISTORY_COLUMNS), "left_anti").unionByName(gone)
+        store.append("versions", changes)
+        store.commit()
+    return store.current("versions", version).where("not removed").select(*HISTORY_COLUMNS)
+
+
+def _equal(left: str, right: str, columns: list[str]) -> Column:
+    same = F.lit(True)
+    for column in columns:
+        same = same & F.col(f"{left}.{column}").eqNullSafe(F.col(f"{right}.{column}"))
+    return same
 
 
 def create_key_map(ids: DataFrame, path: str) -> DataFrame:

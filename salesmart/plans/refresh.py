@@ -66,8 +66,8 @@ def write_silver(bronze: Mapping[str, DataFrame], root: str, as_of: dt.datetime,
     spark = next(iter(bronze.values())).sparkSession
     steps = {}
     for table in SILVER_TABLES:
-        model = silver.SILVER_MODELS[table](bronze[table], as_of)
-        steps[f"silver {table}"] = (lambda m=model, p=_path(root, "silver", table): replace_table(m, p))
+        steps[f"silver {table}"] = (lambda t=table: replace_table(
+            silver.SILVER_MODELS[t](bronze[t], as_of), _path(root, "silver", t)))
     _in_parallel(steps, retries)
     return {t: read_table(spark, _path(root, "silver", t)) for t in SILVER_TABLES}
 
@@ -113,9 +113,8 @@ def gated_refresh(bronze: Mapping[str, DataFrame], root: str, as_of: dt.datetime
     """
     spark = next(iter(bronze.values())).sparkSession
     stored = write_silver(bronze, root, as_of, retries)
-    silver_report = quality_reports.silver_quality_report(stored)
     report_path = _path(root, "reports", "silver_quality")
-    replace_table(silver_report, report_path)
+    with_retry(lambda: replace_table(quality_reports.silver_quality_report(stored), report_path), "silver checks", retries)
     silver_rows = read_table(spark, report_path)
     report = silver_rows.select(F.lit("silver").alias("layer"), *silver_rows.columns)
     failed = silver_rows.where(F.col("status") == "fail").limit(1).count() > 0
@@ -124,7 +123,7 @@ def gated_refresh(bronze: Mapping[str, DataFrame], root: str, as_of: dt.datetime
         return report
     stored_gold = write_gold(stored, root, retries)
     gold_path = _path(root, "reports", "gold_quality")
-    replace_table(quality_reports.gold_quality_report(stored_gold), gold_path)
+    with_retry(lambda: replace_table(quality_reports.gold_quality_report(stored_gold), gold_path), "gold checks", retries)
     gold_rows = read_table(spark, gold_path)
     return report.unionByName(gold_rows.select(F.lit("gold").alias("layer"), *gold_rows.columns))
 

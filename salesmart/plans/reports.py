@@ -65,40 +65,49 @@ def monthly_arpu(fact: DataFrame, drop: float = 0.5) -> DataFrame:
                        "large_drop"))
 
 
-def segment_revenue(fact: DataFrame, customers: DataFrame, grain: str = "year") -> DataFrame:
-    """Revenue and customers per (period, country, marital status), ranked within
-    the period; ``grain`` is ``"year"`` or ``"month"``."""
-    if grain == "year":
-        period = F.year("order_date").alias("year")
-    elif grain == "month":
-        period = month_start("order_date").alias("month")
-    else:
+def _period(grain: str) -> Column:
+    """The order date's year or month, named as ``grain``."""
+    if grain not in ("year", "month"):
         raise ValueError(f"grain must be 'year' or 'month', not {grain!r}")
+    return (F.year("order_date") if grain == "year" else month_start("order_date")).alias(grain)
+
+
+def segment_revenue(fact: DataFrame, customers: DataFrame, grain: str = "year",
+                    by: Sequence[str] = ("country", "marital_status")) -> DataFrame:
+    """Revenue and customers per period and segment, ranked within the period.
+
+    ``by`` names the customer attributes that make up a segment; ``grain`` is ``"year"``
+    or ``"month"``.
+    """
     per_customer = (_dated(fact).where(F.col("customer_key").isNotNull())
-                                .groupBy("customer_key", period)
+                                .groupBy("customer_key", _period(grain))
                                 .agg(F.sum("sales_amount").alias("_rev")))
-    attrs = customers.select("customer_key", "country", "marital_status")
-    seg = (per_customer.join(attrs, "customer_key", "left")
-                       .groupBy(grain, "country", "marital_status")
+    seg = (per_customer.join(customers.select("customer_key", *by), "customer_key", "left")
+                       .groupBy(grain, *by)
                        .agg(F.sum("_rev").alias("revenue"), _count().alias("customers")))
     rank = F.rank().over(Window.partitionBy(grain).orderBy(F.col("revenue").desc_nulls_last()))
     return seg.withColumn("revenue_rank", rank.cast("int"))
 
 
-def price_volume_growth(fact: DataFrame) -> DataFrame:
-    """Average price and quantity per product and year with year-on-year change."""
-    yearly = (_dated(fact).where(F.col("product_key").isNotNull())
-                          .groupBy("product_key", F.year("order_date").alias("year"))
-                          .agg(F.avg("price").alias("avg_price"), F.sum("quantity").alias("quantity")))
-    prev = yearly.select(F.col("product_key").alias("_pk"), (F.col("year") + 1).alias("_year"),
-                         F.col("avg_price").alias("prev_avg_price"),
-                         F.col("quantity").alias("prev_quantity"))
-    out = yearly.join(prev, (yearly["product_key"] == prev["_pk"]) & (yearly["year"] == prev["_year"]),
-                      "left").drop("_pk", "_year")
-    return out.select("product_key", "year", "avg_price", "quantity", "prev_avg_price",
-                      "prev_quantity",
-                      (safe_ratio("avg_price", "prev_avg_price") - 1).alias("price_growth"),
-                      (safe_ratio("quantity", "prev_quantity") - 1).alias("quantity_growth"))
+def price_volume_growth(sales: DataFrame, grain: str = "year", by: Sequence[str] = ("product_key",)) -> DataFrame:
+    """Average price and quantity per group and period with the change on the period before.
+
+    ``by`` names columns of ``sales``, the fact or the star; ``grain`` is ``"year"`` or
+    ``"month"``.  Lines without a product are left out, and null is a group like any other.
+    """
+    per_period = (_dated(sales).where(F.col("product_key").isNotNull())
+                               .groupBy(*by, _period(grain))
+                               .agg(F.avg("price").alias("avg_price"), F.sum("quantity").alias("quantity")))
+    following = F.col(grain) + 1 if grain == "year" else F.add_months(grain, 1)
+    prev = per_period.select(*[F.col(c).alias(f"_{c}") for c in by], following.alias("_period"),
+                             F.col("avg_price").alias("prev_avg_price"), F.col("quantity").alias("prev_quantity"))
+    same = F.col(grain) == F.col("_period")
+    for column in by:
+        same = same & F.col(column).eqNullSafe(F.col(f"_{column}"))
+    return per_period.join(prev, same, "left").select(
+        *by, grain, "avg_price", "quantity", "prev_avg_price", "prev_quantity",
+        (safe_ratio("avg_price", "prev_avg_price") - 1).alias("price_growth"),
+        (safe_ratio("quantity", "prev_quantity") - 1).alias("quantity_growth"))
 
 
 def customer_demographics(customers: DataFrame, on: dt.date = AGE_BAND_DATE) -> DataFrame:

@@ -8,6 +8,9 @@ see, and files once written are never changed.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,18 +60,21 @@ class Batches:
             return None
         return self.spark.read.option("basePath", f"{self.root}/{table}").parquet(*paths)
 
-    def current(self, table: str, key: str, replaced: str | None = None) -> DataFrame:
+    def current(self, table: str, keys: str | Sequence[str], replaced: str | None = None) -> DataFrame:
         """Rows of ``table`` that no later batch replaces.
 
-        A batch after the first replaces all earlier rows of each ``key`` that it has in
+        A batch after the first replaces all earlier rows of the ``keys`` that it has in
         the table ``replaced``, by default ``table`` itself.  Null is a key like any other.
         """
+        keys = [keys] if isinstance(keys, str) else list(keys)
         rows, later = self.read(table), self.read(replaced or table)
         if later is None or len(self.tables) + bool(self.open) < 2:
             return rows
-        since = later.where(F.col("batch") > self.first).groupBy(F.col(key).alias("_key")).agg(F.max("batch").alias("_since"))
-        joined = rows.join(since, F.col(key).eqNullSafe(F.col("_key")), "left")
-        return joined.where(F.col("_since").isNull() | (F.col("batch") >= F.col("_since"))).drop("_key", "_since")
+        named = [F.col(key).alias(f"_key{i}") for i, key in enumerate(keys)]
+        since = later.where(F.col("batch") > self.first).groupBy(*named).agg(F.max("batch").alias("_since"))
+        same = reduce(and_, [F.col(key).eqNullSafe(F.col(f"_key{i}")) for i, key in enumerate(keys)])
+        live = rows.join(since, same, "left").where(F.col("_since").isNull() | (F.col("batch") >= F.col("_since")))
+        return live.select(*rows.columns)
 
     def _path(self, table: str, batch: str) -> str:
         return f"{self.root}/{table}/batch={batch}"

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -99,18 +99,16 @@ def load_sources(spark: SparkSession, manifest: Mapping[str, str],
                  **options: str) -> DataFrame:
     """Load each (table -> file) entry of ``manifest`` into its schema, skipping
     malformed rows, replace the bronze tables under ``target_root`` and report
-    (table_name, rows_loaded, rows_rejected)."""
-    def load(table: str, path: str) -> DataFrame:
-        parsed = parse_csv(spark, path, schemas[table], **options)
-        replace_table(accepted_rows(parsed, schemas[table]), f"{target_root.rstrip('/')}/{table}")
-        return parsed.agg(F.lit(table).alias("table_name"),
-                          F.count_if(F.col(CORRUPT).isNull()).alias("rows_loaded"),
-                          F.count_if(F.col(CORRUPT).isNotNull()).alias("rows_rejected"))
+    (table_name, rows_loaded, rows_rejected).  Each file is read once and written once."""
+    def load(table: str, path: str) -> tuple[str, int, int]:
+        full = T.StructType(schemas[table].fields + [T.StructField(CORRUPT, T.StringType())])
+        counts, parsed = Observation(), _reader(spark, full, "PERMISSIVE", options).csv(path)
+        # Counting as rows pass by keeps the filter behind the full parse, which decides what is malformed.
+        counted = parsed.observe(counts, F.count_if(F.col(CORRUPT).isNull()).alias("loaded"), F.count_if(F.col(CORRUPT).isNotNull()).alias("rejected"))
+        replace_table(accepted_rows(counted, schemas[table]), f"{target_root.rstrip('/')}/{table}")
+        return table, counts.get["loaded"], counts.get["rejected"]
 
     # The tables are independent, so their loads run as concurrent Spark jobs.
     with ThreadPoolExecutor(max_workers=max(1, len(manifest))) as pool:
-        reports = list(pool.map(lambda item: load(*item), manifest.items()))
-    out = reports[0]
-    for r in reports[1:]:
-        out = out.unionByName(r)
-    return out
+        rows = list(pool.map(lambda item: load(*item), manifest.items()))
+    return spark.createDataFrame(rows, "table_name string, rows_loaded long, rows_rejected long")

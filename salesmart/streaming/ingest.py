@@ -37,6 +37,7 @@ SALES_JSON_DIR = "landing/crm/sales_json"
 # The file source skips files much older than the newest one; this age is beyond any timestamp.
 NO_AGE_LIMIT = "100000000d"
 RECORD_FIELDS = [f.name for f in CRM_SALES_DETAILS.fields]
+ARRIVAL = ["landed_at", "source_file", "line_number"]
 SALES_ROWS = T.StructType(CRM_SALES_DETAILS.fields + [
     T.StructField("source_file", T.StringType()), T.StructField("line_number", T.LongType())])
 
@@ -154,7 +155,8 @@ def _csv_with_arrival(lines: DataFrame) -> DataFrame:
 
 def _merge_new_records(target: str):
     """foreachBatch body: keep each record's earliest arrival, drop records
-    already stored, append the rest.
+    already stored, append the rest.  If a stored record turns up in a file that had
+    landed before, that arrival goes to a table beside the records.
 
     The record table is partitioned by the month of the order date, null for an
     impossible date.  Equal records share it, so only the months present in the
@@ -162,7 +164,7 @@ def _merge_new_records(target: str):
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        arrival = F.struct("landed_at", "source_file", "line_number")
+        arrival = F.struct(*ARRIVAL)
         firsts = (batch.groupBy(*RECORD_FIELDS)
                        .agg(F.min(arrival).alias("_first"))
                        .select(*RECORD_FIELDS, F.col("_first.source_file").alias("source_file"),
@@ -177,11 +179,13 @@ def _merge_new_records(target: str):
             wanted = F.col("order_month").isin([m for m in months if m is not None])
             if None in months:
                 wanted = wanted | F.col("order_month").isNull()
-            s = stored.where(wanted).select(*RECORD_FIELDS, "_h", "order_month").alias("s")
+            s = stored.where(wanted).alias("s")
             cond = (F.col("n._h") == F.col("s._h")) & F.col("n.order_month").eqNullSafe(F.col("s.order_month"))
             for c in RECORD_FIELDS:
                 cond = cond & F.col(f"n.{c}").eqNullSafe(F.col(f"s.{c}"))
-            firsts = firsts.alias("n").join(s, cond, "left_anti")
+            n, when = firsts.alias("n"), [F.struct(*[F.col(f"{side}.{c}") for c in ARRIVAL]) for side in "ns"]
+            n.join(s, cond & (when[0] < when[1]), "left_semi").write.mode("append").parquet(_earlier(target))
+            firsts = n.join(s, cond, "left_anti")
         firsts.write.mode("append").partitionBy("order_month").parquet(target)
     return merge
 
@@ -192,7 +196,22 @@ def streaming_sales_ingest(spark: SparkSession, root: str, target: str, checkpoi
     rows = _arrival_rows(spark, root, max_files_per_trigger)
     ensure_checkpoint_dir(spark)
     _run(rows.writeStream.foreachBatch(_merge_new_records(target)), checkpoint)
-    return cleansed_records(read_table(spark, target))
+    return cleansed_records(ingested_records(spark, target))
+
+
+def _earlier(target: str) -> str:
+    return f"{target.rstrip('/')}-earlier-arrivals"
+
+
+def ingested_records(spark: SparkSession, target: str) -> DataFrame:
+    """The stored records, each with the file in which it landed first, however late that was found."""
+    stored, earlier = read_existing(spark, target), read_existing(spark, _earlier(target))
+    if stored is None:
+        return spark.createDataFrame([], SALES_ROWS)
+    if earlier is None:
+        return stored
+    arrivals = stored.unionByName(earlier).groupBy(*RECORD_FIELDS).agg(F.min(F.struct(*ARRIVAL)).alias("_first"))
+    return arrivals.select(*RECORD_FIELDS, "_first.*")
 
 
 def cleansed_records(records: DataFrame) -> DataFrame:

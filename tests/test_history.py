@@ -42,3 +42,26 @@ def test_key_map_keeps_keys_and_appends(spark):
     assert first == {"10": (1, False), "2": (2, False), "3": (3, True), None: (4, True)}
     again = {r.customer_id: r.customer_key for r in history.merge_key_map(spark, path, ids).collect()}
     assert again == {k: v[0] for k, v in first.items()}
+
+
+def test_a_merge_changes_no_stored_file(spark):
+    path = tempfile.mkdtemp(prefix="salesmart-h3-") + "/h"
+    many = [(str(i), f"CU{i}", "Ann", "Lee", "M", "F", "2020-01-01") for i in range(200)]  # made-up customers
+    history.merge_history(spark, path, spark.createDataFrame(many, CRM_CUST_INFO))
+    stored = spark.read.parquet(path + "/versions")
+    files, rows = set(stored.inputFiles()), stored.count()
+    # A late record takes over the start of the stored version, and another closes one.
+    news = [("7", "CU7", "Ann", "Lee", "M", "F", "2019-01-01"), ("8", "CU8", "Ann", "Ray", "M", "F", "2021-01-01")]
+    merged = history.merge_history(spark, path, spark.createDataFrame([*many, *news], CRM_CUST_INFO))
+    full = history.merge_history(spark, tempfile.mkdtemp(prefix="salesmart-h4-") + "/h", spark.createDataFrame([*news, *many], CRM_CUST_INFO))
+    assert sorted(map(str, merged.collect())) == sorted(map(str, full.collect()))
+    after = spark.read.parquet(path + "/versions")
+    assert files < set(after.inputFiles()) and after.count() == rows + 4
+    history.merge_history(spark, path, spark.createDataFrame(news, CRM_CUST_INFO))
+    assert set(spark.read.parquet(path + "/versions").inputFiles()) == set(after.inputFiles())
+
+
+def test_history_without_customers(spark):
+    path = tempfile.mkdtemp(prefix="salesmart-h5-") + "/h"
+    assert history.merge_history(spark, path, spark.createDataFrame([], CRM_CUST_INFO)).collect() == []
+    assert history.merge_history(spark, path, spark.createDataFrame(ROWS, CRM_CUST_INFO)).count() == 3

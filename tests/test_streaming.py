@@ -51,3 +51,17 @@ def test_ingest_keeps_first_arrival_of_repeated_records(spark):
                     ("P-2", "landing/crm/sales/2025/12/b.csv", 5, 10)]
     daily = ingest.streaming_daily_revenue(spark, folder + "/t", folder + "/d", folder + "/dc")
     assert [(r.revenue, r.lines) for r in daily.collect()] == [(10, 2)]
+
+
+def test_a_file_found_late_supplies_the_source(spark):
+    folder = tempfile.mkdtemp(prefix="salesmart-late-")
+    root = folder + "/root"
+    assert ingest.ingested_records(spark, folder + "/t").count() == 0
+    line = "SO9,P-1,7,20251201,,,10,2,5"  # an invented sale
+    _drop(root, "b.csv", [line], 1_700_000_100)
+    ingest.streaming_sales_ingest(spark, root, folder + "/t", folder + "/c")
+    _drop(root, "a.csv", [line], 1_700_000_000)
+    found = ingest.streaming_sales_ingest(spark, root, folder + "/t", folder + "/c").collect()
+    assert [r.source_file for r in found] == ["landing/crm/sales/2025/12/a.csv"]
+    daily = ingest.streaming_daily_revenue(spark, folder + "/t", folder + "/d", folder + "/dc")
+    assert [(r.revenue, r.lines) for r in daily.collect()] == [(10, 1)]
