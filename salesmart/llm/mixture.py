@@ -22,6 +22,7 @@ MIX_SHARE = 1.5
 MAX_PASSES = 2
 SHARDS = 16
 BLOCKS_PER_SHARD = 64
+WORDS_PER_TASK = 1 << 22
 SEED = 42
 
 _WORD = r"[^\x20\x09-\x0D]++"
@@ -148,10 +149,18 @@ def draw_report(documents: DataFrame, shards: int = SHARDS, seed: int = SEED) ->
 
 
 def mix(documents: DataFrame, shards: int = SHARDS, seed: int = SEED) -> DataFrame:
-    """The mixed documents with their own columns, one row per copy, one partition per shard in random order."""
+    """The mixed documents with their own columns, one row per copy, in random order within each shard.
+
+    A shard's documents are dealt at random over as many neighbouring partitions as keep
+    each at about ``WORDS_PER_TASK`` words, however large the mix is.
+    """
     ensure_checkpoint_dir(documents.sparkSession)
     sized = with_sizes(documents.select("doc_id", "text", "source", F.struct("*").alias("_document")), seed).drop("text", "doc_id")
     rules = plan(sized.drop("_document").checkpoint(), shards, seed)
+    words = rules.agg(F.coalesce(F.sum("target"), F.lit(0.0))).first()[0]
+    slices = 1 + int(words / (shards * WORDS_PER_TASK))
     copies = draw(sized, rules).select("_document", "_hash", F.posexplode("shards").alias("_copy", "_shard"))
-    dealt = copies.repartition(shards, "_shard").sortWithinPartitions("_shard", F.xxhash64("_hash", "_copy", F.lit(seed)))
+    place = F.xxhash64("_hash", "_copy", F.lit(seed))
+    part = F.col("_shard") * slices + F.pmod(place, F.lit(slices)).cast("int")
+    dealt = copies.withColumn("_place", place).repartitionById(shards * slices, part).sortWithinPartitions("_place")
     return dealt.select("_document.*")

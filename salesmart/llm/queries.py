@@ -53,7 +53,7 @@ def sampled_pieces(spark: SparkSession, source_dir: str) -> DataFrame:
 def page_archives(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write all pages to WARC packages and read every record back."""
     packages = warc.write_archives(_table(spark, source_dir, "pages"), new_scratch_dir(spark, "packages"))
-    page = r"<urn:page:(\d+)>"
+    page = r"<urn:page:(-?\d+)>"
     return warc.read_archives(packages).select(
         F.regexp_extract("record_id", page, 1).try_cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         F.regexp_extract("refers_to", page, 1).try_cast("long").alias("refers_to"), "url")

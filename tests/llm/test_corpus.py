@@ -7,11 +7,12 @@ import io
 import os
 import zipfile
 import zlib
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from salesmart.llm import language_model, mixture, pieces, quality, warc
+from salesmart.llm import language_model, mixture, pieces, quality, queries, warc
 from salesmart.session import new_scratch_dir
 
 MODEL = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
@@ -124,3 +125,22 @@ def test_model_beats_unigrams_on_held_out_text(spark):
     held = found[found.held_out]
     assert held.score.sum() > held.base_score.sum()
     assert (found.n_tokens[400], found.n_known[400]) == (1, 1)
+
+
+def test_negative_page_ids_are_read_back(spark):
+    folder = new_scratch_dir(spark, "tables")
+    rows = [(-5, "http://a", "<p>x</p>" * 200), (3, "http://b", "<p>x</p>" * 200)]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{folder}/pages.parquet")
+    found = {r.page_id: (r.record_type, r.refers_to) for r in queries.page_archives(spark, folder).collect()}
+    assert found == {-5: ("revisit", 3), 3: ("response", None)}
+
+
+def test_a_large_mix_is_spread_over_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(mixture, "WORDS_PER_TASK", 20)
+    rows = [(i, "word " * (i % 9), "ab"[i % 2]) for i in range(400)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = mixture.mix(documents, shards=4)
+    taken = {r.doc_id: r.taken // r.size for r in mixture.draw_report(documents, shards=4).collect() if r.taken}
+    parts = mixed.select("doc_id", F.spark_partition_id().alias("part")).collect()
+    assert Counter(r.doc_id for r in parts) == taken
+    assert max(Counter(r.part for r in parts).values()) < 40 and len({r.part for r in parts}) > 40
