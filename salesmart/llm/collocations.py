@@ -31,7 +31,7 @@ SCORE_SCALE = 2_000_000
 MAX_EXTENSION_PERCENT = 80
 TOP = 2000
 
-_SLICE_BYTES = 1 << 23
+_SLICE_BYTES = 1 << 20
 _SAMPLED = 10
 _SEED = 7
 _FOUND = "phrase binary, count long, part int"
@@ -119,8 +119,12 @@ def phrase_counts(documents: DataFrame, min_count: int = MIN_COUNT) -> DataFrame
 
     # A mark with the language follows the first word, so that one short text is all there is to sort.
     rows = documents.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
+    def some_phrases(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for found in scan(batches):
+            yield found[["phrase"]].iloc[::_SAMPLED]
+
     # Some phrases of about ten documents for each partition tell where to cut the stream.
-    few = rows.sample(min(1.0, _SAMPLED * parts / max(1, rows.count())), _SEED).mapInPandas(scan, _FOUND).select("phrase").sample(1 / _SAMPLED, _SEED)
+    few = rows.sample(min(1.0, _SAMPLED * parts / max(1, rows.count())), _SEED).mapInPandas(some_phrases, "phrase binary")
     some = sorted(bytes(r.phrase) for r in few.collect())
     bounds = [some[len(some) * i // parts] for i in range(1, parts)] if some else []
     found = rows.mapInPandas(scan, _FOUND).withColumn("phrase", F.col("phrase").cast("string"))
