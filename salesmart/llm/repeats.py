@@ -10,20 +10,21 @@ stretches of text with equal anchors need comparing.
 3. The rest, one of each content, is cut from the documents and brought together by
    anchor.  An index over these texts tells which windows are equal.  What it finds holds
    for each place with that content.
-4. If over 1,000 different stretches share an anchor, their windows are split by where
-   the anchor lies in them.  Windows of one half share a longer run of symbols, which
-   is then the key.  Halving goes on until all groups are small or hold one window each,
-   so no group is ever capped or gathered whole.
+4. If over 1,000 different stretches share an anchor, their windows are split into parts
+   by where the anchor lies in them.  Windows of one part share a longer run of symbols,
+   which is then the key.  Splitting goes on until all groups are small or hold one window
+   each, so no group is ever capped or gathered whole.  The documents are read for text
+   once; later rounds cut it from the stretches of the round before.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm import words
@@ -31,11 +32,11 @@ from salesmart.llm.skew import join_per_key
 from salesmart.session import ensure_checkpoint_dir, new_scratch_dir
 
 GROUP_STRETCHES = 1000
+PARTS = 8
 INDEX_BYTES = 1 << 19
 NO_ID = (1 << 63) - 1
-_TWIN = 1 << 40
 
-_PLACE = "doc long, print long, start long, length int, anchor int, low int, high int, byte long, bytes int"
+_PLACE = "doc long, print long, start long, length int, anchor int, low int, high int, byte long, bytes int, source long"
 _PLACES = [field.split()[0] for field in _PLACE.split(", ")]
 _ROW = f"key long, content long, {_PLACE}"
 
@@ -104,7 +105,7 @@ def stretches(texts: list[bytes], rule: Rule) -> pd.DataFrame:
 def repeated_spans(documents: DataFrame, rule: Rule) -> DataFrame:
     """Covered stretches per document: ``doc``, ``print`` and the arrays ``starts`` and ``ends``, in symbols."""
     ensure_checkpoint_dir(documents.sparkSession)
-    texts = identified(documents).select("doc", "print", "text")
+    texts = identified(documents).select("doc", "print", F.lit(0).cast("long").alias("source"), "text")
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -118,25 +119,34 @@ def repeated_spans(documents: DataFrame, rule: Rule) -> DataFrame:
                 found = pd.concat(parts, ignore_index=True)
                 row = found["row"].to_numpy()
                 yield found.drop(columns=["text", "row"]).assign(
-                    doc=batch["doc"].to_numpy()[row], print=batch["print"].to_numpy()[row], low=np.int32(0), high=np.int32(rule.window - rule.gram + 1))
+                    doc=batch["doc"].to_numpy()[row], print=batch["print"].to_numpy()[row], low=0, high=rule.window - rule.gram + 1, source=0)
 
     spans, rows = [], _stored(texts.mapInPandas(scan, _ROW))
     while True:
-        place = F.struct(*_PLACES)
+        # Stored first, so that adaptive execution can broadcast the counts or split a hot anchor's rows.
+        groups = _stored(rows.select("key", "content").distinct().groupBy("key").agg(F.count(F.lit(1)).alias("contents")).where("contents > 1"))
         # The last place within the first document: later places there, or in others without an id, are not whole repeats.
-        within = F.struct(F.bitwise_not("doc"), "print", "start")
-        contents = rows.groupBy("key", "content").agg(F.min(place).alias("place"), F.max(place).alias("last"), F.max(within).alias("within"))
-        again = F.struct("place.print", "place.start") < F.struct("within.print", "within.start")
-        contents = contents.withColumn("again", again & F.lit(rule.earlier)).drop("within")
-        contents = contents.withColumn("contents", F.count(F.lit(1)).over(Window.partitionBy("key")))
-        contents = contents.where("contents > 1 or place < last").checkpoint()
-        copied = contents.where("place < last").select("key", "content", F.col("place.doc").alias("first"))
-        copies = join_per_key(rows, copied, ["key", "content"], "print")
-        copies = copies.where("doc > first" if rule.earlier else f"start < {_TWIN}")
+        within = F.max(F.struct(F.bitwise_not("doc"), "print", "start")) if rule.earlier else F.lit(None)
+        contents = rows.groupBy("key", "content").agg(
+            F.min(F.struct(*_PLACES)).alias("place"), F.max(F.struct("doc", "print", "start")).alias("last"), within.alias("within"))
+        again = F.struct("place.print", "place.start") < F.struct("within.print", "within.start") if rule.earlier else F.lit(False)
+        copied = F.struct("place.doc", "place.print", "place.start") < F.col("last")
+        contents = contents.select("key", "content", "place", again.alias("again"), copied.alias("copied"))
+        contents = _stored(contents.join(groups, "key", "left").where("contents > 1 or copied"))
+        copies = join_per_key(rows, contents.where("copied").select("key", "content", F.col("place.doc").alias("first")), ["key", "content"], "print")
+        copies = copies.where("doc > first") if rule.earlier else copies
         spans.append(copies.select("doc", "print", "start", (F.col("start") + F.col("length")).alias("end")))
-        compared = contents.where("contents > 1").select("key", "content", "contents", "again", (F.col("place") < F.col("last")).alias("copied"), "place.*")
-        small = with_text(texts, compared.where(f"contents <= {GROUP_STRETCHES}"))
-        near = _compare(small, rule)
+        compared = contents.where("contents > 1").select("key", "content", "contents", "again", "place.*")
+        large = F.col("contents") > GROUP_STRETCHES
+        last_round = compared.where(large).isEmpty()
+        if rule.earlier and not last_round:
+            firsts = compared.where(large & F.col("again")).select("key", "content", "contents", "again", F.col("doc").alias("first"))
+            others = join_per_key(rows, firsts, ["key", "content"], "print").where("doc = first").drop("first").distinct()
+            compared = compared.where(~(large & F.col("again"))).unionByName(others)
+        found = with_text(texts, compared, ["doc", "print", "source"])
+        if not last_round:
+            found = _stored(found)
+        near = _compare(found.where(~large), rule)
         if rule.earlier:
             near = near.checkpoint()
             offsets = near.where("again").groupBy("key", "content", F.col("doc").alias("first")).agg(F.collect_set(F.struct("from", "to")).alias("offsets"))
@@ -144,14 +154,11 @@ def repeated_spans(documents: DataFrame, rule: Rule) -> DataFrame:
             spans.append(others.select("doc", "print", (F.col("start") + F.col("o.from")).alias("start"), (F.col("start") + F.col("o.to")).alias("end")))
             near = near.where("not again")
         spans.append(near.select("doc", "print", (F.col("start") + F.col("from")).alias("start"), (F.col("start") + F.col("to")).alias("end")))
-        large = compared.where(f"contents > {GROUP_STRETCHES}")
-        if large.isEmpty():
+        if last_round:
             break
-        if rule.earlier:
-            firsts = large.where("again").select("key", "content", "copied", F.col("doc").alias("first"))
-            others = join_per_key(rows, firsts, ["key", "content"], "print").where("doc = first").select("copied", *_PLACES).distinct()
-            large = large.where("not again").select("copied", *_PLACES).unionByName(others)
-        rows = _stored(_split(with_text(texts, large), rule))
+        found = found.where(large)
+        rows = _stored(_split(found, rule))
+        texts = found.select("doc", "print", F.col("start").alias("source"), "text")
     found = spans[0]
     for more in spans[1:]:
         found = found.unionByName(more)
@@ -162,13 +169,13 @@ def _stored(rows: DataFrame) -> DataFrame:
     """``rows`` written to shared storage as Parquet, which takes a fraction of a checkpoint's room."""
     path = new_scratch_dir(rows.sparkSession, "stretches")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(_ROW).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def with_text(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``wanted`` stretches with their ``text``, cut from the documents."""
+def with_text(texts: DataFrame, wanted: DataFrame, keys: Sequence[str] = ("doc", "print")) -> DataFrame:
+    """``wanted`` stretches with their ``text``, cut from the text that has the same ``keys``."""
     part = F.substring(F.col("whole").cast("binary"), F.col("byte").cast("int") + 1, F.col("bytes"))
-    return wanted.join(texts.withColumnRenamed("text", "whole"), ["doc", "print"]).withColumn("text", part).drop("whole")
+    return wanted.join(texts.withColumnRenamed("text", "whole"), list(keys)).withColumn("text", part).drop("whole")
 
 
 def _compare(found: DataFrame, rule: Rule) -> DataFrame:
@@ -188,7 +195,7 @@ def _compare(found: DataFrame, rule: Rule) -> DataFrame:
             np.minimum.at(lowest, which, docs)
             covered = lowest[which] < docs
         else:
-            covered = np.bincount(which, 1 + group["copied"].to_numpy()[owner])[which] > 1
+            covered = np.bincount(which)[which] > 1
         edge = np.concatenate([[0], np.cumsum(counts)])
         inner = np.ones(len(covered) + 1, bool)
         inner[edge] = False
@@ -218,32 +225,29 @@ def _compare(found: DataFrame, rule: Rule) -> DataFrame:
 
 
 def _split(found: DataFrame, rule: Rule) -> DataFrame:
-    """Two halves of each stretch, by the anchor's distance from the window's start, with longer keys.
-
-    Of copied stretches only one is left here.  A twin in a place that no document has
-    stands for the others.
-    """
+    """Parts of each stretch, by the anchor's distance from the window's start, with longer keys."""
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for r in batch.itertuples(index=False):
-                symbols, _, begins, stops = rule.symbols([r.text])
-                sums, inverse = words.prefix_sums(symbols)
-                middle = (r.low + r.high) // 2
-                for low, high in ((r.low, middle), (middle, r.high)):
-                    # Windows start `distance` before the anchor, for distances from low to high - 1.
-                    first, last = max(0, r.anchor - high + 1), min(len(symbols) - rule.window, r.anchor - low)
-                    if first > last or low == high:
-                        continue
-                    ends = np.array([r.anchor - low, first]), np.array([r.anchor - high + 1, last]) + rule.window
-                    key, content = _range_hashes(sums, inverse, *ends).view(np.int64)
-                    place = (r.start + first, last - first + rule.window, r.anchor - first, low, high,
-                             r.byte + begins[first], stops[last + rule.window - 1] - begins[first])
-                    rows.append((key, content, r.doc, r.print, *place))
-                    if r.copied and not rule.earlier:
-                        rows.append((key, content, NO_ID, r.print, _TWIN + place[0], *place[1:]))
-            if rows:
-                yield pd.DataFrame(rows, columns=[f.split()[0] for f in _ROW.split(", ")])
+            if not len(batch):
+                continue
+            texts = batch["text"].tolist()
+            symbols, bounds, begins, stops = rule.symbols(texts)
+            sums, inverse = words.prefix_sums(symbols)
+            first_byte = np.cumsum([0, *(len(t) + 1 for t in texts[:-1])])
+            anchor, low, high = (batch[name].to_numpy().astype(np.int64) for name in ("anchor", "low", "high"))
+            for part in range(PARTS):
+                # Windows start `distance` before the anchor, for distances from near to far - 1.
+                near, far = low + (high - low) * part // PARTS, low + (high - low) * (part + 1) // PARTS
+                first, last = np.maximum(0, anchor - far + 1), np.minimum(np.diff(bounds) - rule.window, anchor - near)
+                some = np.flatnonzero((first <= last) & (near < far))
+                base, at, near, far, first, last = bounds[some], anchor[some], near[some], far[some], first[some], last[some]
+                begin, end = base + first, base + last + rule.window
+                byte = begins[begin]
+                yield batch.iloc[some][["doc", "print"]].assign(
+                    key=_range_hashes(sums, inverse, base + at - near, base + at - far + 1 + rule.window).view(np.int64),
+                    content=_range_hashes(sums, inverse, begin, end).view(np.int64), source=batch["start"].to_numpy()[some],
+                    start=batch["start"].to_numpy()[some] + first, length=end - begin, anchor=at - first, low=near, high=far,
+                    byte=byte - first_byte[some], bytes=stops[end - 1] - byte)
 
     return found.mapInPandas(split, _ROW)
 
