@@ -148,9 +148,10 @@ def repeated_spans(documents: DataFrame, rule: Rule) -> DataFrame:
             found = _stored(found)
         near = _compare(found.where(~large), rule)
         if rule.earlier:
-            near = near.checkpoint()
+            near = _stored(near)
             offsets = near.where("again").groupBy("key", "content", F.col("doc").alias("first")).agg(F.collect_set(F.struct("from", "to")).alias("offsets"))
-            others = join_per_key(rows, offsets, ["key", "content"], "print").where("doc = first").select("doc", "print", "start", F.explode("offsets").alias("o"))
+            # Few stretches repeat within their first document: once stored, adaptive execution can broadcast them.
+            others = rows.join(_stored(offsets), ["key", "content"]).where("doc = first").select("doc", "print", "start", F.explode("offsets").alias("o"))
             spans.append(others.select("doc", "print", (F.col("start") + F.col("o.from")).alias("start"), (F.col("start") + F.col("o.to")).alias("end")))
             near = near.where("not again")
         spans.append(near.select("doc", "print", (F.col("start") + F.col("from")).alias("start"), (F.col("start") + F.col("to")).alias("end")))
