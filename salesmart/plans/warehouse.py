@@ -94,12 +94,20 @@ class Warehouse:
         return gold.sales_star(self.fact_sales, self.dim_customers, self.dim_products)
 
 
-_BUILT: dict[tuple, Warehouse] = {}
+_BUILT: dict[tuple, tuple[tuple, Warehouse]] = {}
+
+
+def _source_state(spark: SparkSession, source_dir: str) -> tuple:
+    """Number, bytes and newest change of the extracts' files; their contents are not read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{source_dir}/*.parquet")
+    return tuple(files.agg(F.count("path"), F.sum("length"), F.max("modificationTime")).first())
 
 
 def warehouse(spark: SparkSession, source_dir: str, as_of: dt.datetime = REPORT_DATE) -> Warehouse:
-    """The session's warehouse for ``source_dir`` and ``as_of``, created on first use."""
-    key = (id(spark.sparkContext), spark.sparkContext.applicationId, source_dir.rstrip("/"), as_of)
-    if key not in _BUILT:
-        _BUILT[key] = Warehouse(spark, source_dir, as_of)
-    return _BUILT[key]
+    """The session's warehouse for ``source_dir`` and ``as_of``, built anew when the extracts change."""
+    folder = source_dir.rstrip("/")
+    key = (id(spark.sparkContext), spark.sparkContext.applicationId, folder, as_of)
+    state = _source_state(spark, folder)
+    if key not in _BUILT or _BUILT[key][0] != state:
+        _BUILT[key] = state, Warehouse(spark, source_dir, as_of)
+    return _BUILT[key][1]

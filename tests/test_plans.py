@@ -4,6 +4,7 @@ and the cohort query never funnels unaggregated lines into one partition."""
 from __future__ import annotations
 
 from salesmart import jobs
+from salesmart.plans.warehouse import warehouse
 
 
 def _plan(df) -> str:
@@ -41,3 +42,12 @@ def test_silver_sales_is_one_narrow_stage(spark, sf001):
 def test_newest_customer_record_limits_groups_before_the_shuffle(spark, sf001):
     plan = jobs.silver_customers(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_warehouse_is_built_anew_when_extracts_change(spark, tmp_path):
+    path = str(tmp_path / "crm_cust_info.parquet")
+    spark.range(3).write.parquet(path)
+    first = warehouse(spark, str(tmp_path))
+    assert warehouse(spark, f"{tmp_path}/") is first
+    spark.range(3, 5).write.mode("append").parquet(path)
+    assert warehouse(spark, str(tmp_path)) is not first
