@@ -31,6 +31,7 @@ from salesmart.session import ensure_checkpoint_dir
 
 MIN_REVISIT_BYTES = 1000
 RECORDS_PER_READ = 500
+READ_BYTES_PER_TASK = 128 << 20
 DATA, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
 _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _STORED = 0
@@ -132,7 +133,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
     ``pages`` has ``page_id``, ``url`` and ``html``; null html is an empty payload.  Of
     records with equal payloads of at least 1,000 bytes, the one with the largest
     ``page_id`` is the response and the others revisit it; pages without an id are
-    always responses.  A task writes under a name of its own, so a repeated task does no
+    always responses.  Repeated rows give repeated records.  A task writes under a name of its own, so a repeated task does no
     harm, and only the packages of tasks that succeeded are returned.
     """
     ensure_checkpoint_dir(pages.sparkSession)
@@ -168,28 +169,51 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
     return typed.mapInPandas(write, "path string").checkpoint()
 
 
+def record_places(source, path: str) -> list[tuple[int, int]]:
+    """Start and length of every record that the indexes of a package list.
+
+    Gzipped indexes count only where there is no plain one, as they repeat it.  An index
+    names archives with or without their folder.
+    """
+    found = {m.name: m for m in members(source, source.size())}
+    indexes = [m for m in found.values() if re.search(r"^indexes/.*\.cdxj?$", m.name)]
+    indexes = indexes or [m for m in found.values() if re.search(r"^indexes/.*\.cdxj?\.gz$", m.name)]
+    if not indexes:
+        raise ValueError(f"{path}: no index")
+    places = []
+    for index in indexes:
+        if index.method != _STORED:
+            raise ValueError(f"{path}: {index.name} is compressed")
+        data = read_range(source, index.start, index.size)
+        for line in (gzip.decompress(data) if index.name.endswith(".gz") else data).decode().splitlines():
+            if "{" not in line:
+                continue
+            entry = json.loads(line[line.index("{"):])
+            archive = found.get(entry["filename"]) or found.get(f"archive/{entry['filename']}")
+            if archive is None or archive.method != _STORED:
+                raise ValueError(f"{path}: {entry['filename']} is {'missing' if archive is None else 'compressed'}")
+            places.append((archive.start + int(entry["offset"]), int(entry["length"])))
+    return places
+
+
 def read_archives(packages: DataFrame) -> DataFrame:
     """All indexed records of the packages in the column ``path``.
 
     Returns ``record_id``, ``record_type``, ``url``, ``refers_to``, ``payload_digest``
     (SHA-1 in hex), ``payload_bytes`` and ``payload``.  For revisits, digest and length
     are those of the payload they stand for, as the record states them; for others they
-    are taken from the payload itself, which must match the stated digest.
+    are taken from the payload itself, which must match the stated digest.  A package
+    without an index is an error.
     """
     def locate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for path in batch["path"]:
                 system, name = fs.FileSystem.from_uri(path)
                 with system.open_input_file(name) as source:
-                    found = {m.name: m for m in members(source, source.size())}
-                    for index in (m for m in found.values() if re.search(r"^indexes/.*\.cdxj?$", m.name)):
-                        if index.method != _STORED:
-                            raise ValueError(f"{path}: {index.name} is compressed")
-                        entries = [json.loads(x[x.index("{"):]) for x in read_range(source, index.start, index.size).decode().splitlines() if "{" in x]
-                        places = [(found[e["filename"]].start + int(e["offset"]), int(e["length"])) for e in entries]
-                        for k in range(0, len(places), RECORDS_PER_READ):
-                            starts, lengths = zip(*places[k:k + RECORDS_PER_READ], strict=True)
-                            yield pd.DataFrame({"path": [path], "starts": [list(starts)], "lengths": [list(lengths)]})
+                    places = record_places(source, path)
+                for k in range(0, len(places), RECORDS_PER_READ):
+                    starts, lengths = zip(*places[k:k + RECORDS_PER_READ], strict=True)
+                    yield pd.DataFrame({"path": [path], "starts": [list(starts)], "lengths": [list(lengths)]})
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -198,8 +222,13 @@ def read_archives(packages: DataFrame) -> DataFrame:
                 with system.open_input_file(name) as source:
                     yield pd.DataFrame([_row(*parse_record(read_range(source, int(s), int(n)))) for s, n in zip(work.starts, work.lengths, strict=True)])
 
-    ranges = packages.mapInPandas(locate, "path string, starts array<long>, lengths array<long>")
-    records = ranges.repartition(F.col("path"), F.col("starts")[0]).mapInPandas(
+    spark = packages.sparkSession
+    ensure_checkpoint_dir(spark)
+    ranges = packages.mapInPandas(locate, "path string, starts array<long>, lengths array<long>").checkpoint()
+    # A stated number of tasks: the lists of places are tiny, and Spark would merge them into one.
+    to_read = ranges.agg(F.sum(F.expr("aggregate(lengths, 0L, (total, size) -> total + size)"))).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, -(-to_read // READ_BYTES_PER_TASK))
+    records = ranges.repartition(tasks, F.col("path"), F.col("starts")[0]).mapInPandas(
         fetch, "record_id string, record_type string, url string, refers_to string, stated string, stated_bytes long, payload binary")
     revisit, digest = F.col("record_type") == "revisit", F.sha1("payload")
     checked = F.when(revisit | F.col("stated").isNull(), F.coalesce("stated", digest)).when(digest == F.col("stated"), digest).otherwise(
