@@ -1,12 +1,15 @@
 """Mix sources to target weights and deal the mix over output shards.
 
-Each source gets a target number of words.  Whole passes over the source come first;
-what is left is a random part of its documents, fixed by a cut in the order of their
-hashes.  Drawn copies fall into blocks.  A splitting tree then halves the list of shards
+Each source gets a target number of words.  The order of its documents' hashes is a random
+permutation, cut into blocks of about equal size over all sources.  Whole passes over the
+source's blocks come first, then as many leading blocks as reach the target; the last one
+ends where the words come nearest to it.  A large document is a block of its own.  This
+gives every source an exact quota of blocks.  A splitting tree halves the list of shards
 again and again, and at each node draws from a multivariate hypergeometric distribution
-how many blocks of each source go left.  Every shard so becomes a random sample of the
-mix with exact block counts.  All decisions about a document follow from its own hash and
-one row per source, so the documents themselves move only once, to their shard.
+how many blocks of each source go left.  The shards then draw that many blocks, no block
+twice, and a document is taken as often as a block with it is drawn.  All of this follows
+from a document's own hash and one row per source, so the documents themselves move only
+once, to their shard.
 """
 
 from __future__ import annotations
@@ -98,13 +101,23 @@ def plan(sized: DataFrame, shards: int = SHARDS, seed: int = SEED) -> DataFrame:
     fill = [rest[k] - sum(s for _, s in chosen.get(k, [])) for k in range(len(names))]
     cuts = _cuts(rows.where("not large"), spark.createDataFrame(list(enumerate(fill)), "number int, fill double"))
 
-    taken = np.array(wanted)
-    quotas = np.ceil(taken / max(taken.sum(), 1) * shards * BLOCKS_PER_SHARD).astype(np.int64)
+    per_pass = [1 + int(size / max(sum(wanted), 1) * shards * BLOCKS_PER_SHARD) for size in sizes]
+    passes = [int(target // size) if size else 0 for target, size in zip(wanted, sizes, strict=True)]
+    leading = [passes[k] * per_pass[k] + (_block(cuts[k], per_pass[k]) + 1 if cuts.get(k, -1) >= 0 else 0) for k in range(len(names))]
+    quotas = np.array([leading[k] + len(chosen.get(k, [])) for k in range(len(names))], np.int64)
     dealt = split_blocks(quotas, shards, seed) if len(names) else np.zeros((0, shards), np.int64)
+    random = np.random.default_rng(seed)
     return spark.createDataFrame([
-        (names[k], sizes[k], wanted[k], int(wanted[k] // sizes[k]) if sizes[k] else 0, cuts.get(k), [h for h, _ in chosen.get(k, [])],
-         np.repeat(np.arange(shards), dealt[k]).tolist()) for k in range(len(names))],
-        "_source string, source_size long, target double, _passes int, _cut long, _large array<long>, _blocks array<int>")
+        (names[k], sizes[k], wanted[k], passes[k], cuts.get(k), [h for h, _ in chosen.get(k, [])], per_pass[k], leading[k],
+         random.permutation(np.repeat(np.arange(shards), dealt[k])).tolist()) for k in range(len(names))],
+        "_source string, source_size long, target double, _passes int, _cut long, _large array<long>, _per_pass int, _leading int, _blocks array<int>")
+
+
+def _block(hash_, per_pass):
+    """The block of a place in the hash order, for numbers and columns alike."""
+    if isinstance(hash_, int):
+        return (hash_ >> 32) * per_pass >> 31
+    return F.shiftright(F.shiftright(hash_, 32) * per_pass, 31).cast("int")
 
 
 def _cuts(rows: DataFrame, fill: DataFrame) -> dict[int, int]:
@@ -128,13 +141,14 @@ def _cuts(rows: DataFrame, fill: DataFrame) -> dict[int, int]:
 def draw(sized: DataFrame, plan_: DataFrame) -> DataFrame:
     """``sized`` with ``source_size``, ``target``, ``taken`` (words, repeats counted) and ``shards``, one per copy drawn."""
     joined = sized.join(F.broadcast(plan_), F.col("source").eqNullSafe(F.col("_source")), "left")
-    large = F.col("_size") * _LARGE > F.col("source_size")
-    extra = F.when(large, F.array_contains("_large", F.col("_hash"))).otherwise(F.coalesce(F.col("_hash") <= F.col("_cut"), F.lit(False)))
-    copies = F.when(F.col("_size") > 0, F.least(F.lit(MAX_PASSES), F.col("_passes") + extra.cast("int"))).otherwise(0)
-    shards = F.transform(F.sequence(F.lit(1), F.col("_copies")), lambda copy: F.element_at(
-        "_blocks", (F.pmod(F.xxhash64("_hash", copy), F.size("_blocks")) + 1).cast("int")))
-    return joined.withColumn("_copies", copies).withColumns({
-        "taken": F.col("_size") * F.col("_copies"), "shards": F.when(F.col("_copies") > 0, shards).otherwise(F.array().cast("array<int>"))})
+    large = F.when(F.col("_size") * _LARGE > F.col("source_size"), F.array_position("_large", F.col("_hash")).cast("int"))
+    block = _block(F.col("_hash"), F.col("_per_pass"))
+    # The blocks that hold the document: one in each whole pass, then a leading block or one of its own.
+    whole = F.transform(F.sequence(F.lit(0), F.lit(MAX_PASSES - 1)), lambda number: F.when(number < F.col("_passes"), number * F.col("_per_pass") + block))
+    last = F.when(large > 0, F.col("_leading") + large - 1).when(large.isNull() & (F.col("_hash") <= F.col("_cut")), F.col("_passes") * F.col("_per_pass") + block)
+    blocks = F.when(F.col("_size") > 0, F.array_compact(F.concat(whole, F.array(last)))).otherwise(F.array().cast("array<int>"))
+    shards = F.transform(blocks, lambda number: F.element_at("_blocks", number + 1))
+    return joined.withColumn("shards", shards).withColumn("taken", F.col("_size") * F.size("shards"))
 
 
 def draw_report(documents: DataFrame, shards: int = SHARDS, seed: int = SEED) -> DataFrame:

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import io
 import os
 import zipfile
 import zlib
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from salesmart.llm import language_model, mixture, pieces, quality, queries, warc
@@ -40,6 +43,30 @@ def test_repeated_page_id_with_other_content(spark):
     assert found == {"http://a": ("revisit", ""), "http://b": ("response", other), "http://c": ("response", page)}
 
 
+@pytest.mark.parametrize("index", ["indexes/index.cdxj", "indexes/index.cdx.gz", None])
+def test_packages_of_other_writers(spark, index):
+    row = SimpleNamespace(page_id=7, url="http://a", record_type="response", refers_to=None, payload=b"text", payload_bytes=4, payload_digest=hashlib.sha1(b"text").hexdigest())
+    record = warc.write_record(row, "2020-01-01T00:00:00Z")
+    place = f'com,a)/ 2020 {{"offset": "0", "length": "{len(record)}", "filename": "data.warc.gz"}}\n'.encode()
+    path = f"{new_scratch_dir(spark, 'other').removeprefix('file:')}.wacz"
+    with zipfile.ZipFile(path, "w") as package:
+        package.writestr("archive/data.warc.gz", record)
+        if index:
+            package.writestr(index, gzip.compress(place) if index.endswith("gz") else place)
+    packages = spark.createDataFrame([(path,)], "path string")
+    if index:
+        assert [bytes(r.payload) for r in warc.read_archives(packages).collect()] == [b"text"]
+    else:
+        with pytest.raises(Exception, match="no index"):
+            warc.read_archives(packages).collect()
+
+
+def test_records_are_fetched_by_many_tasks(spark):
+    pages = spark.range(6000).select(F.col("id").alias("page_id"), F.lit("http://a").alias("url"), F.col("id").cast("string").alias("html"))
+    records = warc.read_archives(warc.write_archives(pages, new_scratch_dir(spark, "test")))
+    assert records.select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_zip64_directory():
     target = io.BytesIO()
     with zipfile.ZipFile(target, "w") as package:
@@ -135,6 +162,21 @@ def test_negative_page_ids_are_read_back(spark):
     assert found == {-5: ("revisit", 3), 3: ("response", None)}
 
 
+def test_each_block_of_a_mix_goes_to_one_shard(spark):
+    rows = [(i, "word " * (1 + i % 9), "abc"[i % 3]) for i in range(3000)]
+    sized = mixture.with_sizes(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    plan = mixture.plan(sized, shards=8)
+    quotas = {r._source: np.bincount(r._blocks, minlength=8) for r in plan.collect()}
+    assert np.ptp(sum(quotas.values())) <= 7
+    drawn = mixture.draw(sized, plan).select("source", "_hash", "_per_pass", "shards").collect()
+    shards = {}
+    for r in drawn:
+        for number, shard in enumerate(r.shards):
+            shards.setdefault((r.source, number, mixture._block(r._hash, r._per_pass)), set()).add(shard)
+    assert all(len(s) == 1 for s in shards.values())
+    assert all(sum(source == key[0] for key in shards) <= quotas[source].sum() for source in quotas)
+
+
 def test_a_large_mix_is_spread_over_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(mixture, "WORDS_PER_TASK", 20)
     rows = [(i, "word " * (i % 9), "ab"[i % 2]) for i in range(400)]
