@@ -154,6 +154,21 @@ def test_model_beats_unigrams_on_held_out_text(spark):
     assert (found.n_tokens[400], found.n_known[400]) == (1, 1)
 
 
+def test_counts_of_scored_documents_match_a_plain_count(spark):
+    rows = [(i, text) for i, text in enumerate(["The cat\tsat", "the CAT ran", "", None, "é É dog", "the the end", "cat cat zebra"] * 3)]
+    documents = spark.createDataFrame([(i, t, 1.5, "x") for i, t in rows], "doc_id long, text string, score double, token string")
+    found = language_model.score_documents(documents, "doc_id % 5 = 2").toPandas().set_index("doc_id")
+    lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    split = {i: [*(t or "").translate(lower).split(), None] for i, t in rows}
+    count = Counter(token for i, all_ in split.items() if i % 5 != 2 for token in all_)
+    total = sum(count.values())
+    for i, all_ in split.items():
+        base = sum(np.log10((count[t] + 1) / (total + len(count) + 1)) for t in all_)
+        assert (found.n_tokens[i], found.n_known[i], found.train_tokens[i]) == (len(all_), sum(count[t] > 0 for t in all_), total)
+        assert np.isclose(found.base_score[i], base)
+    assert language_model.score_documents(documents.limit(0), "false").count() == 0
+
+
 def test_negative_page_ids_are_read_back(spark):
     folder = new_scratch_dir(spark, "tables")
     rows = [(-5, "http://a", "<p>x</p>" * 200), (3, "http://b", "<p>x</p>" * 200)]
