@@ -94,6 +94,15 @@ def test_quality_counts_and_verdict(spark):
     assert untrained.kept
 
 
+def test_every_trusted_document_counts(spark):
+    """Each trusted document has a word of its own, which only then speaks for a text."""
+    shared = " ".join(f"word{i}" for i in range(60))
+    documents = spark.createDataFrame([(i, f"{shared} {f'own{i} ' * 20}") for i in range(60)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1) for i in range(30)], "doc_id long, quality int")
+    scores = {r.document.doc_id: r.score for r in quality.assess(documents, quality.fit(documents, labels)).collect()}
+    assert min(scores[i] for i in range(30)) > max(scores[i] for i in range(30, 60))
+
+
 def test_mixture_meets_targets(spark):
     rows = [(i, "w " * (i % 40), f"s{i % 3}" if i % 4 else None) for i in range(900)] + [(1000, None, "s0"), (1001, "w " * 9000, "big")]
     found = mixture.draw_report(spark.createDataFrame(rows, "doc_id long, text string, source string")).toPandas()
