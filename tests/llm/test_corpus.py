@@ -163,6 +163,15 @@ def test_model_beats_unigrams_on_held_out_text(spark):
     assert (found.n_tokens[400], found.n_known[400]) == (1, 1)
 
 
+def test_weights_are_fitted_to_all_training_documents(spark, monkeypatch):
+    seen, fit = [], language_model.fit_mixing
+    monkeypatch.setattr(language_model, "fit_mixing", lambda counts: seen.append(int(counts.sum())) or fit(counts))
+    documents = spark.range(1500).select(F.col("id").alias("doc_id"), F.concat(F.lit("a b "), F.col("id") % 7).alias("text"))
+    found = language_model.score_documents(documents, "doc_id % 5 = 2")
+    assert seen == [1200 * 4 * language_model.CLASS_BITS]
+    assert found.count() == 1500
+
+
 def test_counts_of_scored_documents_match_a_plain_count(spark):
     rows = [(i, text) for i, text in enumerate(["The cat\tsat", "the CAT ran", "", None, "é É dog", "the the end", "cat cat zebra"] * 3)]
     documents = spark.createDataFrame([(i, t, 1.5, "x") for i, t in rows], "doc_id long, text string, score double, token string")
