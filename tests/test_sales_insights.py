@@ -119,6 +119,17 @@ def test_baskets_match_brute_force(spark):
     assert {tuple(r.products): (r["size"], r.orders, r.lift) for r in found.collect()} == expected
 
 
+def test_baskets_of_many_orders_grow_only_frequent_sets(spark):
+    """Long orders that share three products at most: nearly all of their sets are rare."""
+    products = spark.range(4000).select(F.col("id").alias("product_key"), F.format_string("p%04d", "id").alias("product_number"))
+    own = [(f"o{i}", 3 + 60 * i + k) for i in range(60) for k in range(60)]
+    lines = own + [(f"o{i}", k) for i in range(5) for k in range(3)]
+    found = baskets.frequent_baskets(spark.createDataFrame(lines, "order_number string, product_key long"), products).collect()
+    assert [(r.products, r["size"], r.orders) for r in found] == [(["p0000", "p0001", "p0002"], 3, 5)]
+    none = baskets.frequent_baskets(spark.createDataFrame([], "order_number string, product_key long"), products)
+    assert none.collect() == []
+
+
 def _monthly_sales(change):
     rows = []
     for i in range(84):
