@@ -38,13 +38,17 @@ def recommend_products(fact: DataFrame, products: DataFrame, before: dt.date, co
     if not sizes:
         return spark.createDataFrame([], "customer_key long, product_key long, rank int, score double")
 
-    own = bought.join(category, "product_key").groupBy("customer_key", "category").agg(F.count(F.lit(1)).alias("n"))
-    tastes = own.groupBy("customer_key").agg(F.map_from_entries(F.collect_list(F.struct("category", "n"))).alias("own"), F.sum("n").alias("all"))
+    # Stored, so that Spark knows the size: a join with few products leaves customers where they are.
+    path = new_scratch_dir(spark, "ranked")
+    ranked.write.parquet(path)
+    ranked = spark.read.parquet(path)
+    own = bought.join(ranked.select("product_key", "category"), "product_key").groupBy("customer_key").agg(
+        F.collect_list("category").alias("categories"), F.collect_list("product_key").alias("has"))
     common = F.array(*[F.struct(F.lit(c).alias("category"), F.lit(n / sum(sizes.values())).alias("usual")) for c, n in sorted(sizes.items())])
-    tastes = tastes.select("customer_key", "own", "all", F.inline(common)).withColumn("n", F.coalesce(F.try_element_at("own", F.col("category")), F.lit(0)))
-    taste = (F.col("n") + PRIOR_PURCHASES * F.col("usual")) / (F.col("all") + PRIOR_PURCHASES)
-    places = tastes.select("customer_key", "category", taste.alias("taste"), F.explode(F.sequence(F.lit(1), (F.col("n") + count).cast("int"))).alias("place"))
-    open_ = places.join(ranked, ["category", "place"]).join(bought, ["customer_key", "product_key"], "left_anti")
+    tastes = own.select("customer_key", "categories", "has", F.inline(common)).withColumn("n", F.size(F.filter("categories", lambda c: c == F.col("category"))))
+    taste = (F.col("n") + PRIOR_PURCHASES * F.col("usual")) / (F.size("has") + PRIOR_PURCHASES)
+    places = tastes.select("customer_key", "has", "category", taste.alias("taste"), F.explode(F.sequence(F.lit(1), (F.col("n") + count).cast("int"))).alias("place"))
+    open_ = places.join(ranked, ["category", "place"]).where(~F.array_contains("has", F.col("product_key"))).drop("has")
     scored = open_.withColumn("score", F.col("taste") * F.col("share"))
     rank = F.row_number().over(Window.partitionBy("customer_key").orderBy(F.desc("score"), "product_key"))
     return scored.withColumn("rank", rank).where(F.col("rank") <= count).select("customer_key", "product_key", "rank", "score")

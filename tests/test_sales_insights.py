@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesmart import jobs
-from salesmart.plans import baskets, cube, recommendations, signals, summaries, triggers
+from salesmart.plans import baskets, cube, recommendations, reports, signals, summaries, triggers
 from salesmart.session import new_scratch_dir
 from tests.conftest import data_root
 
@@ -130,6 +130,17 @@ def test_baskets_of_many_orders_grow_only_frequent_sets(spark):
     assert none.collect() == []
 
 
+def _plan(rows):
+    return rows._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_products_bought_are_left_out_without_another_join(spark):
+    fact = spark.createDataFrame([(c, c % 3, dt.date(2025, 1, 1)) for c in range(9)], "customer_key long, product_key long, order_date date")
+    found = recommendations.recommend_products(fact, spark.createDataFrame([(i, "A") for i in range(3)], "product_key long, category string"), CUTOFF)
+    assert {(r.customer_key, r.product_key) for r in found.collect()} == {(c, p) for c in range(9) for p in range(3) if p != c % 3}
+    assert "LeftAnti" not in _plan(found)
+
+
 def _monthly_sales(change):
     rows = []
     for i in range(84):
