@@ -142,13 +142,16 @@ def top_products(performance: DataFrame, k: int = 10) -> DataFrame:
 
 
 def sales_trend(fact: DataFrame, grain: str) -> DataFrame:
-    """Sales, quantity, orders, customers and lines per month or per order date."""
-    period = month_start("order_date").alias("month") if grain == "month" else F.col("order_date")
-    return (_dated(fact).groupBy(period)
-                        .agg(F.sum("sales_amount").alias("sales"), F.sum("quantity").alias("quantity"),
-                             F.count_distinct("order_number").alias("orders"),
-                             F.count_distinct("customer_key").alias("customers"),
-                             _count().alias("lines")))
+    """Sales, quantity, orders, customers and lines per month or per order date.
+
+    Orders and customers are counted apart, so that no task holds both and no line is copied.
+    """
+    name, period = ("month", month_start("order_date")) if grain == "month" else ("order_date", F.col("order_date"))
+    lines = _dated(fact).withColumn(name, period)
+    totals = lines.groupBy(name).agg(F.sum("sales_amount").alias("sales"), F.sum("quantity").alias("quantity"),
+                                     F.count_distinct("order_number").alias("orders"), _count().alias("lines"))
+    customers = lines.groupBy(name).agg(F.count_distinct("customer_key").alias("customers"))
+    return totals.join(customers, name).select(name, "sales", "quantity", "orders", "customers", "lines")
 
 
 def category_sales_trend(fact: DataFrame, products: DataFrame) -> DataFrame:

@@ -134,6 +134,15 @@ def _plan(rows):
     return rows._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_orders_and_customers_are_counted_without_copies_of_lines(spark):
+    day = dt.date(2025, 1, 1)
+    lines = [("a", 1, day, 5, 1), ("a", 1, day, 6, 1), ("b", 2, day, None, 2), (None, 2, day, 1, 1), ("c", None, None, 9, 9)]
+    fact = spark.createDataFrame(lines, "order_number string, customer_key long, order_date date, sales_amount long, quantity long")
+    trend = reports.sales_trend(fact, "day")
+    assert [tuple(r) for r in trend.collect()] == [(day, 12, 5, 2, 2, 4)]
+    assert "Expand" not in _plan(trend)
+
+
 def test_products_bought_are_left_out_without_another_join(spark):
     fact = spark.createDataFrame([(c, c % 3, dt.date(2025, 1, 1)) for c in range(9)], "customer_key long, product_key long, order_date date")
     found = recommendations.recommend_products(fact, spark.createDataFrame([(i, "A") for i in range(3)], "product_key long, category string"), CUTOFF)
