@@ -26,8 +26,8 @@ def sales_cube(star: DataFrame, attributes: Sequence[str] = ATTRIBUTES) -> DataF
 
     Null is a value like any other.  Sales lines are read once and summed per order and
     customer.  Distinct orders and customers need no distinct count over the groupings:
-    the few different attribute values of an id come together first, so each id adds one
-    to every group that it is in.
+    the few different attribute values of an id come together first, and ids with the same
+    ones are counted before they are added to every group that they are in.
     """
     spark, keys = star.sparkSession, ["year", *attributes]
     path = new_scratch_dir(spark, "cube")
@@ -38,9 +38,10 @@ def sales_cube(star: DataFrame, attributes: Sequence[str] = ATTRIBUTES) -> DataF
     sums = detail.groupBy(keys).agg(F.sum("revenue").alias("revenue"), F.sum("quantity").alias("quantity"))
     parts = [sums.select("year", "revenue", "quantity", F.inline(F.array(*_per_grouping(F.col, attributes))))]
     for column, measure in (("order_number", "orders"), ("customer_key", "customers")):
-        values = detail.where(F.col(column).isNotNull()).groupBy("year", column).agg(F.collect_set(F.struct(*attributes)).alias("values"))
+        values = detail.where(F.col(column).isNotNull()).groupBy("year", column).agg(F.array_sort(F.collect_set(F.struct(*attributes))).alias("values"))
+        alike = values.groupBy("year", "values").agg(F.count(F.lit(1)).alias(measure))
         groups = F.flatten(F.transform("values", lambda v: F.array(*_per_grouping(v.getField, attributes))))
-        parts.append(values.select("year", F.inline(F.array_distinct(groups)), F.lit(1).cast("long").alias(measure)))
+        parts.append(alike.select("year", measure, F.inline(F.array_distinct(groups))))
     every = parts[0]
     for part in parts[1:]:
         every = every.unionByName(part, allowMissingColumns=True)

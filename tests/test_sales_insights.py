@@ -150,6 +150,14 @@ def test_products_bought_are_left_out_without_another_join(spark):
     assert "LeftAnti" not in _plan(found)
 
 
+def test_ids_with_equal_attributes_are_counted_before_groupings(spark):
+    rows = [(dt.date(2025, 1, 1), "x", "y", f"o{i}", i, 1, 1) for i in range(50)]
+    star = spark.createDataFrame(rows, "order_date date, country string, category string, order_number string, customer_key long, sales_amount long, quantity long")
+    found = cube.sales_cube(star, ("country", "category"))
+    assert sorted((r.grouped_by, r.orders, r.customers, r.revenue) for r in found.collect()) == [(g, 50, 50, 50) for g in ("", "category", "country", "country,category")]
+    assert _plan(found).count("count(1)") == 2
+
+
 def _monthly_sales(change):
     rows = []
     for i in range(84):
