@@ -163,10 +163,13 @@ def apply_landed_files(spark: SparkSession, root: str, lines: DataFrame, as_of:
     return True
 
 
+def _current_lines(spark: SparkSession, root: str) -> DataFrame:
+    return Batches(spark, root).current("fact_sales", "customer_id", "rematched_customers")
+
+
 def current_fact(spark: SparkSession, root: str) -> DataFrame:
     """The up-to-date fact with surrogate keys."""
-    store = Batches(spark, root)
-    return store.current("fact_sales", "customer_id", "rematched_customers").select(gold.FACT_COLUMNS)
+    return _current_lines(spark, root).select(gold.FACT_COLUMNS)
 
 
 def current_customers(spark: SparkSession, root: str) -> DataFrame:
@@ -175,7 +178,10 @@ def current_customers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fact_with_natural_ids(spark: SparkSession, root: str) -> DataFrame:
-    """The up-to-date fact with the ids of the matched customers and products in place of keys."""
-    customers = current_customers(spark, root).select("customer_key", "customer_id")
+    """The up-to-date fact with the ids of the matched customers and products in place of keys.
+
+    Lines are stored with the customer id that they were matched by, so they need no join for it.
+    """
+    matched = F.when(F.col("customer_key").isNotNull(), F.col("customer_id"))
     products = Batches(spark, root).read("dim_products").select("product_key", "product_id")
-    return current_fact(spark, root).join(customers, "customer_key", "left").join(products, "product_key", "left").select(RESULT_COLUMNS)
+    return _current_lines(spark, root).withColumn("customer_id", matched).join(products, "product_key", "left").select(RESULT_COLUMNS)
