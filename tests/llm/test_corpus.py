@@ -103,6 +103,28 @@ def test_every_trusted_document_counts(spark):
     assert min(scores[i] for i in range(30)) > max(scores[i] for i in range(30, 60))
 
 
+def test_threshold_has_its_exact_rank(spark, monkeypatch):
+    """However coarse the sketch is, the value returned has the rank asked for."""
+    monkeypatch.setattr(quality, "RANK_ACCURACY", 20)
+    scores = spark.range(30_000).selectExpr("cast(id * 7919 % 30000 div 2 as double) score")
+    assert [quality.value_at(scores, share) for share in (0.005, 0.5, 1.0)] == [74.0, 7499.0, 14999.0]
+    assert quality.value_at(scores.limit(0), 0.005) is None
+
+
+def test_texts_meet_the_labels_by_one_shuffle(spark):
+    """Reading each text twice, for counts and for scores, is enough to fit the model."""
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def read(text):
+        reads.add(1)
+        return text
+
+    documents = spark.range(400).select(F.col("id").alias("doc_id"), read(F.lit("some words " * 30)).alias("text"))
+    quality.fit(documents, spark.range(100).selectExpr("id doc_id", "1 quality"))
+    assert reads.value == 800
+
+
 def test_mixture_meets_targets(spark):
     rows = [(i, "w " * (i % 40), f"s{i % 3}" if i % 4 else None) for i in range(900)] + [(1000, None, "s0"), (1001, "w " * 9000, "big")]
     found = mixture.draw_report(spark.createDataFrame(rows, "doc_id long, text string, source string")).toPandas()
