@@ -164,6 +164,21 @@ def test_lines_of_a_bucket_are_joined_as_by_brute_force():
         assert _groups(wanted, 8) == _groups(line_dedup.links_within(texts), 8)
 
 
+def test_pairs_compared_together_are_similar_as_by_brute_force():
+    random = np.random.default_rng(5)
+    texts = []
+    for _ in range(40):
+        base = random.choice(list("abcdeжю€"), random.integers(5, 150))
+        for _ in range(3):
+            text = base.copy()
+            text[random.integers(0, len(text), random.integers(0, 4))] = "z"
+            texts.append("".join(text))
+    first, second = np.array([(a, b) for a in range(0, 120, 3) for b in (a + 1, a + 2, (a + 3) % 120)]).T
+    wanted = [_jaccard(texts[a], texts[b]) >= line_dedup.SIMILARITY for a, b in zip(first, second, strict=True)]
+    assert 0 < sum(wanted) < len(wanted)
+    assert line_dedup.similar_pairs([t.encode() for t in texts], first, second).tolist() == wanted
+
+
 def _jaccard(a, b):
     size = line_dedup.SHINGLE_CHARS
     first, second = ({t[i:i + size] for i in range(len(t) - size + 1)} for t in (a, b))
