@@ -72,10 +72,11 @@ def fact_sales(sales: DataFrame, customers: DataFrame, products: DataFrame) -> D
     """Sales lines with surrogate keys in place of natural keys.
 
     Lines without a match keep NULL keys; every sale gets the current product
-    version whatever its date.
+    version whatever its date.  Products, the smaller dimension, come first: where the
+    customers need a shuffle, it then carries product keys instead of their longer numbers.
     """
-    keyed = lookup_key(sales, "sls_cust_id", customers, "customer_id", "customer_key", "customer_key")
-    keyed = lookup_key(keyed, "sls_prd_key", products, "product_number", "product_key", "product_key")
+    keyed = lookup_key(sales, "sls_prd_key", products, "product_number", "product_key", "product_key").drop("sls_prd_key")
+    keyed = lookup_key(keyed, "sls_cust_id", customers, "customer_id", "customer_key", "customer_key")
     return keyed.select(fact_columns())
 
 
