@@ -6,6 +6,7 @@ import gzip
 import hashlib
 import io
 import os
+import tracemalloc
 import zipfile
 import zlib
 from collections import Counter
@@ -153,6 +154,18 @@ def test_segmentation_is_lossless_and_repeatable(spark):
     assert {r.doc_id: r.pieces for r in first} == {r.doc_id: r.pieces for r in again}
 
 
+def test_memory_of_sampling_follows_its_parts():
+    vocabulary = pieces.read_vocabulary(MODEL)
+    text = " ".join(f"{i * 2654435761 % (1 << 32):08x}" for i in range(100_000)).encode()
+    pieces.sample([text], np.array([1]), vocabulary)
+    tracemalloc.start()
+    ids = pieces.sample([text], np.array([1]), vocabulary)[0]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert pieces.decode(ids, vocabulary) == text
+    assert peak < 120 * len(text)
+
+
 def test_segmentations_follow_their_probabilities():
     vocabulary = pieces.read_vocabulary(MODEL)
     weight = {vocabulary.texts[i]: vocabulary.weights[i] for i in vocabulary.ids}
