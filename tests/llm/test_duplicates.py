@@ -133,6 +133,14 @@ def test_large_bucket_of_similar_lines(spark):
     assert removed == {i: int(0 < i < 1000) for i, _ in rows}
 
 
+def test_comparing_few_lines_leaves_other_texts_in_place(spark, capsys):
+    contents = spark.createDataFrame([(i, f"{i % 2} made-up line".encode()) for i in range(9)], "line long, text binary")
+    links = line_dedup._links_in_buckets(spark.createDataFrame([(1, 2), (1, 4), (1, 5)], "bucket long, line long"), contents)
+    links.explain()
+    assert "BroadcastHashJoin" in capsys.readouterr().out
+    assert (1, 2, 4) in {tuple(r) for r in links.collect()}
+
+
 def test_chain_of_similar_lines_in_a_large_bucket(spark, monkeypatch):
     """Each line resembles its neighbours only, so the group needs the links of every line."""
     monkeypatch.setattr(line_dedup, "BUCKET_LINES", 4)
